@@ -98,3 +98,13 @@ def growth_select(value: str, month: str = "month", by: str = "", delta: bool =
     cols.append(f"{rate} AS mom_growth_rate")
     cols.append(f"CASE WHEN {first} THEN 0.0 ELSE {rate} * 100.0 END AS mom_growth_percentage")
     return ",\n  ".join(cols)
+
+
+def hashed_uuid_sql(parts: list[str]) -> str:
+    """DuckDB form of the history's hashed version ids (same text, same md5)."""
+    joined = ", ".join(f"coalesce({p}, '\\N')" for p in parts)
+    h = f"md5(concat_ws(chr(1), {joined}))"
+    return (
+        f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' "
+        f"|| substr({h}, 17, 4) || '-' || substr({h}, 21, 12))"
+    )
