@@ -332,7 +332,6 @@ def scd2_two_step(spark: SparkSession, tables_dir: str, batch_time: dt.datetime
 # ---------------------------------------------------------------------------
 # Bronze -> silver -> gold.
 
-LAYERED_REFRESH_SQL_NOTE = "see layered_refresh"
 
 
 def refresh_layers(
@@ -368,3 +367,20 @@ def layered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = load(spark, tables_dir, "user_feed")
     history = load(spark, tables_dir, "user_history")
     return refresh_layers(spark, feed, history, scratch_path(spark, "user-layers"))
+
+
+_CLEAN_FEED = (
+    "(SELECT * FROM user_feed WHERE "
+    + " AND ".join(f"coalesce({cond}, false)" for cond in _RULES_SQL.values())
+    + ")"
+)
+
+LAYERED_REFRESH_SQL = f"""
+WITH snap AS (
+{SCD2_APPLY_SQL.replace("FROM user_feed", f"FROM {_CLEAN_FEED} user_feed")}
+), cur AS (
+  SELECT * FROM snap WHERE current_flag = 'Y'
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY effective_date DESC, id DESC) = 1
+)
+SELECT user_status, count(*) AS users FROM cur GROUP BY user_status
+"""
