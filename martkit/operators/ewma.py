@@ -211,9 +211,8 @@ def ewma(
             if head_len < len(x):
                 rest = pd.Series(x[head_len:])
                 groups = run_id[head_len:]
-                rest_e = rest.groupby(groups, sort=False).transform(
-                    lambda s: s.ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
-                )
+                # Run ids increase along the rows, so the grouped result is in row order.
+                rest_e = rest.groupby(groups, sort=True).ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
                 result[head_len:] = rest_e.to_numpy()
             state = _last_state(result)
             cur_key = _key_json([pdf[k].iloc[-1] for k in series_cols])
