@@ -6,12 +6,17 @@ whose single result row is then turned into one row per column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.session import shared_dir
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -27,6 +32,98 @@ def null_counts(df: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*entries)).alias("e")).select("e.column", "e.nulls")
 
 
+def exact_quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    quantiles: Sequence[float] = QUARTILES,
+    num_partitions: int | None = None,
+) -> dict[str, list[float | None]]:
+    """Exact quantiles (linear interpolation at ``q * (n - 1)``) of several columns.
+
+    No task ever holds a whole column: the values of all columns are range
+    partitioned and sorted by (column, value, row id) -- the row id splits a
+    value that repeats a great many times -- and checkpointed. Each partition
+    reports how many values of each column it holds (one row per partition
+    and column), which locates every wanted rank; a second pass returns only
+    the values at those ranks.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("c"), F.col(name).cast("double").alias("v")) for i, name in enumerate(columns)])
+    )
+    values = df.select(entries.alias("e")).select("e.c", "e.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
+    values = values.withColumn("tb", F.monotonically_increasing_id())
+    frozen = values.repartitionByRange(n_parts, "c", "v", "tb").sortWithinPartitions("c", "v", "tb").checkpoint(eager=True)
+
+    def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        totals: dict[int, int] = {}
+        for pdf in batches:
+            for c, k in pdf["c"].value_counts().items():
+                totals[int(c)] = totals.get(int(c), 0) + int(k)
+        if totals:
+            yield pd.DataFrame({"pid": [pid] * len(totals), "c": list(totals), "k": list(totals.values())})
+
+    # One row per (partition, column): partition metadata, not data.
+    counts = sorted(
+        (r["pid"], r["c"], r["k"])
+        for r in frozen.mapInPandas(count_runs, "pid int, c int, k long").collect()
+    )
+    before: dict[tuple[int, int], int] = {}
+    seen: dict[int, int] = {}
+    for pid, c, k in counts:
+        before[(pid, c)] = seen.get(c, 0)
+        seen[c] = seen.get(c, 0) + k
+    wanted: dict[int, list[tuple[int, int]]] = {}
+    ranks: dict[int, set[int]] = {}
+    for c, n in seen.items():
+        for q in quantiles:
+            pos = q * (n - 1)
+            ranks.setdefault(c, set()).update({math.floor(pos), math.ceil(pos)})
+    for (pid, c), start in before.items():
+        k = next(kk for p, cc, kk in counts if p == pid and cc == c)
+        for r in ranks.get(c, ()):
+            if start <= r < start + k:
+                wanted.setdefault(pid, []).append((c, r - start))
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        targets = wanted.get(pid, [])
+        if not targets:
+            return
+        offsets: dict[int, int] = {}
+        found = []
+        for pdf in batches:
+            for c in pdf["c"].unique():
+                part = pdf[pdf["c"] == c]
+                base = offsets.get(int(c), 0)
+                for cc, off in targets:
+                    if cc == int(c) and base <= off < base + len(part):
+                        found.append((int(c), off, float(part["v"].iloc[off - base])))
+                offsets[int(c)] = base + len(part)
+        if found:
+            yield pd.DataFrame(found, columns=["c", "off", "v"]).assign(pid=pid)
+
+    picked = {}
+    for r in frozen.mapInPandas(pick, "c int, off long, v double, pid int").collect():
+        picked[(r["c"], before[(r["pid"], r["c"])] + r["off"])] = r["v"]
+    out: dict[str, list[float | None]] = {}
+    for i, name in enumerate(columns):
+        n = seen.get(i, 0)
+        row = []
+        for q in quantiles:
+            if n == 0:
+                row.append(None)
+                continue
+            pos = q * (n - 1)
+            lo, hi = picked[(i, math.floor(pos))], picked[(i, math.ceil(pos))]
+            row.append(lo + (hi - lo) * (pos - math.floor(pos)))
+        out[name] = row
+    return out
+
+
 def describe_numeric(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -36,9 +133,10 @@ def describe_numeric(
     """Count, mean, sample deviation, min, quartiles and max of numeric columns.
 
     Exact quartiles interpolate linearly between order statistics (position
-    ``q * (n - 1)``). With ``approximate=True`` they come from Spark's
-    quantile sketch (``percentile_approx``), whose rank error is at most
-    ``n / accuracy``, in bounded memory however large the table is.
+    ``q * (n - 1)``) and come from :func:`exact_quantiles`. With
+    ``approximate=True`` they come from Spark's quantile sketch
+    (``percentile_approx``) in the same single aggregation, with a rank error of
+    at most ``n / accuracy``.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     aggs = []
@@ -53,9 +151,16 @@ def describe_numeric(
         ]
         if approximate:
             aggs.append(F.percentile_approx(F.col(c), list(QUARTILES), accuracy).alias(f"q{i}"))
-        else:
-            aggs.append(F.percentile(x, list(QUARTILES)).alias(f"q{i}"))
     stats = df.agg(*aggs)
+    if not approximate:
+        exact = exact_quantiles(df, cols)
+        stats = stats.select(
+            "*",
+            *[
+                F.array(*[F.lit(v).cast("double") for v in exact[c]]).alias(f"q{i}")
+                for i, c in enumerate(cols)
+            ],
+        )
     entries = []
     for i, c in enumerate(cols):
         q = F.col(f"q{i}")
