@@ -180,12 +180,15 @@ BRONZE_LAND_SQL = f"SELECT *, {S.utc_date('landed_at')} AS batch_date FROM user_
 def land_bronze(feed: DataFrame, root: str) -> None:
     """Store raw rows unchanged, partitioned by UTC landing day; landed days are replaced.
 
-    Rows are range-partitioned on (landing day, landed_at) before the write, so
-    each task writes one or two day folders instead of a file in every day, and
+    Rows are range-partitioned on (landing day, landed_at) into
+    ``spark.sql.shuffle.partitions`` writers before the write, so each task
+    writes a contiguous run of day folders instead of a file in every day, and
     a day holding a large share of the feed is still split across tasks.
     """
     tagged = feed.select(*FEED_COLUMNS, utc_date("landed_at").alias("batch_date"))
-    files.replace_partitions(tagged.repartitionByRange("batch_date", "landed_at"), root, ["batch_date"])
+    writers = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tagged.repartitionByRange(writers, "batch_date", "landed_at")
+    files.replace_partitions(spread, root, ["batch_date"])
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
