@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.time import parse_day_or_time, utc_instant
 from martkit.operators.skew import expand_counts
+from martkit.session import checkpointed
 
 SOURCE_COLUMNS = ["user_id", "created_at", "updated_at", "user_status", "deleted_at"]
 HISTORY_COLUMNS = ["id", *SOURCE_COLUMNS, "current_flag", "effective_date", "expired_date"]
@@ -106,8 +107,8 @@ def changed_records(feed: DataFrame, history: DataFrame) -> DataFrame:
     repeated that many times, spread over tasks.
     """
     versions = history.where(F.col("updated_at").isNotNull())
-    per_user = versions.groupBy("user_id").agg(F.count(F.lit(1)).alias("_versions"))
     per_text = versions.groupBy("user_id", "updated_at").agg(F.count(F.lit(1)).alias("_same"))
+    per_user = per_text.groupBy("user_id").agg(F.sum("_same").alias("_versions"))
     distinct_feed = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     dated = distinct_feed.where(F.col("updated_at").isNotNull())
     joined = dated.join(per_user, "user_id").join(per_text, ["user_id", "updated_at"], "left")
@@ -181,7 +182,9 @@ def scd2_replay(history: DataFrame, batches: DataFrame) -> DataFrame:
     ranked = winners.join(stored_latest, "user_id", "left").withColumn(
         "_prior", F.greatest(F.col("_stored_time"), F.max(_VT).over(earlier))
     )
-    applied = ranked.where(F.col("_prior").isNull() | (F.col(_VT) > F.col("_prior")))
+    # The applying changes (at most one per user and batch) feed both the new
+    # versions and the closing of stored ones; keep one computed copy.
+    applied = checkpointed(ranked.where(F.col("_prior").isNull() | (F.col(_VT) > F.col("_prior"))))
     chain = Window.partitionBy("user_id").orderBy(_BT)
     deleted = F.col("deleted_at").isNotNull()
     next_time = F.lead(_BT).over(chain)

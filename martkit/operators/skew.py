@@ -11,20 +11,16 @@ DEFAULT_CHUNK = 100_000
 def expand_counts(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """One output row per unit of ``count_col`` (rows with count 0 vanish).
 
-    A row with a very large count is first cut into chunks of at most
-    ``chunk`` units, the chunks are spread over tasks, and only then expanded,
-    so a group of repeated rows never has to be produced by a single task.
+    Each row is first cut into chunks of at most ``chunk`` units (one chunk for
+    almost every row), the chunks are hash-partitioned on the row and chunk
+    number, and only then expanded. A row repeated a great many times is thus
+    produced by many tasks, and the input is computed once (single path, one
+    shuffle of the compact rows).
     """
-    chunks = df.withColumn("_n_chunks", F.ceil(F.col(count_col) / F.lit(chunk)).cast("long")).where(
-        F.col("_n_chunks") > 0
-    )
-    chunks = chunks.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_chunks") - 1)))
-    chunks = chunks.withColumn(
-        "_units",
-        F.least(F.lit(chunk).cast("long"), F.col(count_col).cast("long") - F.col("_chunk") * F.lit(chunk)),
-    )
-    big = chunks.where(F.col("_n_chunks") > 1).repartition(F.col("_chunk"))
-    small = chunks.where(F.col("_n_chunks") <= 1)
-    spread = small.unionByName(big)
-    out = spread.withColumn("_unit", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_units"))))
-    return out.drop("_n_chunks", "_chunk", "_units", "_unit")
+    units = F.col(count_col).cast("long")
+    n_chunks = F.ceil(units / F.lit(chunk)).cast("long")
+    chunks = df.where(units > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
+    size = F.least(F.lit(chunk).cast("long"), units - F.col("_chunk") * F.lit(chunk))
+    out = spread.withColumn("_unit", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    return out.drop("_chunk", "_unit")

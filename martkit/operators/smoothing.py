@@ -7,7 +7,7 @@ are not recursive averages (see :mod:`martkit.operators.ewma` for that).
 Repeated rows (whole copies of a sale) are first counted, the blend is done on
 distinct rows, and the counts are expanded at the end with
 :func:`martkit.operators.skew.expand_counts`, so a heavily repeated sale never
-sits in one task and the self-join below is one-to-one on ids.
+sits in one task.
 """
 
 from __future__ import annotations
@@ -36,25 +36,35 @@ def _count_copies(sales: DataFrame) -> DataFrame:
 
 
 def blend_previous_id(sales: DataFrame) -> DataFrame:
-    """Each sale blended with the sale(s) whose id is one lower (left self-join).
+    """Each sale blended with the sale(s) whose id is one lower (a left self-join).
 
     One output row per pair, so repeats multiply; a gap in ids gives ``x``.
+    Instead of joining the ledger with itself, each distinct row is grouped
+    twice, once under its own id and once under its id + 1, so one
+    aggregation brings every sale together with its predecessor.
     """
     counted = _count_copies(sales.select("sale_id", "sale_date", "revenue"))
-    prev = counted.select(
-        F.col("sale_id").alias("_prev_id"),
-        F.col("revenue").alias("_prev_revenue"),
-        F.col("_copies").alias("_prev_copies"),
+    row = F.struct("sale_date", "revenue", F.col("_copies").alias("n"))
+    roles = F.array(
+        F.struct(F.col("sale_id").alias("key"), F.lit(True).alias("self"), row.alias("r")),
+        F.struct((F.col("sale_id") + F.lit(1)).alias("key"), F.lit(False).alias("self"), row.alias("r")),
     )
-    joined = counted.join(prev, counted["sale_id"] - F.lit(1) == prev["_prev_id"], "left")
-    pairs = joined.select(
-        "sale_id",
-        "sale_date",
-        "revenue",
-        _blend(F.col("revenue"), F.col("_prev_revenue")).alias("ewma"),
-        (F.col("_copies") * F.coalesce(F.col("_prev_copies"), F.lit(1))).alias("_n"),
+    tagged = counted.select(F.explode(roles).alias("t")).select("t.key", "t.self", "t.r")
+    grouped = tagged.groupBy("key").agg(
+        F.collect_list(F.when(F.col("self"), F.col("r"))).alias("selves"),
+        F.collect_list(F.when(~F.col("self"), F.col("r"))).alias("prevs"),
+    )
+    pairs = grouped.select("key", F.explode("selves").alias("s"), "prevs").select(
+        "key", "s", F.explode_outer("prevs").alias("p")
     )
-    return expand_counts(pairs, "_n").select(*OUTPUT)
+    out = pairs.select(
+        F.col("key").alias("sale_id"),
+        F.col("s.sale_date").alias("sale_date"),
+        F.col("s.revenue").alias("revenue"),
+        _blend(F.col("s.revenue"), F.col("p.revenue")).alias("ewma"),
+        (F.col("s.n") * F.coalesce(F.col("p.n"), F.lit(1))).alias("_n"),
+    )
+    return expand_counts(out, "_n").select(*OUTPUT)
 
 
 def blend_next_in_day(sales: DataFrame, bucket_ids: int = _BUCKET_IDS) -> DataFrame:
@@ -74,28 +84,25 @@ def blend_next_in_day(sales: DataFrame, bucket_ids: int = _BUCKET_IDS) -> DataFr
         "*",
         F.lead("revenue").over(w).alias("_next_revenue"),
         F.lead(F.lit(True)).over(w).isNull().alias("_last_in_bucket"),
+        (F.row_number().over(w) == F.lit(1)).alias("_first_in_bucket"),
     )
-    heads = counted.groupBy("sale_date", "_bucket").agg(
-        F.min(F.struct(F.col("sale_id"), F.col("revenue"))).alias("_head")
-    )
+    # The first row of each bucket, taken from the same windowed rows (no second scan).
+    heads = local.where("_first_in_bucket").select("sale_date", "_bucket", "revenue")
     wb = Window.partitionBy("sale_date").orderBy("_bucket")
     follow = heads.select(
         "sale_date",
         "_bucket",
-        F.lead(F.col("_head.revenue")).over(wb).alias("_following_revenue"),
+        F.lead(F.col("revenue")).over(wb).alias("_following_revenue"),
     )
-    tails = local.where("_last_in_bucket").join(follow, ["sale_date", "_bucket"], "left")
-    inner = local.where(~F.col("_last_in_bucket")).withColumn("_following_revenue", F.lit(None))
-    rows = inner.unionByName(tails.select(*inner.columns))
+    # One row per (date, bucket) on the right: every row looks up its bucket's follower.
+    rows = local.join(follow, ["sale_date", "_bucket"], "left")
     nxt = F.when(F.col("_last_in_bucket"), F.col("_following_revenue")).otherwise(F.col("_next_revenue"))
-    twin = rows.select(
-        "sale_id", "sale_date", "revenue",
-        _blend(F.col("revenue"), F.col("revenue")).alias("ewma"),
-        (F.col("_copies") - F.lit(1)).alias("_n"),
+    # Copies but the last have their twin as next; the last copy has the following row.
+    variants = F.array(
+        F.struct(_blend(F.col("revenue"), F.col("revenue")).alias("ewma"), (F.col("_copies") - F.lit(1)).alias("n")),
+        F.struct(_blend(F.col("revenue"), nxt).alias("ewma"), F.lit(1).cast("long").alias("n")),
     )
-    last = rows.select(
-        "sale_id", "sale_date", "revenue",
-        _blend(F.col("revenue"), nxt).alias("ewma"),
-        F.lit(1).cast("long").alias("_n"),
+    out = rows.select("sale_id", "sale_date", "revenue", F.explode(variants).alias("_v")).select(
+        "sale_id", "sale_date", "revenue", F.col("_v.ewma").alias("ewma"), F.col("_v.n").alias("_n")
     )
-    return expand_counts(twin.unionByName(last), "_n").select(*OUTPUT)
+    return expand_counts(out, "_n").select(*OUTPUT)

@@ -79,3 +79,13 @@ def local_os_path(path: str) -> str:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_os_path(path)) or ".", exist_ok=True)
+
+
+def checkpointed(df):
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Used for small intermediates that several branches of a plan read, so they
+    are computed once; the copy survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
