@@ -62,3 +62,16 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
 def filter_greater(df: DataFrame, column: str, threshold) -> DataFrame:
     """Rows whose ``column`` is strictly above ``threshold`` (NULL never matches)."""
     return df.where(F.col(column) > F.lit(threshold))
+
+
+def pad_missing_columns(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> DataFrame:
+    """Columns of ``schema`` missing from ``df`` added as typed NULLs, in schema order.
+
+    Columns of ``df`` that the schema lacks follow at the end when ``keep_extra``.
+    """
+    present = set(df.columns)
+    cols = [F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    wanted = {f.name for f in schema.fields}
+    if keep_extra:
+        cols += [F.col(c) for c in df.columns if c not in wanted]
+    return df.select(*cols)

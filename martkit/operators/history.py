@@ -231,12 +231,21 @@ def with_daily_batches(feed: DataFrame) -> DataFrame:
 # The merge as the notebook writes it: an update merge, then an insert merge.
 
 
-def prepare_versions(batch: DataFrame, batch_time: Column) -> DataFrame:
-    """Adds the history columns to raw rows: id, flag from deletion, effective and expiry times."""
+def content_id() -> Column:
+    """A version id derived from the row's source values and landing time."""
+    return hashed_uuid(*[F.col(c) for c in SOURCE_COLUMNS], F.unix_micros(F.col("landed_at")))
+
+
+def prepare_versions(batch: DataFrame, batch_time: Column, row_id: Column | None = None) -> DataFrame:
+    """Adds the history columns to raw rows: id, flag from deletion, effective and expiry times.
+
+    ``current_flag`` is ``Y`` unless ``deleted_at`` is set; ``expired_date`` is
+    the batch time for deleted rows. The id defaults to :func:`content_id`.
+    """
     deleted = F.col("deleted_at").isNotNull()
-    row_id = hashed_uuid(*[F.col(c) for c in SOURCE_COLUMNS], F.monotonically_increasing_id())
+    ident = row_id if row_id is not None else content_id()
     return batch.select(
-        row_id.alias("id"),
+        ident.alias("id"),
         *SOURCE_COLUMNS,
         F.when(deleted, F.lit("N")).otherwise(F.lit("Y")).alias("current_flag"),
         batch_time.alias("effective_date"),
@@ -244,41 +253,62 @@ def prepare_versions(batch: DataFrame, batch_time: Column) -> DataFrame:
     )
 
 
-def scd2_two_step(history: DataFrame, batch: DataFrame, batch_time: dt.datetime | str) -> DataFrame:
-    """The notebook's two merges over the stored history, as written.
+def expire_deleted(versions: DataFrame, batch_time: Column) -> DataFrame:
+    """Sets ``expired_date`` to the batch time on versions that arrive already deleted."""
+    return versions.withColumn(
+        "expired_date", F.when(F.col("deleted_at").isNotNull(), batch_time).otherwise(F.col("expired_date"))
+    )
 
-    1. New users (anti join) and changed rows (``updated_at`` text differs
-       from any stored version of the user, one row per such version) are
-       prepared as versions and unioned.
-    2. Update merge: stored rows of a changed user whose ``updated_at``
-       differs take ``current_flag`` and ``expired_date`` from the change. An
-       ordinary update therefore leaves the old row current, and a stored row
-       can be reopened. Where several changes of one user match, the newest
-       change (as in :func:`newest_changes`) is used, since a merge takes one
-       source row per target row.
-    3. Insert merge on the fresh ids: every prepared row is appended.
+
+def merge_update(history: DataFrame, changes: DataFrame, batch_time: Column) -> DataFrame:
+    """The update merge: stored rows of a changed user whose ``updated_at`` differs
+    take the change's ``current_flag`` and ``expired_date``.
+
+    A merge takes one source row per target row; where several changes of a
+    user match, the newest (as in :func:`newest_changes`) is used.
     """
-    t = utc_instant(batch_time)
-    feed_cols = [c for c in batch.columns if c in SOURCE_COLUMNS or c == "landed_at"]
-    src = batch.select(*feed_cols)
-    fresh = prepare_versions(new_records(src, history).select(*SOURCE_COLUMNS), t)
-    changed_rows = changed_records(src, history)
-    changed = prepare_versions(changed_rows.select(*SOURCE_COLUMNS), t)
-    newest = newest_changes(changed_rows.withColumn(_BT, t)).select(
+    newest = newest_changes(changes.withColumn(_BT, batch_time)).select(
         "user_id",
         F.col("updated_at").alias("_src_updated_at"),
         F.when(F.col("deleted_at").isNotNull(), F.lit("N")).otherwise(F.lit("Y")).alias("_src_flag"),
-        F.when(F.col("deleted_at").isNotNull(), t).alias("_src_expired"),
+        F.when(F.col("deleted_at").isNotNull(), batch_time).alias("_src_expired"),
     )
-    if "landed_at" not in feed_cols:
-        raise ValueError("the batch needs landed_at to pick the newest change")
     matched = history.join(newest, "user_id", "left")
     hit = F.col("_src_updated_at").isNotNull() & (F.col("updated_at") != F.col("_src_updated_at"))
-    updated = matched.select(
+    return matched.select(
         "id",
         *SOURCE_COLUMNS,
         F.when(hit, F.col("_src_flag")).otherwise(F.col("current_flag")).alias("current_flag"),
         "effective_date",
         F.when(hit, F.col("_src_expired")).otherwise(F.col("expired_date")).alias("expired_date"),
     )
-    return updated.unionByName(fresh).unionByName(changed)
+
+
+def merge_insert(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """The insert merge on ``id``: versions whose id the history lacks are appended."""
+    ids = history.select("id")
+    fresh = versions.join(ids, "id", "left_anti").select(*HISTORY_COLUMNS)
+    return history.select(*HISTORY_COLUMNS).unionByName(fresh)
+
+
+def scd2_two_step(history: DataFrame, batch: DataFrame, batch_time: dt.datetime | str) -> DataFrame:
+    """The notebook's two merges over the stored history, as written.
+
+    1. New users (anti join) and changed rows (``updated_at`` text differs
+       from any stored version of the user, one row per such version) are
+       prepared as versions with fresh ids and unioned.
+    2. Update merge (:func:`merge_update`): an ordinary update therefore
+       leaves the old row current, and a stored row can be reopened.
+    3. Insert merge on the fresh ids (:func:`merge_insert`): every prepared
+       row is appended.
+    """
+    t = utc_instant(batch_time)
+    if "landed_at" not in batch.columns:
+        raise ValueError("the batch needs landed_at to pick the newest change")
+    src = batch.select(*SOURCE_COLUMNS, "landed_at")
+    fresh_id = hashed_uuid(*[F.col(c) for c in SOURCE_COLUMNS], F.monotonically_increasing_id())
+    fresh = expire_deleted(prepare_versions(new_records(src, history), t, fresh_id), t)
+    changed_rows = changed_records(src, history)
+    changed = prepare_versions(changed_rows, t, fresh_id)
+    updated = merge_update(history, changed_rows, t)
+    return merge_insert(updated, fresh.unionByName(changed))

@@ -35,13 +35,14 @@ def _count_copies(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def blend_previous_id(sales: DataFrame) -> DataFrame:
-    """Each sale blended with the sale(s) whose id is one lower (a left self-join).
-
-    One output row per pair, so repeats multiply; a gap in ids gives ``x``.
-    Instead of joining the ledger with itself, each distinct row is grouped
-    twice, once under its own id and once under its id + 1, so one
-    aggregation brings every sale together with its predecessor.
+def previous_id_pairs(sales: DataFrame) -> DataFrame:
+    """Each distinct sale with the revenue of each sale whose id is one lower (a left self-join).
+
+    Returns ``sale_id, sale_date, revenue, neighbour, _n`` where ``_n`` is the
+    number of output rows the pair stands for (copies multiply). Instead of
+    joining the ledger with itself, each distinct row is grouped twice, once
+    under its own id and once under its id + 1, so one aggregation brings every
+    sale together with its predecessor.
     """
     counted = _count_copies(sales.select("sale_id", "sale_date", "revenue"))
     row = F.struct("sale_date", "revenue", F.col("_copies").alias("n"))
@@ -57,52 +58,74 @@ def blend_previous_id(sales: DataFrame) -> DataFrame:
     pairs = grouped.select("key", F.explode("selves").alias("s"), "prevs").select(
         "key", "s", F.explode_outer("prevs").alias("p")
     )
-    out = pairs.select(
+    return pairs.select(
         F.col("key").alias("sale_id"),
         F.col("s.sale_date").alias("sale_date"),
         F.col("s.revenue").alias("revenue"),
-        _blend(F.col("s.revenue"), F.col("p.revenue")).alias("ewma"),
+        F.col("p.revenue").alias("neighbour"),
         (F.col("s.n") * F.coalesce(F.col("p.n"), F.lit(1))).alias("_n"),
     )
+
+
+def blend_previous_id(sales: DataFrame) -> DataFrame:
+    """Each sale blended with the sale(s) whose id is one lower; a gap in ids gives ``x``."""
+    pairs = previous_id_pairs(sales)
+    out = pairs.select("sale_id", "sale_date", "revenue", _blend(F.col("revenue"), F.col("neighbour")).alias("ewma"), "_n")
     return expand_counts(out, "_n").select(*OUTPUT)
 
 
-def blend_next_in_day(sales: DataFrame, bucket_ids: int = _BUCKET_IDS) -> DataFrame:
-    """Each sale blended with the next sale of the same date, in sale_id order.
+def day_neighbours(sales: DataFrame, following: bool = True, bucket_ids: int = _BUCKET_IDS) -> DataFrame:
+    """Each sale with the revenue of the next (or previous) sale of the same date, by sale_id.
 
-    A copy's next row is its twin; the last copy's next is the following id.
-    A busy date is split into sale_id buckets: the window runs per (date,
-    bucket), and each bucket's last row takes the first row of the next
-    non-empty bucket of that date.
+    Returns ``sale_id, sale_date, revenue, neighbour, _n``. A copy's neighbour
+    is its twin, except for the last copy (first, looking back), whose
+    neighbour is the adjacent id. A busy date is split into sale_id buckets:
+    the window runs per (date, bucket), and a bucket's edge row takes the edge
+    row of the adjacent non-empty bucket of that date.
     """
     counted = _count_copies(sales.select("sale_id", "sale_date", "revenue")).withColumn(
         "_bucket", F.floor(F.col("sale_id") / F.lit(bucket_ids))
     )
     order = [F.col("sale_id"), F.col("revenue").asc_nulls_first()]
     w = Window.partitionBy("sale_date", "_bucket").orderBy(*order)
+    shift = F.lead if following else F.lag
     local = counted.select(
         "*",
-        F.lead("revenue").over(w).alias("_next_revenue"),
-        F.lead(F.lit(True)).over(w).isNull().alias("_last_in_bucket"),
-        (F.row_number().over(w) == F.lit(1)).alias("_first_in_bucket"),
+        shift("revenue").over(w).alias("_near"),
+        shift(F.lit(True)).over(w).isNull().alias("_edge"),
+        # The row a neighbouring bucket needs: this bucket's first row looking ahead, its last looking back.
+        (shift(F.lit(True), -1).over(w).isNull()).alias("_handoff"),
     )
-    # The first row of each bucket, taken from the same windowed rows (no second scan).
-    heads = local.where("_first_in_bucket").select("sale_date", "_bucket", "revenue")
+    ends = local.where("_handoff").select("sale_date", "_bucket", "revenue")
     wb = Window.partitionBy("sale_date").orderBy("_bucket")
-    follow = heads.select(
-        "sale_date",
-        "_bucket",
-        F.lead(F.col("revenue")).over(wb).alias("_following_revenue"),
-    )
-    # One row per (date, bucket) on the right: every row looks up its bucket's follower.
-    rows = local.join(follow, ["sale_date", "_bucket"], "left")
-    nxt = F.when(F.col("_last_in_bucket"), F.col("_following_revenue")).otherwise(F.col("_next_revenue"))
-    # Copies but the last have their twin as next; the last copy has the following row.
+    across = ends.select("sale_date", "_bucket", shift(F.col("revenue")).over(wb).alias("_across"))
+    # One row per (date, bucket) on the right: every row looks up its bucket's neighbour.
+    rows = local.join(across, ["sale_date", "_bucket"], "left")
+    nearest = F.when(F.col("_edge"), F.col("_across")).otherwise(F.col("_near"))
     variants = F.array(
-        F.struct(_blend(F.col("revenue"), F.col("revenue")).alias("ewma"), (F.col("_copies") - F.lit(1)).alias("n")),
-        F.struct(_blend(F.col("revenue"), nxt).alias("ewma"), F.lit(1).cast("long").alias("n")),
-    )
-    out = rows.select("sale_id", "sale_date", "revenue", F.explode(variants).alias("_v")).select(
-        "sale_id", "sale_date", "revenue", F.col("_v.ewma").alias("ewma"), F.col("_v.n").alias("_n")
+        F.struct(F.col("revenue").alias("neighbour"), (F.col("_copies") - F.lit(1)).alias("n")),
+        F.struct(nearest.alias("neighbour"), F.lit(1).cast("long").alias("n")),
     )
+    out = rows.select("sale_id", "sale_date", "revenue", F.explode(variants).alias("_v"))
+    return out.select("sale_id", "sale_date", "revenue", F.col("_v.neighbour").alias("neighbour"), F.col("_v.n").alias("_n"))
+
+
+def blend_next_in_day(sales: DataFrame, bucket_ids: int = _BUCKET_IDS) -> DataFrame:
+    """Each sale blended with the next sale of the same date, in sale_id order."""
+    pairs = day_neighbours(sales, following=True, bucket_ids=bucket_ids)
+    out = pairs.select("sale_id", "sale_date", "revenue", _blend(F.col("revenue"), F.col("neighbour")).alias("ewma"), "_n")
     return expand_counts(out, "_n").select(*OUTPUT)
+
+
+def weighted_neighbour(sales: DataFrame, following: bool, out: str, bucket_ids: int = _BUCKET_IDS) -> DataFrame:
+    """Each sale with ``0.2 x`` of its next (or previous) sale that day, NULL at the day's end."""
+    pairs = day_neighbours(sales, following=following, bucket_ids=bucket_ids)
+    weighted = (F.lit(Decimal("0.2")) * F.col("neighbour")).cast("double")
+    rows = pairs.select("sale_id", "sale_date", "revenue", weighted.alias(out), "_n")
+    return expand_counts(rows, "_n").select("sale_id", "sale_date", "revenue", out)
+
+
+def previous_id_revenue(sales: DataFrame) -> DataFrame:
+    """Each sale with the revenue of each sale whose id is one lower (NULL when none)."""
+    rows = previous_id_pairs(sales).withColumnRenamed("neighbour", "prev_revenue")
+    return expand_counts(rows, "_n").select("sale_id", "sale_date", "revenue", "prev_revenue")

@@ -272,3 +272,88 @@ def fleet_orphans(history: DataFrame, vehicles: DataFrame, locations: DataFrame)
         .when(F.col("dated_rows") == 0, F.lit("no_date"))
     )
     return joined.select("vehicle_id", reason.alias("reason"), "history_rows").where(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# The fleet script's own steps, as it writes them.
+
+
+def duration_columns(history: DataFrame) -> DataFrame:
+    """Adds ``unix_start``, ``unix_end``, ``time_difference`` (seconds) and ``in_hour``."""
+    return (
+        history.withColumn("unix_start", F.unix_timestamp("start_time"))
+        .withColumn("unix_end", F.unix_timestamp("end_time"))
+        .withColumn("time_difference", F.col("unix_end") - F.col("unix_start"))
+        .withColumn("in_hour", F.col("time_difference") / F.lit(3600))
+    )
+
+
+def status_buckets(history: DataFrame) -> DataFrame:
+    """Per row: its hours in its status's column and 0 in the others (unlisted or NULL: 0).
+
+    ``available_utilization_hour`` holds the hours of rows with a listed status.
+    """
+    rows = duration_columns(history)
+    hours = F.col("in_hour")
+    status = F.col("status")
+    cols = [F.when(status.isin(list(STATUS_HOUR_COLUMNS)), hours).otherwise(F.lit(0.0)).alias(AVAILABLE)]
+    cols += [
+        F.when(status == F.lit(s), hours).otherwise(F.lit(0.0)).alias(c)
+        for s, c in STATUS_HOUR_COLUMNS.items()
+    ]
+    return rows.select("history_id", "vehicle_id", *cols)
+
+
+def status_hours_as_written(history: DataFrame) -> DataFrame:
+    """Per vehicle: sums of the bucket columns (a sum is NULL only if every row adds NULL)."""
+    buckets = status_buckets(history)
+    return buckets.groupBy("vehicle_id").agg(
+        F.sum(AVAILABLE).alias(AVAILABLE), *[F.sum(c).alias(c) for c in HOUR_COLUMNS]
+    )
+
+
+def percent_of_total(part: str | Column, total: str | Column) -> Column:
+    """``part / total * 100``; NULL when the total is 0 or NULL."""
+    p = F.col(part) if isinstance(part, str) else part
+    t = F.col(total) if isinstance(total, str) else total
+    return F.try_divide(p, t) * F.lit(100)
+
+
+def active_dates(history: DataFrame) -> DataFrame:
+    """Distinct (vehicle, UTC recorded date) pairs; rows without ``created_at`` are left out."""
+    return (
+        history.where(F.col("created_at").isNotNull())
+        .select("vehicle_id", utc_date("created_at").alias("created_date"))
+        .distinct()
+    )
+
+
+def dates_per_vehicle(history: DataFrame) -> DataFrame:
+    """Per vehicle: its recorded dates in order, each with how many rows it has.
+
+    The list has one entry per calendar day, however many rows a vehicle
+    logs, because rows are counted per (vehicle, day) before collecting.
+    """
+    per_day = (
+        history.where(F.col("created_at").isNotNull())
+        .groupBy("vehicle_id", utc_date("created_at").alias("created_date"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return per_day.groupBy("vehicle_id").agg(
+        F.sort_array(F.collect_list(F.struct("created_date", "rows"))).alias("dates")
+    )
+
+
+def totals_with_dates(history: DataFrame) -> DataFrame:
+    """Lifetime hours and shares per vehicle, repeated on each of its active dates."""
+    return utilization_shares(history).join(active_dates(history), "vehicle_id")
+
+
+def cast_shares(shares: DataFrame) -> DataFrame:
+    """Storage types for per-vehicle shares: int id, decimal(10,4) hours, 15-character share text."""
+    casts = {
+        "vehicle_id": F.col("vehicle_id").try_cast("int"),
+        **{c: F.col(c).try_cast("decimal(10,4)") for c in HOUR_COLUMNS},
+        **{c: truncate_text(F.col(c), 15) for c in SHARE_COLUMNS},
+    }
+    return shares.select(*[casts.get(c, F.col(c)).alias(c) for c in shares.columns])

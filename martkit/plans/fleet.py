@@ -214,11 +214,7 @@ def run_fleet_report(
     vehicles = read_table("vehicles")
     locations = read_table("locations")
     report = U.fleet_report(history, vehicles, locations)
-    files.overwrite_parquet(report, report_path)
-    stored = spark.read.parquet(report_path)
-    if warehouse is not None:
-        jdbc.append(stored, warehouse, warehouse_table)
-    return stored
+    return jdbc.publish_to_sinks(spark, report, report_path, warehouse, warehouse_table)
 
 
 def fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, np.datetime64):
         return pd.Timestamp(v).to_pydatetime().isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     return v
