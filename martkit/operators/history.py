@@ -88,7 +88,7 @@ def status_counts(current: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Change detection as the bronze-to-silver notebook writes it.
+# Change detection of the two-step bronze-to-silver merge.
 
 
 def new_records(feed: DataFrame, history: DataFrame) -> DataFrame:
@@ -228,7 +228,7 @@ def with_daily_batches(feed: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The merge as the notebook writes it: an update merge, then an insert merge.
+# The two-step merge: an update merge, then an insert merge.
 
 
 def content_id() -> Column:
@@ -292,7 +292,7 @@ def merge_insert(history: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def scd2_two_step(history: DataFrame, batch: DataFrame, batch_time: dt.datetime | str) -> DataFrame:
-    """The notebook's two merges over the stored history, as written.
+    """The two-step merge over the stored history.
 
     1. New users (anti join) and changed rows (``updated_at`` text differs
        from any stored version of the user, one row per such version) are

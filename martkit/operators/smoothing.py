@@ -1,4 +1,4 @@
-"""The two revenue smoothers as the sales notebooks define them.
+"""The two neighbour-blending revenue smoothers of the sales reports.
 
 Both blend a sale with one neighbour: ``0.2 * x + 0.8 * (0.2 * neighbour)``,
 falling back to ``x`` when there is no neighbour or its value is NULL. They

@@ -275,7 +275,7 @@ def fleet_orphans(history: DataFrame, vehicles: DataFrame, locations: DataFrame)
 
 
 # ---------------------------------------------------------------------------
-# The fleet script's own steps, as it writes them.
+# The fleet report pipeline's single steps, with their own semantics.
 
 
 def duration_columns(history: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The fleet script's individual steps, each as a query over the stored tables.
+"""The fleet report's individual steps, each as a query over the stored tables.
 
 These are the building blocks of :mod:`martkit.plans.fleet` exposed one by
-one, with the script's own semantics (for example, hour buckets that add 0 for
+one, with the report pipeline's step semantics (for example, hour buckets that add 0 for
 other statuses), so each step can be checked and reused on its own.
 """
 
@@ -61,7 +61,7 @@ STATUS_HOURS_SQL = (
 
 
 def status_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per vehicle: the script's bucket sums (NULL only when every row adds NULL)."""
+    """Per vehicle: sums of the hour buckets (NULL only when every row adds NULL)."""
     return U.status_hours_as_written(_history(spark, tables_dir))
 
 

@@ -1,4 +1,4 @@
-"""The sales notebooks' individual steps, each as a query over the sales ledger."""
+"""The sales reports' individual steps, each as a query over the sales ledger."""
 
 from __future__ import annotations
 

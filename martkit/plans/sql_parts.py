@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference SQL that the tests compare queries with.
+"""Shared fragments of the DuckDB statements that the tests compare the jobs with.
 
-DuckDB's own functions are used on purpose: the reference SQL is an
+DuckDB's own functions are used on purpose: each statement is an
 independent statement of each result, not a copy of the Spark plan.
 """
 

@@ -1,4 +1,4 @@
-"""The staff notebook's individual steps, each as a query over the staff table or vehicles."""
+"""The staff cleaning job's individual steps, each as a query over the staff table or vehicles."""
 
 from __future__ import annotations
 

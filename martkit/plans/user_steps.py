@@ -1,4 +1,4 @@
-"""The bronze-to-silver notebook's individual steps, each as a query over the user tables."""
+"""The bronze-to-silver merge's individual steps, each as a query over the user tables."""
 
 from __future__ import annotations
 

@@ -330,7 +330,7 @@ def scd2_apply_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_two_step(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """The notebook's update merge then insert merge of the whole feed; the stored result."""
+    """The two-step merge (update merge, then insert merge) of the whole feed; the stored result."""
     feed = load(spark, tables_dir, "user_feed")
     history = load(spark, tables_dir, "user_history")
     merged = H.scd2_two_step(history, feed, batch_time)

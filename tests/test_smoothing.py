@@ -30,7 +30,7 @@ def _blend(x, n):
     return float(Decimal("0.2") * Decimal(str(x)) + Decimal("0.8") * (Decimal("0.2") * Decimal(str(n))))
 
 
-# The survey's sales fixture: a prior-year row, two sales on one day, an id gap, a zero.
+# A made-up sales ledger: a prior-year row, two sales on one day, an id gap, a zero.
 FIXTURE = [
     (1, "2021-12-31", 50),
     (2, "2022-01-10", 100),
