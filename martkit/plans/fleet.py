@@ -376,6 +376,24 @@ def daily_utilization_share(history: DataFrame) -> DataFrame:
     return daily.select("vehicle_id", "created_date", "utilization")
 
 
+VEHICLE_UTILIZATION_EWMA_SQL = f"""
+WITH RECURSIVE d AS (
+  SELECT vehicle_id, created_date, utilization,
+    row_number() OVER (PARTITION BY vehicle_id ORDER BY created_date) AS rn
+  FROM ({DAILY_UTILIZATION_SQL}) daily
+), r AS (
+  SELECT vehicle_id, rn, created_date, utilization, utilization AS e FROM d WHERE rn = 1
+  UNION ALL
+  SELECT d.vehicle_id, d.rn, d.created_date, d.utilization,
+    CASE WHEN d.utilization IS NULL THEN r.e
+         WHEN r.e IS NULL THEN d.utilization
+         ELSE 0.2 * d.utilization + 0.8 * r.e END
+  FROM r JOIN d ON d.vehicle_id = r.vehicle_id AND d.rn = r.rn + 1
+)
+SELECT vehicle_id, created_date, utilization, e AS utilization_ewma FROM r
+"""
+
+
 def vehicle_utilization_ewma(spark: SparkSession, tables_dir: str, alpha: float = 0.2) -> DataFrame:
     """EWMA of each vehicle's daily utilization share over its recorded days."""
     daily = daily_utilization_share(load(spark, tables_dir, "vehicle_histories"))
