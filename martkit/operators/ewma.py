@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.session import shared_dir
+from martkit.session import scan_partitions, shared_dir
 
 _X = "_ewma_x"
 _TB = "_ewma_tb"
@@ -97,7 +97,7 @@ def ewma(
     """
     spark = df.sparkSession
     shared_dir(spark)  # make sure a reliable checkpoint folder is registered
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or scan_partitions(df)
     keys = [*series, *order_by]
     tagged = df.withColumn(_TB, F.monotonically_increasing_id()).withColumn(_X, F.col(value).cast("double"))
     sort_cols = [*keys, _TB]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.session import shared_dir
+from martkit.session import scan_partitions, shared_dir
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
@@ -49,7 +49,7 @@ def exact_quantiles(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or scan_partitions(df)
     entries = F.explode(
         F.array(*[F.struct(F.lit(i).alias("c"), F.col(name).cast("double").alias("v")) for i, name in enumerate(columns)])
     )

@@ -89,3 +89,14 @@ def checkpointed(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scan_partitions(df) -> int:
+    """Partitions for a range-partitioned pass over ``df``.
+
+    At least ``spark.sql.shuffle.partitions``, and at least as many as the
+    input already has, so partitions stay near the input split size as the
+    data grows.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
