@@ -216,6 +216,86 @@ def scd2_replay(history: DataFrame, batches: DataFrame) -> DataFrame:
     return kept.unionByName(inserted)
 
 
+def scd2_replay_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """The version rows each batch changes, for a sequence of batches, in one pass.
+
+    Same rule as :func:`scd2_replay`. Returns history rows plus
+    ``_batch_time`` (the load time of the batch that wrote them): an applying
+    change's new version as inserted, each version it closes (``N``, expired
+    at that time), and the user's stored open versions at the first applying
+    batch. The snapshot after batch T is the stored history with, per version
+    id, its latest change up to T applied.
+    """
+    winners = newest_changes(batches)
+    stored_latest = history.groupBy("user_id").agg(
+        F.max(F.struct("effective_date", "id", "updated_at")).alias("_latest")
+    ).select("user_id", parse_day_or_time(F.col("_latest.updated_at")).alias("_stored_time"))
+    per_user = Window.partitionBy("user_id").orderBy(_BT)
+    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    ranked = winners.join(stored_latest, "user_id", "left").withColumn(
+        "_prior", F.greatest(F.col("_stored_time"), F.max(_VT).over(earlier))
+    )
+    applied = ranked.where(F.col("_prior").isNull() | (F.col(_VT) > F.col("_prior")))
+    deleted = F.col("deleted_at").isNotNull()
+    version_id = hashed_uuid(
+        F.col("user_id"),
+        F.unix_micros(F.col(_BT)),
+        F.col("updated_at"),
+        F.unix_micros(F.col("landed_at")),
+        F.col("user_status"),
+        F.col("deleted_at"),
+        F.col("created_at"),
+    )
+    chain = applied.select(
+        version_id.alias("id"),
+        *SOURCE_COLUMNS,
+        F.col(_BT),
+        deleted.alias("_deleted"),
+        F.lead(_BT).over(Window.partitionBy("user_id").orderBy(_BT)).alias("_next"),
+    )
+    chain = checkpointed(chain)
+    opened = chain.select(
+        "id",
+        *SOURCE_COLUMNS,
+        F.when(F.col("_deleted"), F.lit("N")).otherwise(F.lit("Y")).alias("current_flag"),
+        F.col(_BT).alias("effective_date"),
+        F.when(F.col("_deleted"), F.col(_BT)).alias("expired_date"),
+        F.col(_BT),
+    )
+    closed_later = chain.where(~F.col("_deleted") & F.col("_next").isNotNull()).select(
+        "id",
+        *SOURCE_COLUMNS,
+        F.lit("N").alias("current_flag"),
+        F.col(_BT).alias("effective_date"),
+        F.col("_next").alias("expired_date"),
+        F.col("_next").alias(_BT),
+    )
+    first_applied = chain.groupBy("user_id").agg(F.min(_BT).alias("_closes_at"))
+    stored_closed = (
+        history.where(F.col("current_flag") == F.lit("Y"))
+        .join(first_applied, "user_id")
+        .select(
+            "id",
+            *SOURCE_COLUMNS,
+            F.lit("N").alias("current_flag"),
+            "effective_date",
+            F.col("_closes_at").alias("expired_date"),
+            F.col("_closes_at").alias(_BT),
+        )
+    )
+    return opened.unionByName(closed_later).unionByName(stored_closed)
+
+
+def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot: stored rows with, per version id, the latest of ``changes`` applied."""
+    stored = history.select(*HISTORY_COLUMNS, F.lit(None).cast("timestamp").alias(_BT))
+    both = stored.unionByName(changes.select(*HISTORY_COLUMNS, _BT))
+    fields = [c for c in HISTORY_COLUMNS if c != "id"]
+    # NULL batch times (the stored rows) sort lowest, so any change wins over them.
+    latest = both.groupBy("id").agg(F.max(F.struct(F.col(_BT), *[F.col(c) for c in fields])).alias("_v"))
+    return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in fields])
+
+
 def scd2_apply(history: DataFrame, batch: DataFrame, batch_time: dt.datetime | str) -> DataFrame:
     """Apply one batch of changes at load time ``batch_time`` (UTC); see :func:`scd2_replay`."""
     return scd2_replay(history, batch.withColumn(_BT, utc_instant(batch_time)))

@@ -271,16 +271,39 @@ def scd2_apply(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = D
     return write_snapshot(spark, H.scd2_apply(history, feed, batch_time), scratch_path(spark, "silver-users"))
 
 
-def _step_folders(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
+CHANGES = "changes"
+BATCH_DAY = "batch_day"
+
+
+def _committed_steps(spark: SparkSession, root: str) -> list[dt.date]:
     done = []
     for name in files.list_subdirs(spark, root):
-        if name.startswith("through="):
-            path = f"{root.rstrip('/')}/{name}"
-            if files.is_committed(spark, path):
-                done.append((dt.date.fromisoformat(name[len("through="):]), path))
+        if name.startswith("step=") and files.is_committed(spark, f"{root.rstrip('/')}/{name}"):
+            done.append(dt.date.fromisoformat(name[len("step="):]))
     return sorted(done)
 
 
+def read_changes(spark: SparkSession, root: str, through: dt.date | None = None) -> DataFrame | None:
+    """The stored daily changes of committed steps, up to landing day ``through``."""
+    steps = _committed_steps(spark, root)
+    if not steps:
+        return None
+    paths = [f"{root.rstrip('/')}/step={d.isoformat()}" for d in steps]
+    schema = SCHEMAS["user_history"] + f", _batch_time timestamp, step date, {BATCH_DAY} date"
+    changes = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    if through is not None:
+        changes = changes.where(F.col(BATCH_DAY) <= F.lit(through))
+    return changes
+
+
+def snapshot_after_day(spark: SparkSession, history: DataFrame, root: str, day: dt.date | None = None) -> DataFrame:
+    """The history as it stood after landing day ``day`` (the last replayed day by default)."""
+    changes = read_changes(spark, root, day)
+    if changes is None:
+        return history.select(*H.HISTORY_COLUMNS)
+    return H.apply_changes(history, changes)
+
+
 def replay_daily(
     spark: SparkSession,
     history: DataFrame,
@@ -288,38 +311,40 @@ def replay_daily(
     root: str,
     days_per_step: int | None = None,
 ) -> DataFrame:
-    """Replay the feed into the history one landing day at a time, keeping snapshots.
-
-    Each day's batch is applied at the midnight after it (see
-    :func:`martkit.operators.history.scd2_replay`, which applies many days
-    in one pass with the same result as a day-by-day loop). Work is done in
-    steps of ``days_per_step`` landing days (all days at once by default);
-    after each step the snapshot is stored as ``root/through=<last day>``.
+    """Replay the feed into the history one landing day at a time; return the final snapshot.
+
+    Each landing day's batch is applied at the midnight after it. What every
+    day changes is kept as that day's partition (``batch_day=D``) of the step
+    that computed it, below ``root``; the snapshot after any day is the history
+    with those changes applied (:func:`snapshot_after_day`). A step covers
+    ``days_per_step`` landing days (all remaining days by default) and is
+    computed in one pass (:func:`martkit.operators.history.scd2_replay_changes`).
     A rerun resumes after the last committed step.
     """
     tagged = H.with_daily_batches(feed.select(*FEED_COLUMNS)).withColumn("_day", utc_date("landed_at"))
-    done = _step_folders(spark, root)
-    current = spark.read.schema(SCHEMAS["user_history"]).parquet(done[-1][1]) if done else history
-    last_day = done[-1][0] if done else None
+    done = _committed_steps(spark, root)
+    last_day = done[-1] if done else None
     pending = tagged if last_day is None else tagged.where(F.col("_day") > F.lit(last_day))
     if days_per_step is None:
-        bounds = pending.agg(F.max("_day").alias("hi")).first()
-        steps = [bounds["hi"]] if bounds["hi"] is not None else []
+        hi = pending.agg(F.max("_day").alias("hi")).first()["hi"]
+        steps = [hi] if hi is not None else []
     else:
         # Landing days are calendar-bounded, so listing them is small.
         days = [r["_day"] for r in pending.select("_day").distinct().orderBy("_day").collect()]
         steps = [days[min(i + days_per_step, len(days)) - 1] for i in range(0, len(days), days_per_step)]
     lower = last_day
     for step_end in steps:
+        current = snapshot_after_day(spark, history, root)
         batch = tagged.where(F.col("_day") <= F.lit(step_end))
         if lower is not None:
             batch = batch.where(F.col("_day") > F.lit(lower))
-        snapshot = H.scd2_replay(current, batch.drop("_day")).select(*H.HISTORY_COLUMNS)
-        path = f"{root.rstrip('/')}/through={step_end.isoformat()}"
-        snapshot.write.mode("overwrite").parquet(path)
-        current = spark.read.schema(SCHEMAS["user_history"]).parquet(path)
+        changes = H.scd2_replay_changes(current, batch.drop("_day"))
+        day = F.date_sub(utc_date("_batch_time"), 1)
+        changes.withColumn(BATCH_DAY, day).write.mode("overwrite").partitionBy(BATCH_DAY).parquet(
+            f"{root.rstrip('/')}/step={step_end.isoformat()}"
+        )
         lower = step_end
-    return current
+    return snapshot_after_day(spark, history, root)
 
 
 def scd2_apply_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

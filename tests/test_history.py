@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.time import parse_day_or_time
 from martkit.operators import history as H
-from martkit.plans.users import replay_daily
+from martkit.plans.users import replay_daily, snapshot_after_day
 from martkit.session import scratch_path
 from martkit.sources.tables import SCHEMAS, load
 from tests.conftest import tables
@@ -120,7 +120,7 @@ def _naive(x):
     return x.astimezone(UTC).replace(tzinfo=None) if x is not None and x.tzinfo is not None else x
 
 
-def _python_replay(history_rows, feed_rows):
+def _python_replay(history_rows, feed_rows, through=None):
     """Day-by-day loop: apply each landing day's newest change per user at the next midnight."""
     versions = [{k: _naive(v) if isinstance(v, dt.datetime) else v for k, v in r.items()} for r in history_rows]
     feed_rows = [{k: _naive(v) if isinstance(v, dt.datetime) else v for k, v in r.items()} for r in feed_rows]
@@ -135,6 +135,7 @@ def _python_replay(history_rows, feed_rows):
         return None
 
     days = sorted({r["landed_at"].date() for r in feed_rows})
+    days = [d for d in days if through is None or d <= through]
     for day in days:
         t = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         batch = [r for r in feed_rows if r["landed_at"].date() == day and vt(r["updated_at"])]
@@ -200,3 +201,14 @@ def test_version_time_parsing(spark):
     got = [r[0] for r in df.select(parse_day_or_time("t")).collect()]
     assert got[0] is None and got[1] is None and got[4] is None
     assert got[2] == dt.datetime(2024, 1, 5, 10, 11, 12) and got[3] == dt.datetime(2024, 1, 5)
+
+
+def test_snapshot_after_any_day_matches_the_loop_stopped_there(spark):
+    history = load(spark, tables("sf0.001"), "user_history")
+    feed = load(spark, tables("sf0.001"), "user_feed")
+    root = scratch_path(spark, "replay-days")
+    replay_daily(spark, history, feed, root, days_per_step=30)
+    days = sorted(r[0] for r in feed.select(F.to_date("landed_at")).distinct().collect())
+    h_rows, f_rows = [r.asDict() for r in history.collect()], [r.asDict() for r in feed.collect()]
+    for day in (days[0], days[len(days) // 3], days[-1]):
+        assert _as_counter(snapshot_after_day(spark, history, root, day)) == _python_replay(h_rows, f_rows, day)
