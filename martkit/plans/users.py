@@ -289,7 +289,7 @@ def read_changes(spark: SparkSession, root: str, through: dt.date | None = None)
     if not steps:
         return None
     paths = [f"{root.rstrip('/')}/step={d.isoformat()}" for d in steps]
-    schema = SCHEMAS["user_history"] + f", _batch_time timestamp, step date, {BATCH_DAY} date"
+    schema = SCHEMAS["user_history"] + f", _batch_time timestamp, {BATCH_DAY} date, step date"
     changes = spark.read.schema(schema).option("basePath", root).parquet(*paths)
     if through is not None:
         changes = changes.where(F.col(BATCH_DAY) <= F.lit(through))
@@ -340,7 +340,10 @@ def replay_daily(
             batch = batch.where(F.col("_day") > F.lit(lower))
         changes = H.scd2_replay_changes(current, batch.drop("_day"))
         day = F.date_sub(utc_date("_batch_time"), 1)
-        changes.withColumn(BATCH_DAY, day).write.mode("overwrite").partitionBy(BATCH_DAY).parquet(
+        # Sorted by day, so Parquet statistics skip what a snapshot of an earlier day does not need.
+        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tagged_changes = changes.withColumn(BATCH_DAY, day).repartitionByRange(writers, BATCH_DAY)
+        tagged_changes.sortWithinPartitions(BATCH_DAY).write.mode("overwrite").parquet(
             f"{root.rstrip('/')}/step={step_end.isoformat()}"
         )
         lower = step_end
