@@ -357,3 +357,52 @@ def cast_shares(shares: DataFrame) -> DataFrame:
         **{c: truncate_text(F.col(c), 15) for c in SHARE_COLUMNS},
     }
     return shares.select(*[casts.get(c, F.col(c)).alias(c) for c in shares.columns])
+
+
+def interval_overlaps(history: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per vehicle: interval hours, the hours covered at least once, and the hours counted twice.
+
+    Over rows with a known end not before the start (whole seconds, repeats
+    included). Intervals are swept in (start, history_id) order: a row covers
+    what lies beyond the latest end of the rows before it, and it overlaps when
+    it starts before that end. The running maximum is computed per (vehicle,
+    start hour) with a window, and the maximum of earlier hours is carried in
+    from a per-hour table, so a vehicle with a huge log is spread over many
+    window partitions.
+    """
+    rows = history.select(
+        "vehicle_id",
+        "history_id",
+        F.unix_timestamp("start_time").alias("_s"),
+        F.unix_timestamp("end_time").alias("_e"),
+    ).where(F.col("_e").isNotNull() & (F.col("_e") >= F.col("_s")))
+    rows = rows.withColumn("_bucket", F.floor(F.col("_s") / F.lit(bucket_seconds)))
+    before = (
+        Window.partitionBy("vehicle_id", "_bucket")
+        .orderBy("_s", "history_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = rows.withColumn("_local_max", F.max("_e").over(before))
+    bucket_max = rows.groupBy("vehicle_id", "_bucket").agg(F.max("_e").alias("_bucket_max"))
+    earlier = Window.partitionBy("vehicle_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = bucket_max.select("vehicle_id", "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
+    swept = local.join(carry, ["vehicle_id", "_bucket"]).withColumn(
+        "_prev_max", F.greatest(F.col("_carry"), F.col("_local_max"))
+    )
+    span = F.col("_e") - F.col("_s")
+    covered = F.greatest(F.lit(0), F.col("_e") - F.greatest(F.col("_s"), F.coalesce(F.col("_prev_max"), F.col("_s"))))
+    overlapping = F.col("_prev_max").isNotNull() & (F.col("_s") < F.col("_prev_max"))
+    per_vehicle = swept.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.sum(span).alias("_span"),
+        F.sum(covered).alias("_covered"),
+        F.count_if(overlapping).alias("overlapping_rows"),
+    )
+    return per_vehicle.select(
+        "vehicle_id",
+        "intervals",
+        (F.col("_span") / F.lit(3600.0)).alias("interval_hours"),
+        (F.col("_covered") / F.lit(3600.0)).alias("covered_hours"),
+        ((F.col("_span") - F.col("_covered")) / F.lit(3600.0)).alias("double_counted_hours"),
+        "overlapping_rows",
+    )

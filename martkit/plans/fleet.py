@@ -445,3 +445,32 @@ def inline_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("history_rows"), F.lit(0)).alias("history_rows"),
         (F.col("secs").cast("double") / F.lit(3600.0)).alias("hours"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Hours counted more than once because intervals overlap.
+
+INTERVAL_OVERLAPS_SQL = """
+WITH r AS (
+  SELECT vehicle_id, history_id, floor(epoch(start_time)) AS s, floor(epoch(end_time)) AS e
+  FROM vehicle_histories
+  WHERE end_time IS NOT NULL AND floor(epoch(end_time)) >= floor(epoch(start_time))
+), p AS (
+  SELECT *, max(e) OVER (PARTITION BY vehicle_id ORDER BY s, history_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM r
+), c AS (
+  SELECT vehicle_id, e - s AS span, greatest(0, e - greatest(s, coalesce(prev_max, s))) AS covered,
+         prev_max IS NOT NULL AND s < prev_max AS overlapping
+  FROM p
+)
+SELECT vehicle_id, count(*) AS intervals, sum(span) / 3600.0 AS interval_hours,
+  sum(covered) / 3600.0 AS covered_hours, (sum(span) - sum(covered)) / 3600.0 AS double_counted_hours,
+  count(*) FILTER (WHERE overlapping) AS overlapping_rows
+FROM c GROUP BY vehicle_id
+"""
+
+
+def interval_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: interval hours, hours covered at least once, and hours counted twice."""
+    return U.interval_overlaps(load(spark, tables_dir, "vehicle_histories"))

@@ -125,3 +125,24 @@ def test_active_vehicles_estimates_within_bounds(spark):
     errors = [abs(est[d] - exact[d]) / exact[d] for d in exact]
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400])
+def test_interval_overlaps_against_union_of_intervals(spark, bucket_seconds):
+    # Made-up intervals of one vehicle: nested, chained, spanning many buckets, a copy, a reversed row.
+    spans = [(0, 7200), (600, 1200), (7000, 9000), (20000, 20000), (20000, 30000), (25000, 26000), (25000, 26000)]
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(i if i < 6 else 5, 9, "ONRENT", base + dt.timedelta(seconds=a), base + dt.timedelta(seconds=b), base)
+            for i, (a, b) in enumerate(spans)]
+    rows.append((99, 9, "ONRENT", base + dt.timedelta(seconds=50), base, base))
+    df = spark.createDataFrame(rows, SCHEMAS["vehicle_histories"])
+    got = U.interval_overlaps(df, bucket_seconds=bucket_seconds).collect()[0]
+    covered = set()
+    for a, b in spans:
+        covered.update(range(a, b))
+    total = sum(b - a for a, b in spans)
+    assert got["intervals"] == len(spans)
+    assert got["interval_hours"] == pytest.approx(total / 3600)
+    assert got["covered_hours"] == pytest.approx(len(covered) / 3600)
+    assert got["double_counted_hours"] == pytest.approx((total - len(covered)) / 3600)
+    assert got["overlapping_rows"] == 4
