@@ -110,9 +110,18 @@ def refresh_day(spark: SparkSession, history: DataFrame, store: str, day: dt.dat
     files.replace_partition(spark, result, store, {"created_date": day})
 
 
+# Stored columns of the day-partitioned daily utilization store (created_date is the partition).
+DAILY_STORE_SCHEMA = ", ".join(
+    ["vehicle_id bigint", f"{U.AVAILABLE} double"]
+    + [f"{c} double" for c in U.HOUR_COLUMNS + U.SHARE_COLUMNS]
+    + ["created_date date"]
+)
+
+
 def read_day(spark: SparkSession, store: str, day: dt.date | str) -> DataFrame:
+    """The stored rows of one day (none when the day is empty)."""
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    stored = spark.read.parquet(store)
+    stored = spark.read.schema(DAILY_STORE_SCHEMA).parquet(store)
     return stored.where(F.col("created_date") == F.lit(day)).select(
         "vehicle_id",
         F.col("created_date").cast("date").alias("created_date"),

@@ -69,3 +69,10 @@ def test_layered_refresh_rerun_changes_nothing(spark):
     silver = files.committed_versions(spark, f"{root}/silver")
     snap = [spark.read.parquet(f"{root}/silver/version={v}") for v in silver]
     assert sorted(snap[0].collect()) == sorted(snap[1].collect())
+
+
+def test_refresh_of_a_day_without_rows_reads_back_empty(spark):
+    history = load(spark, tables("sf0.001"), "vehicle_histories")
+    store = scratch_path(spark, "empty-day-store")
+    fleet.refresh_day(spark, history, store, dt.date(1999, 1, 1))
+    assert fleet.read_day(spark, store, dt.date(1999, 1, 1)).count() == 0
