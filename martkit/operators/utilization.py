@@ -406,3 +406,33 @@ def interval_overlaps(history: DataFrame, bucket_seconds: int = 3600) -> DataFra
         ((F.col("_span") - F.col("_covered")) / F.lit(3600.0)).alias("double_counted_hours"),
         "overlapping_rows",
     )
+
+
+def daily_utilization_split(history: DataFrame) -> DataFrame:
+    """Per vehicle and UTC day: hours per status inside that day, intervals cut at midnight.
+
+    Over rows with a known end after the start (whole seconds, repeats
+    included). Each interval is cut into one piece per UTC day it covers (so
+    a row yields as many pieces as days it spans), and a day's hours and
+    shares count only the pieces inside it. Days with no interval time are
+    absent.
+    """
+    rows = history.select(
+        "vehicle_id",
+        "status",
+        F.unix_timestamp("start_time").alias("_s"),
+        F.unix_timestamp("end_time").alias("_e"),
+    ).where(F.col("_e").isNotNull() & (F.col("_e") > F.col("_s")))
+    first_day = F.floor(F.col("_s") / F.lit(86400))
+    last_day = F.floor((F.col("_e") - F.lit(1)) / F.lit(86400))
+    pieces = rows.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    day_start = F.col("_day") * F.lit(86400)
+    inside = F.least(F.col("_e"), day_start + F.lit(86400)) - F.greatest(F.col("_s"), day_start)
+    pieces = pieces.select(
+        "vehicle_id",
+        "status",
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+        inside.alias("row_secs"),
+    )
+    keys = ["vehicle_id", "day"]
+    return finish(status_state(pieces, keys), keys)

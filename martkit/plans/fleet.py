@@ -483,3 +483,36 @@ FROM c GROUP BY vehicle_id
 def interval_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: interval hours, hours covered at least once, and hours counted twice."""
     return U.interval_overlaps(load(spark, tables_dir, "vehicle_histories"))
+
+
+# ---------------------------------------------------------------------------
+# Per UTC day with intervals cut at midnight.
+
+DAILY_UTILIZATION_SPLIT_SQL = f"""
+WITH r AS (
+  SELECT vehicle_id, status, floor(epoch(start_time)) AS s, floor(epoch(end_time)) AS e
+  FROM vehicle_histories
+  WHERE end_time IS NOT NULL AND floor(epoch(end_time)) > floor(epoch(start_time))
+), p AS (
+  SELECT vehicle_id, status, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+    least(e, (d + 1) * 86400) - greatest(s, d * 86400) AS secs
+  FROM r, unnest(range(CAST(floor(s / 86400) AS BIGINT), CAST(floor((e - 1) / 86400) AS BIGINT) + 1)) AS t(d)
+), state AS (
+  SELECT vehicle_id, day,
+  {S.state_select()}
+  FROM p GROUP BY vehicle_id, day
+), hours AS (
+  SELECT vehicle_id, day,
+  {S.hours_select()}
+  FROM state
+)
+SELECT vehicle_id, day, available_utilization_hour,
+  {_HOUR_COLS},
+  {S.shares_select()}
+FROM hours
+"""
+
+
+def daily_utilization_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and UTC day: hours per status inside the day, and the four shares."""
+    return U.daily_utilization_split(load(spark, tables_dir, "vehicle_histories"))

@@ -146,3 +146,26 @@ def test_interval_overlaps_against_union_of_intervals(spark, bucket_seconds):
     assert got["covered_hours"] == pytest.approx(len(covered) / 3600)
     assert got["double_counted_hours"] == pytest.approx((total - len(covered)) / 3600)
     assert got["overlapping_rows"] == 4
+
+
+def test_split_days_cut_at_midnight(frames):
+    h, _, _ = frames
+    rows = {(r["vehicle_id"], r["day"]): r for r in U.daily_utilization_split(h).collect()}
+    # Vehicle 6 is on rent from Jan 1 00:00:01 to Jan 4 11:20: four days, cut at each midnight.
+    assert [rows[(6, dt.date(2024, 1, d))]["on_rent"] for d in (1, 2, 3, 4)] == pytest.approx(
+        [(86400 - 1) / 3600, 24.0, 24.0, (11 * 3600 + 1200) / 3600]
+    )
+    assert rows[(6, dt.date(2024, 1, 1))]["idle_in_yard"] == pytest.approx(1 / 3600)
+    assert (3, dt.date(2024, 1, 1)) not in rows  # open interval
+
+
+def test_split_hours_add_to_interval_hours(spark):
+    history = load(spark, tables("odd"), "vehicle_histories")
+    split = U.daily_utilization_split(history).groupBy("vehicle_id").agg(F.sum(U.AVAILABLE).alias("split"))
+    spans = (
+        history.select("vehicle_id", "status", (F.unix_timestamp("end_time") - F.unix_timestamp("start_time")).alias("d"))
+        .where((F.col("d") > 0) & F.col("status").isin(list(U.STATUS_HOUR_COLUMNS)))
+        .groupBy("vehicle_id").agg((F.sum("d") / 3600.0).alias("whole"))
+    )
+    joined = split.join(spans, "vehicle_id", "left").fillna(0.0, ["whole"])
+    assert joined.where(F.abs(F.col("split") - F.col("whole")) > 1e-6).count() == 0
