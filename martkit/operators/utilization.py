@@ -436,3 +436,32 @@ def daily_utilization_split(history: DataFrame) -> DataFrame:
     )
     keys = ["vehicle_id", "day"]
     return finish(status_state(pieces, keys), keys)
+
+
+# Lateness bands of a recorded row (created_at minus start_time), upper bounds in seconds.
+LATENESS_BANDS = [("on_time", 3600), ("up_to_1_day", 86400), ("up_to_7_days", 7 * 86400), ("over_7_days", None)]
+
+
+def late_records(history: DataFrame) -> DataFrame:
+    """Per UTC recorded day and lateness band: rows and the latest lateness in hours.
+
+    Lateness is ``created_at - start_time`` in whole seconds; a row recorded
+    less than an hour after it started (or before) is on time. The counts tell
+    how far back a daily refresh has to reach to pick up late rows.
+    """
+    lateness = F.unix_timestamp("created_at") - F.unix_timestamp("start_time")
+    band = None
+    for name, bound in LATENESS_BANDS:
+        if bound is None:
+            band = band.otherwise(F.lit(name))
+        elif band is None:
+            band = F.when(F.col("_late") < F.lit(bound), F.lit(name))
+        else:
+            band = band.when(F.col("_late") < F.lit(bound), F.lit(name))
+    rows = history.where(F.col("created_at").isNotNull()).select(
+        utc_date("created_at").alias("created_date"), lateness.alias("_late")
+    )
+    return rows.groupBy("created_date", band.alias("lateness_band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.max("_late") / F.lit(3600.0)).alias("max_late_hours"),
+    )

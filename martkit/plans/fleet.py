@@ -516,3 +516,23 @@ FROM hours
 def daily_utilization_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and UTC day: hours per status inside the day, and the four shares."""
     return U.daily_utilization_split(load(spark, tables_dir, "vehicle_histories"))
+
+
+# ---------------------------------------------------------------------------
+# Rows recorded late, per recorded day and lateness band.
+
+_LATE = "(floor(epoch(created_at)) - floor(epoch(start_time)))"
+
+LATE_RECORDS_SQL = f"""
+SELECT {S.utc_date('created_at')} AS created_date,
+  CASE WHEN {_LATE} < 3600 THEN 'on_time' WHEN {_LATE} < 86400 THEN 'up_to_1_day'
+       WHEN {_LATE} < 604800 THEN 'up_to_7_days' ELSE 'over_7_days' END AS lateness_band,
+  count(*) AS rows, max({_LATE}) / 3600.0 AS max_late_hours
+FROM vehicle_histories WHERE created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status rows per recorded day and lateness band, to size a refresh's look-back."""
+    return U.late_records(load(spark, tables_dir, "vehicle_histories"))
