@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.skew import expand_counts
+from martkit.session import checkpointed
 
 OUTPUT = ["sale_id", "sale_date", "revenue", "ewma"]
 _BUCKET_IDS = 1 << 18
@@ -83,8 +84,12 @@ def day_neighbours(sales: DataFrame, following: bool = True, bucket_ids: int = _
     the window runs per (date, bucket), and a bucket's edge row takes the edge
     row of the adjacent non-empty bucket of that date.
     """
-    counted = _count_copies(sales.select("sale_id", "sale_date", "revenue")).withColumn(
-        "_bucket", F.floor(F.col("sale_id") / F.lit(bucket_ids))
+    # The counted rows feed both the window and the bucket-edge table: keep one
+    # computed copy instead of counting (and shuffling) the ledger twice.
+    counted = checkpointed(
+        _count_copies(sales.select("sale_id", "sale_date", "revenue")).withColumn(
+            "_bucket", F.floor(F.col("sale_id") / F.lit(bucket_ids))
+        )
     )
     order = [F.col("sale_id"), F.col("revenue").asc_nulls_first()]
     w = Window.partitionBy("sale_date", "_bucket").orderBy(*order)
