@@ -40,19 +40,21 @@ def shared_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
     already set on the SparkContext). If neither is set, a fresh temporary
-    folder is created and registered, which is only suitable for local runs.
+    folder is registered as the SparkContext's checkpoint folder, which is
+    only suitable for local runs.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or None
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-        if configured:
+        existing = sc.getCheckpointDir()
+        if existing:
             # getCheckpointDir returns a per-application subfolder; use its parent.
-            configured = configured.rsplit("/", 1)[0]
+            configured = existing.rstrip("/").rsplit("/", 1)[0]
     if not configured:
         configured = tempfile.mkdtemp(prefix="martkit-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
