@@ -154,6 +154,36 @@ def newest_changes(batch: DataFrame) -> DataFrame:
     )
 
 
+def applying_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per user and batch, the newest change, kept when it is newer than every earlier one.
+
+    "Earlier" is the stored version with the latest effective_date and the
+    newest changes of the user's earlier batches (a running maximum per user).
+    """
+    winners = newest_changes(batches)
+    stored_latest = history.groupBy("user_id").agg(
+        F.max(F.struct("effective_date", "id", "updated_at")).alias("_latest")
+    ).select("user_id", parse_day_or_time(F.col("_latest.updated_at")).alias("_stored_time"))
+    per_user = Window.partitionBy("user_id").orderBy(_BT)
+    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    ranked = winners.join(stored_latest, "user_id", "left").withColumn(
+        "_prior", F.greatest(F.col("_stored_time"), F.max(_VT).over(earlier))
+    )
+    return ranked.where(F.col("_prior").isNull() | (F.col(_VT) > F.col("_prior")))
+
+
+def _version_id() -> Column:
+    return hashed_uuid(
+        F.col("user_id"),
+        F.unix_micros(F.col(_BT)),
+        F.col("updated_at"),
+        F.unix_micros(F.col("landed_at")),
+        F.col("user_status"),
+        F.col("deleted_at"),
+        F.col("created_at"),
+    )
+
+
 def scd2_replay(history: DataFrame, batches: DataFrame) -> DataFrame:
     """Apply a sequence of change batches, in batch-time order, in one pass.
 
@@ -173,31 +203,14 @@ def scd2_replay(history: DataFrame, batches: DataFrame) -> DataFrame:
     Closed rows never change, stale changes do nothing, and replaying the
     same batches on the result changes nothing.
     """
-    winners = newest_changes(batches)
-    stored_latest = history.groupBy("user_id").agg(
-        F.max(F.struct("effective_date", "id", "updated_at")).alias("_latest")
-    ).select("user_id", parse_day_or_time(F.col("_latest.updated_at")).alias("_stored_time"))
-    per_user = Window.partitionBy("user_id").orderBy(_BT)
-    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = winners.join(stored_latest, "user_id", "left").withColumn(
-        "_prior", F.greatest(F.col("_stored_time"), F.max(_VT).over(earlier))
-    )
     # The applying changes (at most one per user and batch) feed both the new
     # versions and the closing of stored ones; keep one computed copy.
-    applied = checkpointed(ranked.where(F.col("_prior").isNull() | (F.col(_VT) > F.col("_prior"))))
+    applied = checkpointed(applying_changes(history, batches))
     chain = Window.partitionBy("user_id").orderBy(_BT)
     deleted = F.col("deleted_at").isNotNull()
     next_time = F.lead(_BT).over(chain)
     inserted = applied.select(
-        hashed_uuid(
-            F.col("user_id"),
-            F.unix_micros(F.col(_BT)),
-            F.col("updated_at"),
-            F.unix_micros(F.col("landed_at")),
-            F.col("user_status"),
-            F.col("deleted_at"),
-            F.col("created_at"),
-        ).alias("id"),
+        _version_id().alias("id"),
         *SOURCE_COLUMNS,
         F.when(deleted | next_time.isNotNull(), F.lit("N")).otherwise(F.lit("Y")).alias("current_flag"),
         F.col(_BT).alias("effective_date"),
@@ -226,26 +239,9 @@ def scd2_replay_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
     batch. The snapshot after batch T is the stored history with, per version
     id, its latest change up to T applied.
     """
-    winners = newest_changes(batches)
-    stored_latest = history.groupBy("user_id").agg(
-        F.max(F.struct("effective_date", "id", "updated_at")).alias("_latest")
-    ).select("user_id", parse_day_or_time(F.col("_latest.updated_at")).alias("_stored_time"))
-    per_user = Window.partitionBy("user_id").orderBy(_BT)
-    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = winners.join(stored_latest, "user_id", "left").withColumn(
-        "_prior", F.greatest(F.col("_stored_time"), F.max(_VT).over(earlier))
-    )
-    applied = ranked.where(F.col("_prior").isNull() | (F.col(_VT) > F.col("_prior")))
+    applied = applying_changes(history, batches)
     deleted = F.col("deleted_at").isNotNull()
-    version_id = hashed_uuid(
-        F.col("user_id"),
-        F.unix_micros(F.col(_BT)),
-        F.col("updated_at"),
-        F.unix_micros(F.col("landed_at")),
-        F.col("user_status"),
-        F.col("deleted_at"),
-        F.col("created_at"),
-    )
+    version_id = _version_id()
     chain = applied.select(
         version_id.alias("id"),
         *SOURCE_COLUMNS,

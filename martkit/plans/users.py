@@ -271,7 +271,6 @@ def scd2_apply(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = D
     return write_snapshot(spark, H.scd2_apply(history, feed, batch_time), scratch_path(spark, "silver-users"))
 
 
-CHANGES = "changes"
 BATCH_DAY = "batch_day"
 
 
