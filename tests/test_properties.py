@@ -115,3 +115,47 @@ def test_clean_plus_quarantined_is_the_input(spark, rows):
     for rule, r in counts.items():
         assert r["passed"] + r["failed"] == len(data)
         assert r["failed"] == sum(rule in row["failed_rules"] for row in checked)
+
+
+day_offsets = st.integers(0, 6)
+feed_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c"]),
+        st.one_of(st.none(), st.sampled_from(["", "2024-01-01", "2024-01-03", "2024-01-05 08:00:00", "2023-12-30"])),
+        st.sampled_from(["active", "inactive", None]),
+        st.booleans(),
+        day_offsets,
+        st.integers(0, 3),
+    ),
+    min_size=1, max_size=15,
+)
+
+
+@SETTINGS
+@given(feed_rows)
+def test_daily_replay_matches_day_by_day_loop(spark, rows):
+    from martkit.plans.users import replay_daily
+    from martkit.session import scratch_path
+    from tests.test_history import _as_counter, _python_replay
+
+    # Made-up users "a" and "b" are stored; "c" is new. Changes land over a week.
+    old = dt.datetime(2023, 6, 1, tzinfo=UTC)
+    history = spark.createDataFrame(
+        [
+            ("h-a", "a", "2020-01-01", "2024-01-02", "active", None, "Y", old, None),
+            ("h-b", "b", "2020-01-01", "2023-12-31", "pending", None, "Y", old, None),
+            ("h-b0", "b", "2020-01-01", "2023-01-01", "new", None, "N", old, old),
+        ],
+        SCHEMAS["user_history"],
+    )
+    feed = spark.createDataFrame(
+        [
+            (u, "2020-01-01", up, status, up if deleted and up else None,
+             dt.datetime(2024, 1, 1, 2, tzinfo=UTC) + dt.timedelta(days=d, hours=h))
+            for u, up, status, deleted, d, h in rows
+        ],
+        SCHEMAS["user_feed"],
+    )
+    expected = _python_replay([r.asDict() for r in history.collect()], [r.asDict() for r in feed.collect()])
+    got = replay_daily(spark, history, feed, scratch_path(spark, "replay-prop"))
+    assert _as_counter(got) == expected
