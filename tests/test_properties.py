@@ -159,3 +159,32 @@ def test_daily_replay_matches_day_by_day_loop(spark, rows):
     expected = _python_replay([r.asDict() for r in history.collect()], [r.asDict() for r in feed.collect()])
     got = replay_daily(spark, history, feed, scratch_path(spark, "replay-prop"))
     assert _as_counter(got) == expected
+
+
+sale_rows = st.lists(
+    st.tuples(st.integers(0, 30), st.sampled_from(["2024-01-01", "2024-01-02", "2024-01-03"]),
+              st.one_of(st.none(), st.integers(-5, 50)), st.integers(1, 3)),
+    min_size=1, max_size=20, unique_by=lambda t: t[0],
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(sale_rows, st.integers(1, 8), st.booleans())
+def test_day_neighbours_match_sorted_days(spark, rows, bucket_ids, following):
+    from martkit.operators.smoothing import day_neighbours
+
+    # Made-up sales; each id appears `copies` times, as whole copies.
+    data = [(i, dt.date.fromisoformat(d), None if r is None else Decimal(r), "store", None)
+            for i, d, r, copies in rows for _ in range(copies)]
+    sales = spark.createDataFrame(data, "sale_id long, sale_date date, revenue decimal(12,2), channel string, store_code string")
+    got = Counter()
+    for r in day_neighbours(sales, following=following, bucket_ids=bucket_ids).collect():
+        got[(r["sale_id"], None if r["neighbour"] is None else float(r["neighbour"]))] += r["_n"]
+    expected = Counter()
+    for day in {row[1] for row in data}:
+        ordered = sorted((row for row in data if row[1] == day), key=lambda row: row[0])
+        for k, row in enumerate(ordered):
+            j = k + 1 if following else k - 1
+            other = ordered[j][2] if 0 <= j < len(ordered) else None
+            expected[(row[0], None if other is None else float(other))] += 1
+    assert +got == expected
