@@ -388,3 +388,27 @@ def scd2_two_step(history: DataFrame, batch: DataFrame, batch_time: dt.datetime
     changed = prepare_versions(changed_rows, t, fresh_id)
     updated = merge_update(history, changed_rows, t)
     return merge_insert(updated, fresh.unionByName(changed))
+
+
+# Lateness bands of a landed change (landed_at minus its version time), upper bounds in seconds.
+FEED_LATENESS_BANDS = [("on_time", 86400), ("up_to_2_days", 2 * 86400), ("up_to_30_days", 30 * 86400), ("over_30_days", None)]
+
+
+def feed_lateness(feed: DataFrame) -> DataFrame:
+    """Per UTC landing day and lateness band: feed rows and the latest lateness in hours.
+
+    Lateness is ``landed_at`` minus the change's version time (``updated_at``
+    read as a date or date and time, in the session time zone); rows whose
+    ``updated_at`` cannot be read fall in the band ``unreadable``. The counts
+    tell how far back a replay has to reach to pick up late changes.
+    """
+    late = F.unix_timestamp("landed_at") - F.unix_timestamp(parse_day_or_time("updated_at"))
+    band = F.when(F.col("_late").isNull(), F.lit("unreadable"))
+    for name, bound in FEED_LATENESS_BANDS:
+        band = band.otherwise(F.lit(name)) if bound is None else band.when(F.col("_late") < F.lit(bound), F.lit(name))
+    day = F.date_from_unix_date(F.floor(F.unix_timestamp("landed_at") / F.lit(86400)).cast("int"))
+    rows = feed.select(day.alias("batch_date"), late.alias("_late"))
+    return rows.groupBy("batch_date", band.alias("lateness_band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.max("_late") / F.lit(3600.0)).alias("max_late_hours"),
+    )

@@ -419,3 +419,20 @@ WITH snap AS (
 )
 SELECT user_status, count(*) AS users FROM cur GROUP BY user_status
 """
+
+
+_FEED_LATE = f"(floor(epoch(landed_at)) - floor(epoch({_valid_time_sql('updated_at')})))"
+
+LATE_FEED_RECORDS_SQL = f"""
+SELECT {S.utc_date('landed_at')} AS batch_date,
+  CASE WHEN {_FEED_LATE} IS NULL THEN 'unreadable' WHEN {_FEED_LATE} < 86400 THEN 'on_time'
+       WHEN {_FEED_LATE} < 172800 THEN 'up_to_2_days' WHEN {_FEED_LATE} < 2592000 THEN 'up_to_30_days'
+       ELSE 'over_30_days' END AS lateness_band,
+  count(*) AS rows, max({_FEED_LATE}) / 3600.0 AS max_late_hours
+FROM user_feed GROUP BY 1, 2
+"""
+
+
+def late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows per landing day and lateness band, to size a replay's look-back."""
+    return H.feed_lateness(load(spark, tables_dir, "user_feed"))

@@ -19,6 +19,7 @@ CASES = [
     ("bronze_land", users.bronze_land, users.BRONZE_LAND_SQL),
     ("gold_materialize", users.gold_materialize, users.GOLD_MATERIALIZE_SQL),
     ("scd2_apply", users.scd2_apply, users.SCD2_APPLY_SQL),
+    ("late_feed_records", users.late_feed_records, users.LATE_FEED_RECORDS_SQL),
 ]
 
 
