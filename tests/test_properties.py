@@ -188,3 +188,33 @@ def test_day_neighbours_match_sorted_days(spark, rows, bucket_ids, following):
             other = ordered[j][2] if 0 <= j < len(ordered) else None
             expected[(row[0], None if other is None else float(other))] += 1
     assert +got == expected
+
+
+intervals = st.lists(st.tuples(st.integers(1, 2), st.integers(0, 500), st.integers(-20, 300)), min_size=1, max_size=20)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(intervals, st.sampled_from([7, 60, 1000]))
+def test_interval_overlaps_match_brute_force(spark, rows, bucket_seconds):
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    data = [(i, v, "ONRENT", base + dt.timedelta(seconds=s), base + dt.timedelta(seconds=s + d), base)
+            for i, (v, s, d) in enumerate(rows)]
+    got = {r["vehicle_id"]: r for r in U.interval_overlaps(
+        spark.createDataFrame(data, SCHEMAS["vehicle_histories"]), bucket_seconds=bucket_seconds).collect()}
+    for vid in {v for v, _, _ in rows}:
+        # Swept in (start, history id) order, as the job does.
+        spans = sorted([(s, s + d, i) for i, (v, s, d) in enumerate(rows) if v == vid and d >= 0], key=lambda t: (t[0], t[2]))
+        if not spans:
+            assert vid not in got
+            continue
+        covered, total, overlapping, reach = set(), 0, 0, None
+        for a, b, _ in spans:
+            covered.update(range(a, b))
+            total += b - a
+            overlapping += reach is not None and a < reach
+            reach = b if reach is None else max(reach, b)
+        r = got[vid]
+        assert r["intervals"] == len(spans)
+        assert r["interval_hours"] == pytest.approx(total / 3600)
+        assert r["covered_hours"] == pytest.approx(len(covered) / 3600)
+        assert r["overlapping_rows"] == overlapping
