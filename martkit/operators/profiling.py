@@ -25,9 +25,29 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
 
 
+_FLOATING = (T.FloatType, T.DoubleType)
+
+
+def _floating(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, _FLOATING)
+
+
+def _value(df: DataFrame, column: str):
+    """The column as double, with NaN read as missing for floating-point columns."""
+    x = F.col(column).cast("double")
+    return F.nanvl(x, F.lit(None).cast("double")) if _floating(df, column) else x
+
+
 def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: ``column`` and ``nulls`` (rows where the value is NULL)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
+    """One row per column: ``column`` and ``nulls`` (rows where the value is missing).
+
+    Missing is NULL, and for floating-point columns also NaN; empty or blank
+    text is a value.
+    """
+    def missing(c: str):
+        return F.col(c).isNull() | F.isnan(F.col(c)) if _floating(df, c) else F.col(c).isNull()
+
+    counts = df.agg(*[F.count_if(missing(c)).alias(f"n{i}") for i, c in enumerate(df.columns)])
     entries = [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("nulls")) for i, c in enumerate(df.columns)]
     return counts.select(F.explode(F.array(*entries)).alias("e")).select("e.column", "e.nulls")
 
@@ -141,7 +161,7 @@ def describe_numeric(
     cols = list(columns) if columns is not None else numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = _value(df, c)
         aggs += [
             F.count(x).alias(f"count{i}"),
             F.avg(x).alias(f"mean{i}"),

@@ -25,3 +25,13 @@ def test_exact_quantiles_match_numpy(spark, parts):
 def test_empty_column_gives_null_quantiles(spark):
     df = spark.createDataFrame([(None,), (None,)], "a double")
     assert exact_quantiles(df, ["a"]) == {"a": [None, None, None]}
+
+
+def test_nan_counts_as_missing(spark):
+    from martkit.operators.profiling import describe_numeric, null_counts
+
+    # Made-up measurements with a NULL and a NaN.
+    df = spark.createDataFrame([(1.0,), (None,), (float("nan"),), (3.0,)], "x double")
+    assert {r["column"]: r["nulls"] for r in null_counts(df).collect()} == {"x": 2}
+    row = describe_numeric(df).collect()[0]
+    assert (row["count"], row["mean"], row["min"], row["max"], row["p50"]) == (2, 2.0, 1.0, 3.0, 2.0)
