@@ -28,11 +28,13 @@ input was split or ordered in storage.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +99,8 @@ def ewma(
     """
     spark = df.sparkSession
     shared_dir(spark)  # make sure a reliable checkpoint folder is registered
+    # Ship this module's helpers with the tasks, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = num_partitions or scan_partitions(df)
     keys = [*series, *order_by]
     tagged = df.withColumn(_TB, F.monotonically_increasing_id()).withColumn(_X, F.col(value).cast("double"))
