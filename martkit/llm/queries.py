@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import language_id, licenses, neighbours, sharding
+from martkit.llm import contamination, language_id, licenses, mixing, neighbours, page_text, sharding, surrogates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,36 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License names and notices in every document."""
     return licenses.scan_licenses(_table(spark, folder, "documents"), "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+#: Share of the mixed corpus's tokens per domain. Clean text keeps its place.
+DOMAIN_TARGETS = {"clean": 0.95, "junk": 0.05, "toxic": 0.0}
+
+
+def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, domain) of the rated documents; toxic outranks quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "clean")
+    return _table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the domains reach their target weights."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return mixing.mix_to_targets(docs, "doc_id", "text", domain_labels(spark, folder), DOMAIN_TARGETS, "clean").drop("text")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    items = _table(spark, folder, "benchmark")
+    return contamination.contained_items(_table(spark, folder, "documents"), "doc_id", "text", items, "item_id", "text")
+
+
+def private_documents(spark: SparkSession, folder: str, secret: str = "rotate this key") -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), secret)
