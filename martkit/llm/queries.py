@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import contamination, language_id, licenses, mixing, neighbours, page_text, sharding, surrogates
+from martkit.llm import contamination, jaccard_join, language_id, licenses, mixing, neighbours, page_text, sharding, surrogates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def private_documents(spark: SparkSession, folder: str, secret: str = "rotate this key") -> DataFrame:
     """Every document with surrogates in place of personal data."""
     return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), secret)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"), "doc_id")

@@ -34,9 +34,9 @@ SYLLABLES = {
     "cyrillic": ["ба", "вен", "га", "дор", "зи", "кел", "ло", "мар", "ни", "ор", "пе", "ро", "сил", "та", "фе", "ши"],
 }
 
-NAME = r"(?i:" + "|".join(TITLES["f"] + TITLES["m"]) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+NAME = r"(?=[MFSHГ])(?i:" + "|".join(TITLES["f"] + TITLES["m"]) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\d-])",
