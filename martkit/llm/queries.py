@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import contamination, jaccard_join, language_id, licenses, mixing, neighbours, page_text, sharding, surrogates
+from martkit.llm import (
+    contamination,
+    jaccard_join,
+    language_id,
+    licenses,
+    mixing,
+    neighbours,
+    page_text,
+    repeated_text,
+    sharding,
+    surrogates,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +88,9 @@ def private_documents(spark: SparkSession, folder: str, secret: str = "rotate th
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"), "doc_id")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 100 bytes or more that stand earlier in the corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(docs, "doc_id", length=100).drop("text")
