@@ -7,10 +7,11 @@ bytes apart, and these new numbers serve again for 32, 64 and at last the full
 length.
 
 Sorting every position of a large corpus would move many times its size, so
-neighbouring positions travel together. All strings whose smallest 32-byte
+neighbouring positions travel together. All strings whose smallest 16-byte
 bucket is the same form a run; equal strings fall into runs of the same bucket,
 wherever they stand. Runs that are equal as a whole are settled at once. Only
-where different runs meet in a bucket are their positions compared one by one.
+where different runs of a bucket agree on a stretch before or after its gram, so
+that they may share some string, are their positions compared one by one.
 """
 
 from __future__ import annotations
@@ -28,17 +29,23 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from martkit.llm.storage import stored
 from martkit.llm.text_hashing import Block, mix, text_blocks
 
-GRAM = 32
+GRAM = 16
+SIDE = 32  # bytes beside the gram on which two runs must agree to share a string
 BLOCK_BYTES = 2 << 20
-WHOLE, MIXED, REPEATED, UNSURE = 0, 1, 2, 3  # what a run's row says
+SINGLE, LOOPS, REPEATED = 0, 1, 2  # what a run's row says
 
 
 class Buckets(NamedTuple):
-    """Per start of a string of full length: its bucket and the smallest gram bucket in it; and all gram buckets."""
+    """Per start of a string of full length: its bucket, its smallest gram bucket, and where that gram stands.
+
+    Also the buckets of all grams and of all strings of 32 bytes.
+    """
 
     full: np.ndarray
     least: np.ndarray
+    at: np.ndarray
     grams: np.ndarray
+    double: np.ndarray
 
 
 def _refine(buckets: np.ndarray, offset: int) -> np.ndarray:
@@ -53,16 +60,21 @@ def string_buckets(data: np.ndarray, length: int) -> Buckets | None:
     buckets = data.astype(np.uint64)
     for size in (1, 2, 4):
         buckets = buckets[:-size] | (buckets[size:] << np.uint64(8 * size))
-    grams = _refine(_refine(buckets, 8), 16)
-    full = _refine(grams, 32)
+    grams = _refine(buckets, 8)
+    double = _refine(grams, 16)
+    full = _refine(double, 32)
     full = _refine(full, length - 64) if length > 64 else full
-    least, span = grams, 1
+    # The low bits hold the position, so that the minimum tells where it stands.
+    low = np.uint64(127)
+    least, span = (grams & ~low) | (np.arange(len(grams), dtype=np.uint64) & low), 1
     while 2 * span <= length - GRAM + 1:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     rest = length - GRAM + 1 - span
     least = np.minimum(least[:-rest], least[rest:]) if rest else least
-    return Buckets(full, least, grams)
+    here = np.arange(len(least), dtype=np.uint64)
+    at = (here + ((least - here) & low)).astype(np.int64)
+    return Buckets(full, least >> np.uint64(7), at, grams >> np.uint64(7), double)
 
 
 def _starts(block: Block, n: int, length: int) -> np.ndarray:
@@ -80,8 +92,9 @@ def _runs(block: Block, length: int) -> dict[str, np.ndarray]:
     found = string_buckets(block.data, length)
     none = np.zeros(0, np.int64)
     if found is None:
-        return {"gram": none.view(np.uint64), "name": none.view(np.uint64), "row": none, "start": none, "count": none, "loops": none > 0}
+        return {"gram": none.view(np.uint64), "name": none.view(np.uint64), "row": none, "start": none, "count": none, "loops": none > 0, "before": none.view(np.uint64), "after": none.view(np.uint64)}
     full, least, grams = found.full, found.least, found.grams
+    double = found.double
     valid = _starts(block, len(full), length)
     cut = np.ones(len(full) + 1, bool)
     cut[1:-1] = (least[1:] != least[:-1]) | (valid[1:] != valid[:-1])
@@ -100,44 +113,46 @@ def _runs(block: Block, length: int) -> dict[str, np.ndarray]:
     loops = (heads + tails >= 2) & ~((heads == 1) & (tails == 1) & (count == reach + 1)) | (count > reach + 1)
     row = np.searchsorted(block.starts, first, "right") - 1
     name = mix(mix(full[first] + count.astype(np.uint64)) + full[last])
-    return {"gram": least[first], "name": name, "row": row, "start": first - block.starts[row], "count": count, "loops": loops}
+    # A string reaches at least SIDE bytes to one side of its gram.
+    gram_at = found.at[first]
+    before = double[np.maximum(gram_at - SIDE, 0)] * np.uint64(3) + double[np.maximum(gram_at - SIDE + GRAM, 0)]
+    after = double[np.minimum(gram_at, len(double) - 1)] * np.uint64(3) + double[np.minimum(gram_at + GRAM, len(double) - 1)]
+    return {"gram": least[first], "name": name, "row": row, "start": first - block.starts[row], "count": count, "loops": loops, "before": mix(before), "after": mix(after)}
 
 
-def _settle(gram: np.ndarray, name: np.ndarray, doc: np.ndarray, start: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of the runs, which of them repeat an earlier equal run, and which share their bucket with others."""
+def _settle(gram: np.ndarray, name: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the runs by bucket and name, and which of them repeat an earlier equal run."""
     order = np.lexsort((start, doc, name, gram))
     gram, name = gram[order], name[order]
-    new_gram, new_name = np.ones(len(gram), bool), np.ones(len(gram), bool)
-    new_gram[1:] = gram[1:] != gram[:-1]
-    new_name[1:] = new_gram[1:] | (name[1:] != name[:-1])
-    group = np.cumsum(new_gram) - 1
-    several = np.bincount(group, new_name) > 1 if len(gram) else np.zeros(0, bool)
-    several |= np.bincount(group, mixed[order]) > 0 if len(gram) else False
-    return order, ~new_name, several[group]
+    again = np.zeros(len(gram), bool)
+    again[1:] = (gram[1:] == gram[:-1]) & (name[1:] == name[:-1])
+    return order, again
+
+
+def _common(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    _, at, times = np.unique(values, return_inverse=True, return_counts=True)
+    return times[at] > 1
 
 
-_RUN = "key long, gram long, name long, doc long, start long, count long, says int"
+_RUN = "key long, name long, sides long, doc long, start long, count long, says int"
 
 
 def _find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of all texts. Equal runs of a block are settled here, so one of them at most moves on."""
+    """Runs of all texts. Of equal runs in a block, only the first moves on as one to compare."""
     for batch in batches:
         ids = batch.column("id").to_numpy()
         for block in text_blocks(batch, limit=BLOCK_BYTES):
             runs = _runs(block, length)
-            doc = ids[block.first + runs["row"]]
-            order, again, several = _settle(runs["gram"], runs["name"], doc, runs["start"], runs["loops"])
-            gram, name, doc, start, count = (x[order] for x in (runs["gram"], runs["name"], doc, runs["start"], runs["count"]))
-            says = np.where(again, REPEATED, np.where(several, UNSURE, WHOLE))
-            # One row tells the others of the bucket that it holds different runs.
-            first = np.ones(len(gram), bool)
-            first[1:] = gram[1:] != gram[:-1]
-            told = np.flatnonzero(first & several)
-            pick = np.concatenate([np.arange(len(gram)), told])
-            says = np.concatenate([says, np.full(len(told), MIXED)])
-            key = np.where((says == WHOLE) | (says == MIXED), gram[pick], mix(doc[pick].view(np.uint64) + start[pick].view(np.uint64)))
-            columns = [key.view(np.int64), gram[pick].view(np.int64), name[pick].view(np.int64), doc[pick], start[pick], count[pick], says.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "gram", "name", "doc", "start", "count", "says"])
+            runs["doc"] = ids[block.first + runs["row"]]
+            order, again = _settle(runs["gram"], runs["name"], runs["doc"], runs["start"])
+            runs = {k: v[order] for k, v in runs.items()}
+            says = np.where(again, REPEATED, np.where(runs["loops"], LOOPS, SINGLE)).astype(np.int32)
+            key = np.where(again, mix((runs["doc"] + runs["start"]).view(np.uint64)), runs["gram"])
+            sides = (runs["before"] >> np.uint64(32) << np.uint64(32)) | (runs["after"] >> np.uint64(32))
+            sides[again] = runs["name"][again] = 0
+            columns = [key.view(np.int64), runs["name"].view(np.int64), sides.view(np.int64), runs["doc"], runs["start"], runs["count"], says]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "name", "sides", "doc", "start", "count", "says"])
 
 
 def _packed(doc: np.ndarray, start: np.ndarray, count: np.ndarray, sure: np.ndarray) -> pa.RecordBatch:
@@ -157,16 +172,17 @@ def _gathered(batches: Iterator[pa.RecordBatch], names: list[str]) -> list[np.nd
 
 
 def _meet_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram, name, doc, start, count, says = _gathered(batches, ["gram", "name", "doc", "start", "count", "says"])
-    settled = says >= REPEATED
-    told = says == MIXED
-    open_runs = np.flatnonzero(says == WHOLE)
-    mixed_grams = np.unique(gram[told])
-    order, again, several = _settle(gram[open_runs], name[open_runs], doc[open_runs], start[open_runs], np.isin(gram[open_runs], mixed_grams))
-    open_runs = open_runs[order][again | several]
-    sure = again[again | several]
-    rows = np.concatenate([np.flatnonzero(settled), open_runs])
-    yield _packed(doc[rows], start[rows], count[rows], np.concatenate([says[settled] == REPEATED, sure]))
+    """Runs that repeat an earlier one, and runs of which single strings may."""
+    gram, name, sides, doc, start, count, says = _gathered(batches, ["key", "name", "sides", "doc", "start", "count", "says"])
+    open_runs = np.flatnonzero(says < REPEATED)
+    order, again = _settle(gram[open_runs], name[open_runs], doc[open_runs], start[open_runs])
+    later, first = open_runs[order][again], open_runs[order][~again]
+    bucket = mix(gram[first].view(np.uint64))
+    side = sides[first].view(np.uint64)
+    looping = np.unique(gram[first][says[first] == LOOPS])
+    unsure = first[np.isin(gram[first], looping) | _common(bucket + (side >> np.uint64(32))) | _common(bucket + (side << np.uint64(32)))]
+    rows = np.concatenate([np.flatnonzero(says == REPEATED), later, unsure])
+    yield _packed(doc[rows], start[rows], count[rows], np.arange(len(rows)) < len(rows) - len(unsure))
 
 
 def _spans(packed: list[bytes] | None) -> np.ndarray:
