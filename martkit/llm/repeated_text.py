@@ -189,39 +189,41 @@ def _spans(packed: list[bytes] | None) -> np.ndarray:
     return np.frombuffer(b"".join(packed or []), np.int64).reshape(-1, 2)
 
 
-def _find_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The single strings of runs that share a bucket with others."""
+def _cut_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of runs that may share some strings with others, under their bucket."""
     for batch in batches:
         ids, spans = batch.column("id").to_numpy(), batch.column("spans").to_pylist()
         for block in text_blocks(batch, limit=BLOCK_BYTES):
             found = string_buckets(block.data, length)
             if found is None:
                 continue
-            wanted = [(row, _spans(spans[block.first + row])) for row in range(block.last - block.first)]
-            row = np.concatenate([np.full(len(s), r) for r, s in wanted])
-            pairs = np.concatenate([s for _, s in wanted])
-            begin, size = pairs[:, 0] + block.starts[row], pairs[:, 1]
-            at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-            row = np.repeat(row, size)
-            doc, start, full, least = ids[block.first + row], at - block.starts[row], found.full[at], found.least[at]
-            order = np.lexsort((start, doc, full, least))
-            doc, start, full, least = doc[order], start[order], full[order], least[order]
-            again = np.zeros(len(doc), bool)
-            again[1:] = (full[1:] == full[:-1]) & (least[1:] == least[:-1])
-            key = np.where(again, mix(doc.view(np.uint64) + start.view(np.uint64)), full)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(least.view(np.int64)), pa.array(doc), pa.array(start), pa.array(again)], ["key", "gram", "doc", "start", "again"]
-            )
-
-
-def _meet_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    key, gram, doc, start, again = _gathered(batches, ["key", "gram", "doc", "start", "again"])
-    again = again.astype(bool)
-    fresh = np.flatnonzero(~again)
-    fresh = fresh[np.lexsort((start[fresh], doc[fresh], gram[fresh], key[fresh]))]
-    later = np.zeros(len(fresh), bool)
-    later[1:] = (key[fresh[1:]] == key[fresh[:-1]]) & (gram[fresh[1:]] == gram[fresh[:-1]])
-    rows = np.concatenate([np.flatnonzero(again), fresh[later]])
+            wanted = [_spans(s) for s in spans[block.first : block.last]]
+            row = np.repeat(np.arange(len(wanted)), [len(s) for s in wanted])
+            start, count = np.concatenate(wanted).T
+            begin = start + block.starts[row]
+            data = block.data.tobytes()
+            strings = [data[a:b] for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)]
+            key = found.least[begin].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[block.first + row]), pa.array(start), pa.array(strings, pa.binary())], ["key", "doc", "start", "text"])
+
+
+def _meet_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Single strings that start earlier as well, among the runs of each bucket."""
+    none = np.zeros(0, np.int64)
+    full, least, docs, starts = [none.view(np.uint64)], [none.view(np.uint64)], [none], [none]
+    for batch in batches:
+        doc, start = batch.column("doc").to_numpy(), batch.column("start").to_numpy()
+        for block in text_blocks(batch, limit=BLOCK_BYTES):
+            found = string_buckets(block.data, length)
+            at = np.flatnonzero(_starts(block, len(found.full), length))
+            row = np.searchsorted(block.starts, at, "right") - 1
+            full.append(found.full[at])
+            least.append(found.least[at])
+            docs.append(doc[block.first + row])
+            starts.append(start[block.first + row] + at - block.starts[row])
+    full, least, doc, start = (np.concatenate(x) for x in (full, least, docs, starts))
+    order, again = _settle(full, least, doc, start)
+    rows = order[again]
     yield _packed(doc[rows], start[rows], np.ones(len(rows), np.int64), np.ones(len(rows), bool))
 
 
@@ -262,8 +264,8 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 10
     runs = named.mapInArrow(lambda b: _find_runs(b, length), _RUN).repartition("key")
     runs = stored(runs.mapInArrow(_meet_runs, "doc long, sure boolean, spans binary"), "runs")
     unsure = runs.where("not sure").groupBy(F.col("doc").alias("id")).agg(F.collect_list("spans").alias("spans"))
-    strings = named.join(unsure, "id").mapInArrow(lambda b: _find_strings(b, length), "key long, gram long, doc long, start long, again boolean")
-    strings = strings.repartition("key").mapInArrow(_meet_strings, "doc long, sure boolean, spans binary")
+    strings = named.join(unsure, "id").mapInArrow(lambda b: _cut_runs(b, length), "key long, doc long, start long, text binary")
+    strings = strings.repartition("key").mapInArrow(lambda b: _meet_strings(b, length), "doc long, sure boolean, spans binary")
     spans = runs.where("sure").unionByName(strings).groupBy(F.col("doc").alias("id")).agg(F.collect_list("spans").alias("spans"))
     joined = docs.join(spans, "id", "left").select("row", "text", "spans")
     types = [joined.schema["row"], *(StructField(c, LongType()) for c in results[:3]), StructField("kept_sha256", StringType()), StructField("text", StringType())]
