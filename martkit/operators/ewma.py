@@ -47,6 +47,8 @@ _TB = "_ewma_tb"
 
 def _key_json(values: Sequence) -> str:
     clean = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in values]
+    # A batch that also holds NULLs delivers integers as floats.
+    clean = [int(v) if isinstance(v, float | np.floating) and float(v).is_integer() else v for v in clean]
     return json.dumps(clean, default=str)
 
 

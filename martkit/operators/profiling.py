@@ -91,10 +91,10 @@ def exact_quantiles(
         (r["pid"], r["c"], r["k"])
         for r in frozen.mapInPandas(count_runs, "pid int, c int, k long").collect()
     )
-    before: dict[tuple[int, int], int] = {}
+    before: dict[tuple[int, int], tuple[int, int]] = {}
     seen: dict[int, int] = {}
     for pid, c, k in counts:
-        before[(pid, c)] = seen.get(c, 0)
+        before[(pid, c)] = seen.get(c, 0), k
         seen[c] = seen.get(c, 0) + k
     wanted: dict[int, list[tuple[int, int]]] = {}
     ranks: dict[int, set[int]] = {}
@@ -102,8 +102,7 @@ def exact_quantiles(
         for q in quantiles:
             pos = q * (n - 1)
             ranks.setdefault(c, set()).update({math.floor(pos), math.ceil(pos)})
-    for (pid, c), start in before.items():
-        k = next(kk for p, cc, kk in counts if p == pid and cc == c)
+    for (pid, c), (start, k) in before.items():
         for r in ranks.get(c, ()):
             if start <= r < start + k:
                 wanted.setdefault(pid, []).append((c, r - start))

@@ -379,15 +379,21 @@ def active_vehicles_per_day_approx(spark: SparkSession, tables_dir: str, rsd: fl
 # Smoothed daily utilization per vehicle.
 
 
+USED_STATUSES = ("ONRENT", "REPLACEMENT", "OVERDUE")
+
+
 def daily_utilization_share(history: DataFrame) -> DataFrame:
-    """Per vehicle and UTC day: the utilization share only."""
+    """Per vehicle and UTC day: the share of available hours in use; a status without hours counts 0."""
     daily = U.daily_utilization(history)
-    return daily.select("vehicle_id", "created_date", "utilization")
+    used = sum(F.coalesce(F.col(U.STATUS_HOUR_COLUMNS[s]), F.lit(0.0)) for s in USED_STATUSES)
+    available = F.nullif(F.col("available_utilization_hour"), F.lit(0.0))
+    return daily.select("vehicle_id", "created_date", (used / available * 100).alias("utilization"))
 
 
 VEHICLE_UTILIZATION_EWMA_SQL = f"""
 WITH RECURSIVE d AS (
-  SELECT vehicle_id, created_date, utilization,
+  SELECT vehicle_id, created_date,
+    ({" + ".join(f"coalesce({U.STATUS_HOUR_COLUMNS[s]}, 0)" for s in USED_STATUSES)}) / nullif(available_utilization_hour, 0) * 100 AS utilization,
     row_number() OVER (PARTITION BY vehicle_id ORDER BY created_date) AS rn
   FROM ({DAILY_UTILIZATION_SQL}) daily
 ), r AS (

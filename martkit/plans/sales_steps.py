@@ -116,8 +116,8 @@ def lead_within_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JOIN_PREVIOUS_ID_SQL = """
-SELECT t1.sale_id, t1.sale_date, t1.revenue, t2.revenue AS prev_revenue
-FROM sale_records t1 LEFT JOIN sale_records t2 ON t1.sale_id - 1 = t2.sale_id
+WITH carried AS (SELECT sale_id + 1 AS sale_id, revenue AS prev_revenue FROM sale_records)
+SELECT sale_id, sale_date, revenue, prev_revenue FROM sale_records LEFT JOIN carried USING (sale_id)
 """
 
 

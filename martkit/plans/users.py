@@ -15,6 +15,7 @@ never overwritten while it is being read.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -285,6 +286,8 @@ def _committed_steps(spark: SparkSession, root: str) -> list[dt.date]:
 def read_changes(spark: SparkSession, root: str, through: dt.date | None = None) -> DataFrame | None:
     """The stored daily changes of committed steps, up to landing day ``through``."""
     steps = _committed_steps(spark, root)
+    if through is not None:  # up to the step that holds this day
+        steps = steps[: bisect_left(steps, through) + 1]
     if not steps:
         return None
     paths = [f"{root.rstrip('/')}/step={d.isoformat()}" for d in steps]
@@ -308,7 +311,7 @@ def replay_daily(
     history: DataFrame,
     feed: DataFrame,
     root: str,
-    days_per_step: int | None = None,
+    days_per_step: int | None = 90,
 ) -> DataFrame:
     """Replay the feed into the history one landing day at a time; return the final snapshot.
 
@@ -316,13 +319,14 @@ def replay_daily(
     day changes is kept as that day's partition (``batch_day=D``) of the step
     that computed it, below ``root``; the snapshot after any day is the history
     with those changes applied (:func:`snapshot_after_day`). A step covers
-    ``days_per_step`` landing days (all remaining days by default) and is
+    ``days_per_step`` landing days (all remaining days if None) and is
     computed in one pass (:func:`martkit.operators.history.scd2_replay_changes`).
-    A rerun resumes after the last committed step.
+    A rerun resumes at the last committed step, which is computed anew, so that
+    rows that landed after its run count as well.
     """
     tagged = H.with_daily_batches(feed.select(*FEED_COLUMNS)).withColumn("_day", utc_date("landed_at"))
     done = _committed_steps(spark, root)
-    last_day = done[-1] if done else None
+    last_day = done[-2] if len(done) > 1 else None
     pending = tagged if last_day is None else tagged.where(F.col("_day") > F.lit(last_day))
     if days_per_step is None:
         hi = pending.agg(F.max("_day").alias("hi")).first()["hi"]
@@ -331,9 +335,11 @@ def replay_daily(
         # Landing days are calendar-bounded, so listing them is small.
         days = [r["_day"] for r in pending.select("_day").distinct().orderBy("_day").collect()]
         steps = [days[min(i + days_per_step, len(days)) - 1] for i in range(0, len(days), days_per_step)]
+    if done:
+        steps = [done[-1], *(d for d in steps if d > done[-1])]
     lower = last_day
     for step_end in steps:
-        current = snapshot_after_day(spark, history, root)
+        current = history.select(*H.HISTORY_COLUMNS) if lower is None else snapshot_after_day(spark, history, root, lower)
         batch = tagged.where(F.col("_day") <= F.lit(step_end))
         if lower is not None:
             batch = batch.where(F.col("_day") > F.lit(lower))
@@ -386,8 +392,9 @@ def refresh_layers(
     bronze, checked, silver, gold = (f"{base}/{n}" for n in ("bronze", "quarantine", "silver", "gold"))
     land_bronze(feed, bronze)
     landed = read_bronze(spark, bronze)
-    clean_path, _ = split_by_rules(check_feed(landed), checked)
-    clean = spark.read.parquet(clean_path).select(*FEED_COLUMNS)
+    split_by_rules(check_feed(landed), checked)
+    # Read with a schema, since a feed without a clean row leaves no folder for them.
+    clean = spark.read.schema(SCHEMAS["user_feed"] + ", layer string").parquet(checked).where("layer = 'clean'").select(*FEED_COLUMNS)
     history = (
         files.read_latest_version(spark, silver, SCHEMAS["user_history"])
         if files.committed_versions(spark, silver)

@@ -51,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
             # getCheckpointDir returns a per-application subfolder; use its parent.
             configured = existing.rstrip("/").rsplit("/", 1)[0]
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="martkit-")
         sc.setCheckpointDir(configured)
     elif sc.getCheckpointDir() is None:
