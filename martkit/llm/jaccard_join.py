@@ -28,7 +28,7 @@ from martkit.llm.text_hashing import Block, byte_classes, hash_runs, hash_words,
 
 SHINGLE = 5
 IN_WORD = byte_classes(b"\t\n\v\f\r ")
-TILE = 400
+TILE = 1000
 
 
 def _size_bands(similarity: float) -> np.ndarray:
@@ -82,7 +82,7 @@ def sketch_pieces(hashes: np.ndarray, bounds: np.ndarray, similarity: float) ->
         largest = edges[band + 1] - 1
         # Shingles in which two sets of this similarity, none above this size, can differ.
         differ = np.floor(2 * largest * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
-        pieces = differ + 1 + (differ + 24) // 25
+        pieces = differ + 1 + np.ceil(0.17 * differ).astype(np.int64)
         used = (size > 0) & (differ > 0)
         here = np.flatnonzero(used[row])
         at = ((hashes[here] >> np.uint64(32)) * pieces[row[here]].astype(np.uint64)) >> np.uint64(32)
@@ -91,14 +91,18 @@ def sketch_pieces(hashes: np.ndarray, bounds: np.ndarray, similarity: float) ->
         first[1:] = (place[1:] != place[:-1]) | (at[1:] != at[:-1])
         starts = np.flatnonzero(first)
         # The bits set in a piece, as one number: the parity of each bit decides whether its value is in the sum.
-        bits = _fold(mix(hashes[here]), starts)
-        name = mix(at[starts] + (band[place[starts]].astype(np.uint64) << np.uint64(40)))
-        keys.append(mix(bits ^ name))
-        rows.append(place[starts])
-        # Where empty pieces could be all that two sets share, they count as well.
-        filled = np.bincount(place[starts], minlength=len(size))
-        for r in np.flatnonzero(used & (pieces - filled >= pieces - differ)):
-            empty = np.setdiff1d(np.arange(pieces[r]), at[starts][place[starts] == r].astype(np.int64)).astype(np.uint64)
+        bits, at, place = _fold(mix(hashes[here]), starts), at[starts], place[starts]
+        thick = np.diff(np.append(starts, len(here))) > 1
+        # Pieces with one bit or none say little and bring together texts that share one common phrase. A set can do
+        # without them if it has fewer than the pieces in which it must agree with any similar set.
+        most = np.minimum((size + largest) * (1 - similarity) / (1 + similarity), size * (1 - similarity) / similarity)
+        agreed = pieces - np.floor(most + 1e-9).astype(np.int64)
+        needy = used & (pieces - np.bincount(place[thick], minlength=len(size)) >= agreed)
+        sent = thick | needy[place]
+        keys.append(mix(bits ^ mix(at + (band[place].astype(np.uint64) << np.uint64(40))))[sent])
+        rows.append(place[sent])
+        for r in np.flatnonzero(needy):
+            empty = np.setdiff1d(np.arange(pieces[r]), at[place == r].astype(np.int64)).astype(np.uint64)
             keys.append(mix(mix(empty + (np.uint64(band[r]) << np.uint64(40)))))
             rows.append(np.full(len(empty), r))
     return np.concatenate(keys), np.concatenate(rows)

@@ -31,7 +31,7 @@ from martkit.llm.text_hashing import Block, mix, text_blocks
 
 GRAM = 16
 SIDE = 32  # bytes beside the gram on which two runs must agree to share a string
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 SINGLE, LOOPS, REPEATED = 0, 1, 2  # what a run's row says
 
 
