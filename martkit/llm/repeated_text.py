@@ -161,7 +161,7 @@ def _packed(doc: np.ndarray, start: np.ndarray, count: np.ndarray, sure: np.ndar
     doc, sure = doc[order], sure[order]
     pairs = np.stack([start[order], count[order]], 1).astype(np.int64)
     cuts = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (sure[1:] != sure[:-1])])) if len(doc) else np.zeros(0, np.int64)
-    packed = [pairs[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(doc)], strict=True)]
+    packed = [pairs[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(doc)], strict=False)]
     return pa.RecordBatch.from_arrays([pa.array(doc[cuts]), pa.array(sure[cuts]), pa.array(packed, pa.binary())], ["doc", "sure", "spans"])
 
 
