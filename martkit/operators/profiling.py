@@ -127,7 +127,7 @@ def exact_quantiles(
 
     picked = {}
     for r in frozen.mapInPandas(pick, "c int, off long, v double, pid int").collect():
-        picked[(r["c"], before[(r["pid"], r["c"])] + r["off"])] = r["v"]
+        picked[(r["c"], before[(r["pid"], r["c"])][0] + r["off"])] = r["v"]
     out: dict[str, list[float | None]] = {}
     for i, name in enumerate(columns):
         n = seen.get(i, 0)

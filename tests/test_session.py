@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from martkit.session import shared_dir
 
 
@@ -14,6 +16,8 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
+
     def __init__(self, current=None):
         self.current = current
 
@@ -46,3 +50,11 @@ def test_private_folder_only_when_nothing_is_set_and_stable_afterwards():
     first = shared_dir(session)
     assert session.sparkContext.current.startswith(first)
     assert shared_dir(session) == first
+
+
+def test_a_cluster_needs_a_shared_folder():
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        session = _Session(None)
+        session.sparkContext.master = master
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_dir(session)
