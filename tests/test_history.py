@@ -212,3 +212,15 @@ def test_snapshot_after_any_day_matches_the_loop_stopped_there(spark):
     h_rows, f_rows = [r.asDict() for r in history.collect()], [r.asDict() for r in feed.collect()]
     for day in (days[0], days[len(days) // 3], days[-1]):
         assert _as_counter(snapshot_after_day(spark, history, root, day)) == _python_replay(h_rows, f_rows, day)
+
+
+def test_resumed_replay_applies_rows_that_landed_later_the_same_day(spark):
+    # Made-up changes: gus lands in the morning, hal in the evening after that day's run, ida a day later.
+    day = [dt.datetime(2024, 7, 2, 3, tzinfo=UTC), dt.datetime(2024, 7, 2, 20, tzinfo=UTC), dt.datetime(2024, 7, 3, 3, tzinfo=UTC)]
+    rows = [(u, "2024-07-01", "2024-07-01", "new", None, at) for u, at in zip(("gus", "hal", "ida"), day, strict=True)]
+    history, root = _history(spark, STORED), scratch_path(spark, "replay-late")
+    replay_daily(spark, history, _feed(spark, rows[:1]), root, days_per_step=1)
+    resumed = replay_daily(spark, history, _feed(spark, rows), root, days_per_step=1)
+    whole = replay_daily(spark, history, _feed(spark, rows), scratch_path(spark, "replay-whole"), days_per_step=1)
+    assert _summary(resumed) == _summary(whole)
+    assert {"gus", "hal", "ida"} <= {r["user_id"] for r in resumed.collect()}
