@@ -24,8 +24,7 @@ VOCABULARY = 1 << 14
 
 def _tokens(text: Column) -> Column:
     """Lower-case words, and runs of other symbols as tokens of their own."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"([^\p{L}\p{N}\s]++)", " $1 ")
-    return F.split(F.trim(spaced), r"\s++")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"), F.lit(0))
 
 
 def train_domains(df: DataFrame, key: str, text: str, labels: DataFrame, domains: list[str], max_rows: int = 20_000) -> PipelineModel:
@@ -40,6 +39,8 @@ def train_domains(df: DataFrame, key: str, text: str, labels: DataFrame, domains
     chosen = labels.select(F.col(key), wanted.cast("double").alias("_label")).where("_label >= 0").orderBy(F.xxhash64(key), key).limit(max_rows)
     # max_rows bounds the broadcast side.
     rows = df.select(key, text).join(F.broadcast(chosen), key).select(_tokens(F.col(f"`{text}`")).alias("_tokens"), "_label")
+    # Training passes over the rows many times; cut their texts into tokens once.
+    rows = stored(rows.select("_tokens", "_label"), "labelled-tokens")
     words = CountVectorizer(vocabSize=VOCABULARY, minDF=2, binary=True, inputCol="_tokens", outputCol="_features")
     classes = LogisticRegression(
         featuresCol="_features", labelCol="_label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",
