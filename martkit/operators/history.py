@@ -117,6 +117,16 @@ def changed_records(feed: DataFrame, history: DataFrame) -> DataFrame:
     return expand_counts(counted, "_n").select(*feed.columns)
 
 
+def rows_with_other_versions(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Feed rows, each once, whose user has a stored version with a different ``updated_at`` text.
+
+    Some version differs exactly when the user's least or greatest text does.
+    """
+    texts = history.groupBy("user_id").agg(F.min("updated_at").alias("_least"), F.max("updated_at").alias("_greatest"))
+    differs = (F.col("updated_at") != F.col("_least")) | (F.col("updated_at") != F.col("_greatest"))
+    return feed.join(texts, "user_id").where(differs).select(*feed.columns)
+
+
 # ---------------------------------------------------------------------------
 # The intended merge: close superseded versions and insert the newest change.
 
@@ -303,25 +313,56 @@ def with_daily_batches(feed: DataFrame) -> DataFrame:
     return feed.withColumn(_BT, F.timestamp_seconds(day_start + F.lit(86400)))
 
 
+def repair(history: DataFrame) -> DataFrame:
+    """``history`` with flags and expiry set anew, so that a user's versions follow one another.
+
+    Each version ends where the user's next one (by ``effective_date``, then
+    ``id``) begins; the last stays open. Deleted versions end at once. The next
+    version is sought within the same day first, then among the first versions
+    of the user's days, so one user's many versions spread over tasks.
+    """
+    day = F.to_date("effective_date")
+    in_day = Window.partitionBy("user_id", "_day").orderBy("effective_date", "id")
+    rows = history.withColumn("_day", day).withColumn("_next", F.lead("effective_date").over(in_day))
+    days = history.groupBy("user_id", day.alias("_on")).agg(F.min("effective_date").alias("_first"))
+    later = F.lead("_first").over(Window.partitionBy("user_id").orderBy("_on"))
+    days = days.select(F.col("user_id").alias("_user"), "_on", later.alias("_later"))
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("_day").eqNullSafe(F.col("_on"))
+    deleted = F.col("deleted_at").isNotNull()
+    end = F.when(deleted, F.col("effective_date")).otherwise(F.coalesce("_next", "_later"))
+    fixed = rows.join(days, same, "left").withColumn("expired_date", end)
+    flag = F.when(deleted | F.col("expired_date").isNotNull(), F.lit("N")).otherwise(F.lit("Y"))
+    return fixed.withColumn("current_flag", flag).select(*HISTORY_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # The two-step merge: an update merge, then an insert merge.
 
 
-def content_id() -> Column:
-    """A version id derived from the row's source values and landing time."""
-    return hashed_uuid(*[F.col(c) for c in SOURCE_COLUMNS], F.unix_micros(F.col("landed_at")))
+_COPY = "_copy"
+
+
+def numbered_copies(batch: DataFrame) -> DataFrame:
+    """``batch`` with ``_copy``, which numbers equal rows from 1."""
+    counted = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return expand_counts(counted, "_copies", number=_COPY).drop("_copies")
+
+
+def content_id(*more: Column) -> Column:
+    """An id from a numbered row's source values, landing time and copy number, and from ``more``."""
+    return hashed_uuid(*[F.col(c) for c in SOURCE_COLUMNS], F.unix_micros(F.col("landed_at")), F.col(_COPY), *more)
 
 
-def prepare_versions(batch: DataFrame, batch_time: Column, row_id: Column | None = None) -> DataFrame:
+def prepare_versions(batch: DataFrame, batch_time: Column) -> DataFrame:
     """Adds the history columns to raw rows: id, flag from deletion, effective and expiry times.
 
     ``current_flag`` is ``Y`` unless ``deleted_at`` is set; ``expired_date`` is
-    the batch time for deleted rows. The id defaults to :func:`content_id`.
+    the batch time for deleted rows. Ids follow from the row, its copy number
+    and the batch time, so repeated rows and repeated runs get ids of their own.
     """
     deleted = F.col("deleted_at").isNotNull()
-    ident = row_id if row_id is not None else content_id()
-    return batch.select(
-        ident.alias("id"),
+    return numbered_copies(batch.select(*SOURCE_COLUMNS, "landed_at")).select(
+        content_id(F.unix_micros(batch_time)).alias("id"),
         *SOURCE_COLUMNS,
         F.when(deleted, F.lit("N")).otherwise(F.lit("Y")).alias("current_flag"),
         batch_time.alias("effective_date"),
@@ -371,21 +412,20 @@ def scd2_two_step(history: DataFrame, batch: DataFrame, batch_time: dt.datetime
     """The two-step merge over the stored history.
 
     1. New users (anti join) and changed rows (``updated_at`` text differs
-       from any stored version of the user, one row per such version) are
-       prepared as versions with fresh ids and unioned.
+       from any stored version of the user) are prepared as versions, one per
+       feed row, and unioned.
     2. Update merge (:func:`merge_update`): an ordinary update therefore
        leaves the old row current, and a stored row can be reopened.
-    3. Insert merge on the fresh ids (:func:`merge_insert`): every prepared
-       row is appended.
+    3. Insert merge on the ids (:func:`merge_insert`): prepared rows are
+       appended, unless a run at the same batch time has stored them already.
     """
     t = utc_instant(batch_time)
     if "landed_at" not in batch.columns:
         raise ValueError("the batch needs landed_at to pick the newest change")
     src = batch.select(*SOURCE_COLUMNS, "landed_at")
-    fresh_id = hashed_uuid(*[F.col(c) for c in SOURCE_COLUMNS], F.monotonically_increasing_id())
-    fresh = expire_deleted(prepare_versions(new_records(src, history), t, fresh_id), t)
-    changed_rows = changed_records(src, history)
-    changed = prepare_versions(changed_rows, t, fresh_id)
+    fresh = expire_deleted(prepare_versions(new_records(src, history), t), t)
+    changed_rows = rows_with_other_versions(src, history)
+    changed = prepare_versions(changed_rows, t)
     updated = merge_update(history, changed_rows, t)
     return merge_insert(updated, fresh.unionByName(changed))
 

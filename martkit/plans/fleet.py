@@ -542,3 +542,28 @@ GROUP BY 1, 2
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status rows per recorded day and lateness band, to size a refresh's look-back."""
     return U.late_records(load(spark, tables_dir, "vehicle_histories"))
+
+
+FLEET_STATUS_BOARD_SQL = """
+SELECT v.vehicle_id, v.vehicle_name, v.license_plate_number, l.location_name, h.status, h.start_time, h.end_time
+FROM vehicles v
+LEFT JOIN locations l ON l.location_id = v.location_id
+LEFT JOIN (
+  SELECT * FROM vehicle_histories
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY start_time DESC, history_id DESC) = 1
+) h ON h.vehicle_id = v.vehicle_id
+"""
+
+
+def fleet_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle with its home location and latest status, for the dispatch desk.
+
+    The latest log row is picked by partial aggregation, so a vehicle with a
+    long log costs no more than one row per task in the shuffle.
+    """
+    newest = F.max(F.struct("start_time", "history_id", "status", "end_time")).alias("_newest")
+    latest = load(spark, tables_dir, "vehicle_histories").groupBy("vehicle_id").agg(newest)
+    vehicles = load(spark, tables_dir, "vehicles").join(load(spark, tables_dir, "locations"), "location_id", "left")
+    return vehicles.join(latest, "vehicle_id", "left").select(
+        "vehicle_id", "vehicle_name", "license_plate_number", "location_name", "_newest.status", "_newest.start_time", "_newest.end_time"
+    )

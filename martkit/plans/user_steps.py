@@ -18,17 +18,23 @@ from martkit.sources.tables import load
 
 DEFAULT_BATCH_DAY = dt.date(2024, 3, 15)
 _T = f"TIMESTAMPTZ '{DEFAULT_BATCH_TIME.isoformat()}'"
-_CONTENT_ID = S.hashed_uuid_sql(
-    ["user_id", "created_at", "updated_at", "user_status", "deleted_at", "CAST(epoch_us(landed_at) AS VARCHAR)"]
-)
+_ID_PARTS = [
+    "user_id", "created_at", "updated_at", "user_status", "deleted_at", "CAST(epoch_us(landed_at) AS VARCHAR)", "CAST(copy AS VARCHAR)",
+]
+
+
+def _numbered_sql(source: str) -> str:
+    equal = "user_id, created_at, updated_at, user_status, deleted_at, landed_at"
+    return f"SELECT *, row_number() OVER (PARTITION BY {equal}) AS copy FROM ({source}) src"
 
 
 def _prepared_sql(source: str) -> str:
-    return f"""SELECT {_CONTENT_ID} AS id, user_id, created_at, updated_at, user_status, deleted_at,
+    ident = S.hashed_uuid_sql([*_ID_PARTS, f"CAST(epoch_us({_T}) AS VARCHAR)"])
+    return f"""SELECT {ident} AS id, user_id, created_at, updated_at, user_status, deleted_at,
   CASE WHEN deleted_at IS NOT NULL THEN 'N' ELSE 'Y' END AS current_flag,
   {_T} AS effective_date,
   CASE WHEN deleted_at IS NOT NULL THEN {_T} END AS expired_date
-FROM ({source}) src"""
+FROM ({_numbered_sql(source)}) numbered"""
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,13 +99,13 @@ def union_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.new_records(feed, history).unionByName(H.changed_records(feed, history))
 
 
-SURROGATE_KEY_SQL = f"SELECT {_CONTENT_ID} AS id, * FROM user_feed"
+SURROGATE_KEY_SQL = f"SELECT {S.hashed_uuid_sql(_ID_PARTS)} AS id, * EXCLUDE (copy) FROM ({_numbered_sql('SELECT * FROM user_feed')})"
 
 
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed row with a version id derived from its values (the same row, the same id)."""
+    """Every feed row with an id derived from its values; repeated rows are numbered, so each has its own."""
     feed = _feed(spark, tables_dir)
-    return feed.select(H.content_id().alias("id"), *feed.columns)
+    return H.numbered_copies(feed).select(H.content_id().alias("id"), *feed.columns)
 
 
 SCD2_PREPARE_SQL = _prepared_sql("SELECT * FROM user_feed")
@@ -146,8 +152,11 @@ def merge_update(spark: SparkSession, tables_dir: str, batch_time: dt.datetime =
     return H.merge_update(history, H.changed_records(feed, history), utc_instant(batch_time))
 
 
+_OTHER_VERSIONS_SQL = """SELECT f.* FROM user_feed f
+WHERE EXISTS (SELECT 1 FROM user_history h WHERE h.user_id = f.user_id AND h.updated_at <> f.updated_at)"""
+
 MERGE_INSERT_SQL = f"""
-WITH v AS ({_prepared_sql(f"({NEW_RECORDS_SQL}) UNION ALL ({CHANGED_RECORDS_SQL})")})
+WITH v AS ({_prepared_sql(f"({NEW_RECORDS_SQL}) UNION ALL ({_OTHER_VERSIONS_SQL})")})
 SELECT * FROM user_history
 UNION ALL
 SELECT * FROM v WHERE id NOT IN (SELECT id FROM user_history)
@@ -158,5 +167,5 @@ def merge_insert(spark: SparkSession, tables_dir: str, batch_time: dt.datetime =
     """The insert merge alone: new and changed rows as versions, appended when their id is new."""
     feed, history = _feed(spark, tables_dir), _history(spark, tables_dir)
     t = utc_instant(batch_time)
-    changes = H.new_records(feed, history).unionByName(H.changed_records(feed, history))
+    changes = H.new_records(feed, history).unionByName(H.rows_with_other_versions(feed, history))
     return H.merge_insert(history, H.prepare_versions(changes, t))

@@ -17,11 +17,11 @@ from __future__ import annotations
 import datetime as dt
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.text import is_blank
-from martkit.functions.time import parse_day_or_time, utc_date
+from martkit.functions.time import month_label, parse_day, parse_day_or_time, utc_date
 from martkit.operators import history as H
 from martkit.operators.quality import Rule, failed_rules, rule_counts, split_by_rules
 from martkit.plans import sql_parts as S
@@ -443,3 +443,67 @@ FROM user_feed GROUP BY 1, 2
 def late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows per landing day and lateness band, to size a replay's look-back."""
     return H.feed_lateness(load(spark, tables_dir, "user_feed"))
+
+
+HISTORY_REPAIR_SQL = """
+WITH h AS (SELECT *, lead(effective_date) OVER (PARTITION BY user_id ORDER BY effective_date, id) AS next_date FROM user_history)
+SELECT id, user_id, created_at, updated_at, user_status, deleted_at,
+  CASE WHEN deleted_at IS NULL AND next_date IS NULL THEN 'Y' ELSE 'N' END AS current_flag, effective_date,
+  CASE WHEN deleted_at IS NOT NULL THEN effective_date ELSE next_date END AS expired_date
+FROM h
+"""
+
+
+def history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the history after faulty merges and store it as a new snapshot."""
+    return write_snapshot(spark, H.repair(load(spark, tables_dir, "user_history")), scratch_path(spark, "repaired-users"))
+
+
+DEFAULT_LAST_MONTH = "2023-12"
+
+USER_RETENTION_SQL = f"""
+WITH u AS (
+  SELECT * FROM user_history QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY effective_date DESC, id DESC) = 1
+), s AS (
+  SELECT date_trunc('month', try_strptime(created_at, '%Y-%m-%d')) AS signup,
+    CASE WHEN deleted_at IS NOT NULL THEN effective_date AT TIME ZONE 'UTC' END AS lost
+  FROM u WHERE regexp_full_match(created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+), g AS (
+  SELECT signup, unnest(range(0, date_diff('month', signup, DATE '{DEFAULT_LAST_MONTH}-01') + 1)) AS k
+  FROM (SELECT DISTINCT signup FROM s WHERE signup <= DATE '{DEFAULT_LAST_MONTH}-01')
+)
+SELECT strftime(signup, '%Y-%m') AS signup_month, CAST(k AS INTEGER) AS months_since, count(*) AS users,
+  count(*) FILTER (lost IS NULL OR lost >= signup + to_months(CAST(k + 1 AS INTEGER))) AS retained,
+  count(*) FILTER (lost IS NULL OR lost >= signup + to_months(CAST(k + 1 AS INTEGER))) / count(*) * 100 AS retention
+FROM g JOIN s USING (signup) GROUP BY signup, k
+"""
+
+
+def retention(history: DataFrame, last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
+    """Per sign-up month and number of further months up to ``last_month``: users still there.
+
+    Users are reduced to counts per sign-up month and month of loss before
+    anything is laid out by month, so the later steps handle months only.
+    """
+    def months(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    newest = history.groupBy("user_id").agg(F.max(F.struct("effective_date", "id", "created_at", "deleted_at")).alias("_u"))
+    signup = parse_day(F.col("_u.created_at"))
+    lost = F.when(F.col("_u.deleted_at").isNotNull(), F.greatest(months(utc_date("_u.effective_date")) - months(signup), F.lit(0)))
+    last = months(F.lit(f"{last_month}-01").cast("date"))
+    counts = newest.groupBy(F.trunc(signup, "month").alias("_month"), lost.alias("_lost")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.where(months(F.col("_month")) <= last)
+    sizes = counts.groupBy("_month").agg(F.sum("_n").alias("users"))
+    grid = sizes.withColumn("months_since", F.explode(F.sequence(F.lit(0), last - months(F.col("_month")))))
+    losses = counts.where("_lost IS NOT NULL").select("_month", F.col("_lost").alias("months_since"), "_n")
+    so_far = F.sum(F.coalesce("_n", F.lit(0))).over(Window.partitionBy("_month").orderBy("months_since"))
+    kept = grid.join(losses, ["_month", "months_since"], "left").withColumn("retained", F.col("users") - so_far)
+    return kept.select(month_label("_month").alias("signup_month"), "months_since", "users", "retained", (F.col("retained") / F.col("users") * 100).alias("retention"))
+
+
+def user_retention(spark: SparkSession, tables_dir: str, last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
+    """Replace the gold table of user retention and read it back."""
+    gold = scratch_path(spark, "gold-retention")
+    files.overwrite_parquet(retention(load(spark, tables_dir, "user_history"), last_month), gold)
+    return spark.read.parquet(gold)

@@ -224,3 +224,22 @@ def test_resumed_replay_applies_rows_that_landed_later_the_same_day(spark):
     whole = replay_daily(spark, history, _feed(spark, rows), scratch_path(spark, "replay-whole"), days_per_step=1)
     assert _summary(resumed) == _summary(whole)
     assert {"gus", "hal", "ida"} <= {r["user_id"] for r in resumed.collect()}
+
+
+def test_two_step_merge_adds_each_feed_row_once_per_run_with_its_own_id(spark):
+    history, feed = load(spark, tables("odd"), "user_history"), load(spark, tables("odd"), "user_feed")
+    before, arrived = history.count(), feed.count()
+    once = H.scd2_two_step(history, feed, T)
+    twice = H.scd2_two_step(once, feed, dt.datetime(2030, 1, 1, tzinfo=UTC))
+    assert once.count() <= before + arrived
+    assert twice.count() <= once.count() + arrived
+    added = twice.join(history.select("id").distinct(), "id", "left_anti")
+    assert added.count() == added.select("id").distinct().count() > 0
+
+
+def test_expire_deleted_sets_the_batch_time_on_deleted_versions_only(spark):
+    # Made-up versions without an expiry yet.
+    rows = [("1", "kim", None), ("2", "lou", "2024-05-01")]
+    versions = spark.createDataFrame(rows, "id string, user_id string, deleted_at string").withColumn("expired_date", F.lit(None).cast("timestamp"))
+    out = H.expire_deleted(versions, F.lit(dt.datetime(2024, 6, 1)))
+    assert {r["user_id"]: r["expired_date"] for r in out.collect()} == {"kim": None, "lou": dt.datetime(2024, 6, 1)}

@@ -14,6 +14,7 @@ CASES = [
     ("mom_growth_by_channel", sales.mom_growth_by_channel, sales.MOM_GROWTH_BY_CHANNEL_SQL),
     ("smooth_previous_id", sales.smooth_previous_id, sales.SMOOTH_PREVIOUS_ID_SQL),
     ("smooth_next_in_day", sales.smooth_next_in_day, sales.SMOOTH_NEXT_IN_DAY_SQL),
+    ("revenue_rollup", sales.revenue_rollup, sales.REVENUE_ROLLUP_SQL),
     ("ewma", sales.ewma, sales.EWMA_SQL),
 ]
 

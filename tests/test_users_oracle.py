@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martkit.plans import users
+from martkit.plans import user_steps, users
 from tests.conftest import tables
 from tests.oracle import assert_same
 
@@ -19,6 +19,11 @@ CASES = [
     ("bronze_land", users.bronze_land, users.BRONZE_LAND_SQL),
     ("gold_materialize", users.gold_materialize, users.GOLD_MATERIALIZE_SQL),
     ("scd2_apply", users.scd2_apply, users.SCD2_APPLY_SQL),
+    ("history_repair", users.history_repair, users.HISTORY_REPAIR_SQL),
+    ("user_retention", users.user_retention, users.USER_RETENTION_SQL),
+    ("surrogate_key", user_steps.surrogate_key, user_steps.SURROGATE_KEY_SQL),
+    ("scd2_prepare", user_steps.scd2_prepare, user_steps.SCD2_PREPARE_SQL),
+    ("merge_insert", user_steps.merge_insert, user_steps.MERGE_INSERT_SQL),
     ("late_feed_records", users.late_feed_records, users.LATE_FEED_RECORDS_SQL),
 ]
 
