@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from martkit.plans import sales
+from martkit.plans import sales, sales_steps
+from martkit.sources.tables import load
 from tests.conftest import tables
 from tests.oracle import assert_same
 
@@ -24,3 +25,9 @@ CASES = [
 def test_matches_duckdb_statement(spark, sf, name, job, sql):
     folder = tables(sf)
     assert_same(job(spark, folder), sql, folder, digits=9)
+
+
+def test_ordered_ledger_comes_sorted_by_date_and_id(spark):
+    rows = [(r["sale_date"], r["sale_id"]) for r in sales_steps.order_rows(spark, tables("odd")).collect()]
+    stored = [(r["sale_date"], r["sale_id"]) for r in load(spark, tables("odd"), "sale_records").collect()]
+    assert rows == sorted(stored) != stored
