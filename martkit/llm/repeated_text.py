@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martkit.llm.storage import stored
-from martkit.llm.text_hashing import Block, mix, text_blocks
+from martkit.llm.text_hashing import Block, hash_ranges, mix, text_blocks
 
 GRAM = 16
 SIDE = 32  # bytes beside the gram on which two runs must agree to share a string
@@ -112,7 +112,7 @@ def _runs(block: Block, length: int) -> dict[str, np.ndarray]:
     count = last - first + 1
     loops = (heads + tails >= 2) & ~((heads == 1) & (tails == 1) & (count == reach + 1)) | (count > reach + 1)
     row = np.searchsorted(block.starts, first, "right") - 1
-    name = mix(mix(full[first] + count.astype(np.uint64)) + full[last])
+    name = mix(hash_ranges(full, first, last + 1) + count.astype(np.uint64))
     # A string reaches at least SIDE bytes to one side of its gram.
     gram_at = found.at[first]
     before = double[np.maximum(gram_at - SIDE, 0)] * np.uint64(3) + double[np.maximum(gram_at - SIDE + GRAM, 0)]

@@ -68,6 +68,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
+def hash_ranges(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of all values from each begin up to its end, in their order."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[end] - sums[begin]) * _powers(_INVERSE, len(values) + 1)[begin])
+
+
 def _letters() -> np.ndarray:
     """A random-looking value per byte; capital A-Z share those of a-z."""
     table = mix(np.arange(1, 257, dtype=np.uint64))
@@ -90,9 +97,7 @@ def hash_words(block: Block, in_word: np.ndarray) -> Words:
     begins[cuts] = inside[1:-1][cuts]
     ends[cuts - 1] = inside[1:-1][cuts - 1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTERS[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[begin]) * _powers(_INVERSE, len(data) + 1)[begin])
+    hashes = hash_ranges(_LETTERS[data], begin, end)
     bounds = np.searchsorted(begin, starts)
     return Words(hashes, np.repeat(np.arange(len(starts) - 1), np.diff(bounds)), bounds)
 
