@@ -30,7 +30,6 @@ from martkit.llm.storage import stored
 from martkit.llm.text_hashing import Block, hash_ranges, mix, text_blocks
 
 GRAM = 16
-SIDE = 32  # bytes beside the gram on which two runs must agree to share a string
 BLOCK_BYTES = 1 << 20
 SINGLE, LOOPS, REPEATED = 0, 1, 2  # what a run's row says
 
@@ -38,13 +37,13 @@ SINGLE, LOOPS, REPEATED = 0, 1, 2  # what a run's row says
 class Buckets(NamedTuple):
     """Per start of a string of full length: its bucket, its smallest gram bucket, and where that gram stands.
 
-    Also the buckets of all grams and of all strings of 32 bytes.
+    Also whether that gram stands in the string more than once, and the buckets of all strings of 32 bytes.
     """
 
     full: np.ndarray
     least: np.ndarray
     at: np.ndarray
-    grams: np.ndarray
+    twice: np.ndarray
     double: np.ndarray
 
 
@@ -53,6 +52,16 @@ def _refine(buckets: np.ndarray, offset: int) -> np.ndarray:
     return mix(buckets[:-offset] * np.uint64(0x9E3779B97F4A7C15) + buckets[offset:])
 
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of ``width`` consecutive values from each position on."""
+    span = 1
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
 def string_buckets(data: np.ndarray, length: int) -> Buckets | None:
     """Bucket numbers of all strings of ``length`` bytes (64 to 128) in a block; None if it is shorter."""
     if len(data) < length:
@@ -64,17 +73,14 @@ def string_buckets(data: np.ndarray, length: int) -> Buckets | None:
     double = _refine(grams, 16)
     full = _refine(double, 32)
     full = _refine(full, length - 64) if length > 64 else full
-    # The low bits hold the position, so that the minimum tells where it stands.
+    # The low bits hold the position, counted up and down, so that the minima tell the places of equal grams apart.
     low = np.uint64(127)
-    least, span = (grams & ~low) | (np.arange(len(grams), dtype=np.uint64) & low), 1
-    while 2 * span <= length - GRAM + 1:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    rest = length - GRAM + 1 - span
-    least = np.minimum(least[:-rest], least[rest:]) if rest else least
+    place = np.arange(len(grams), dtype=np.uint64)
+    least = _least((grams & ~low) | (place & low), length - GRAM + 1)
+    other = _least((grams & ~low) | (~place & low), length - GRAM + 1)
     here = np.arange(len(least), dtype=np.uint64)
     at = (here + ((least - here) & low)).astype(np.int64)
-    return Buckets(full, least >> np.uint64(7), at, grams >> np.uint64(7), double)
+    return Buckets(full, least >> np.uint64(7), at, (least & low) != (~other & low), double)
 
 
 def _starts(block: Block, n: int, length: int) -> np.ndarray:
@@ -93,8 +99,7 @@ def _runs(block: Block, length: int) -> dict[str, np.ndarray]:
     none = np.zeros(0, np.int64)
     if found is None:
         return {"gram": none.view(np.uint64), "name": none.view(np.uint64), "row": none, "start": none, "count": none, "loops": none > 0, "before": none.view(np.uint64), "after": none.view(np.uint64)}
-    full, least, grams = found.full, found.least, found.grams
-    double = found.double
+    full, least, double = found.full, found.least, found.double
     valid = _starts(block, len(full), length)
     cut = np.ones(len(full) + 1, bool)
     cut[1:-1] = (least[1:] != least[:-1]) | (valid[1:] != valid[:-1])
@@ -104,19 +109,17 @@ def _runs(block: Block, length: int) -> dict[str, np.ndarray]:
     first, last = edges[:-1], edges[1:] - 1
     keep = valid[first]
     first, last = first[keep], last[keep]
-    # Strings repeat within a run only if its bucket's gram occurs in it twice.
-    reach = length - GRAM
-    head = np.concatenate([[0], np.cumsum(grams[: len(full)] == least, dtype=np.int32)])
-    tail = np.concatenate([[0], np.cumsum(grams[reach:] == least, dtype=np.int32)])
-    heads, tails = head[last + 1] - head[first], tail[last + 1] - tail[first]
+    # With its gram at more than one place, a run may repeat itself, and equal strings may have different surroundings.
+    twice = np.concatenate([[0], np.cumsum(found.twice, dtype=np.int32)])
+    loops = (twice[last + 1] > twice[first]) | (found.at[first] != found.at[last])
     count = last - first + 1
-    loops = (heads + tails >= 2) & ~((heads == 1) & (tails == 1) & (count == reach + 1)) | (count > reach + 1)
     row = np.searchsorted(block.starts, first, "right") - 1
     name = mix(hash_ranges(full, first, last + 1) + count.astype(np.uint64))
-    # A string reaches at least SIDE bytes to one side of its gram.
+    # A string reaches at least this far to one side of its gram, so runs that share one agree there.
+    side = min(32, (length - GRAM + 1) // 2)
     gram_at = found.at[first]
-    before = double[np.maximum(gram_at - SIDE, 0)] * np.uint64(3) + double[np.maximum(gram_at - SIDE + GRAM, 0)]
-    after = double[np.minimum(gram_at, len(double) - 1)] * np.uint64(3) + double[np.minimum(gram_at + GRAM, len(double) - 1)]
+    before = double[np.maximum(gram_at - side, 0)] * np.uint64(3) + double[np.maximum(gram_at - GRAM, 0)]
+    after = double[np.minimum(gram_at, len(double) - 1)] * np.uint64(3) + double[np.minimum(gram_at + side - GRAM, len(double) - 1)]
     return {"gram": least[first], "name": name, "row": row, "start": first - block.starts[row], "count": count, "loops": loops, "before": mix(before), "after": mix(after)}
 
 
