@@ -12,6 +12,11 @@ bucket is the same form a run; equal strings fall into runs of the same bucket,
 wherever they stand. Runs that are equal as a whole are settled at once. Only
 where different runs of a bucket agree on a stretch before or after its gram, so
 that they may share some string, are their positions compared one by one.
+
+A passage that many documents share in differing surroundings brings as many
+different runs under one gram. The strings of such crowded grams are dealt by
+their own bucket instead, and equal ones meet in two steps: within shares of the
+documents first, then the earliest of each share.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -31,7 +37,11 @@ from martkit.llm.text_hashing import Block, hash_ranges, mix, text_blocks
 
 GRAM = 16
 BLOCK_BYTES = 1 << 20
-SINGLE, LOOPS, REPEATED = 0, 1, 2  # what a run's row says
+SHARES = 61  # of the documents, among which equal strings meet first
+SAMPLE = 0.01  # of the documents, to find crowded grams
+CROWD = 20  # different runs of a gram in the sample
+MAX_CROWDED = 10_000  # a gram beyond these has under 1 / 10,000 of all runs
+SINGLE, LOOPS, CROWDED, REPEATED = 0, 1, 2, 3  # what a run's row says
 
 
 class Buckets(NamedTuple):
@@ -141,7 +151,12 @@ def _common(values: np.ndarray) -> np.ndarray:
 _RUN = "key long, name long, sides long, doc long, start long, count long, says int"
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _spread(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Keys that deal settled rows out evenly."""
+    return mix((doc + start).view(np.uint64))
+
+
+def _find_runs(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Runs of all texts. Of equal runs in a block, only the first moves on as one to compare."""
     for batch in batches:
         ids = batch.column("id").to_numpy()
@@ -150,8 +165,10 @@ def _find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             runs["doc"] = ids[block.first + runs["row"]]
             order, again = _settle(runs["gram"], runs["name"], runs["doc"], runs["start"])
             runs = {k: v[order] for k, v in runs.items()}
-            says = np.where(again, REPEATED, np.where(runs["loops"], LOOPS, SINGLE)).astype(np.int32)
-            key = np.where(again, mix((runs["doc"] + runs["start"]).view(np.uint64)), runs["gram"])
+            says = np.where(runs["loops"], LOOPS, SINGLE).astype(np.int32)
+            says[np.isin(runs["gram"], crowded)] = CROWDED
+            says[again] = REPEATED
+            key = np.where(says >= CROWDED, _spread(runs["doc"], runs["start"]), runs["gram"])
             sides = (runs["before"] >> np.uint64(32) << np.uint64(32)) | (runs["after"] >> np.uint64(32))
             sides[again] = runs["name"][again] = 0
             columns = [key.view(np.int64), runs["name"].view(np.int64), sides.view(np.int64), runs["doc"], runs["start"], runs["count"], says]
@@ -177,13 +194,14 @@ def _gathered(batches: Iterator[pa.RecordBatch], names: list[str]) -> list[np.nd
 def _meet_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs that repeat an earlier one, and runs of which single strings may."""
     gram, name, sides, doc, start, count, says = _gathered(batches, ["key", "name", "sides", "doc", "start", "count", "says"])
-    open_runs = np.flatnonzero(says < REPEATED)
+    open_runs = np.flatnonzero(says < CROWDED)
     order, again = _settle(gram[open_runs], name[open_runs], doc[open_runs], start[open_runs])
     later, first = open_runs[order][again], open_runs[order][~again]
     bucket = mix(gram[first].view(np.uint64))
     side = sides[first].view(np.uint64)
     looping = np.unique(gram[first][says[first] == LOOPS])
     unsure = first[np.isin(gram[first], looping) | _common(bucket + (side >> np.uint64(32))) | _common(bucket + (side << np.uint64(32)))]
+    unsure = np.concatenate([unsure, np.flatnonzero(says == CROWDED)])
     rows = np.concatenate([np.flatnonzero(says == REPEATED), later, unsure])
     yield _packed(doc[rows], start[rows], count[rows], np.arange(len(rows)) < len(rows) - len(unsure))
 
@@ -192,8 +210,27 @@ def _spans(packed: list[bytes] | None) -> np.ndarray:
     return np.frombuffer(b"".join(packed or []), np.int64).reshape(-1, 2)
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text of runs that may share some strings with others, under their bucket."""
+_STRING = "key long, gram long, doc long, start long, count long, again boolean, text binary"
+
+
+def _string_rows(key: np.ndarray, gram: np.ndarray, doc: np.ndarray, start: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
+    """Strings still to be compared, and those that repeat an earlier one: at consecutive places these share a row."""
+    order = np.lexsort((start, doc, again))
+    key, gram, doc, start, again = (x[order] for x in (key, gram, doc, start, again))
+    heads = np.ones(len(key), bool)
+    heads[1:] = ~(again[1:] & again[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
+    first = np.flatnonzero(heads)
+    count = np.diff(np.append(first, len(key)))
+    key, gram, doc, start, again = (x[first] for x in (key, gram, doc, start, again))
+    return _rows(np.where(again, _spread(doc, start).view(np.int64), key), np.where(again, 0, gram), doc, start, count, again, pa.nulls(len(key), pa.binary()))
+
+
+def _rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns[:-1]] + [columns[-1]], ["key", "gram", "doc", "start", "count", "again", "text"])
+
+
+def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs that may share some strings with others: their text under their bucket, or every string of a crowded one."""
     for batch in batches:
         ids, spans = batch.column("id").to_numpy(), batch.column("spans").to_pylist()
         for block in text_blocks(batch, limit=BLOCK_BYTES):
@@ -204,30 +241,54 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             row = np.repeat(np.arange(len(wanted)), [len(s) for s in wanted])
             start, count = np.concatenate(wanted).T
             begin = start + block.starts[row]
+            single = np.isin(found.least[begin], crowded)
+            whole = np.flatnonzero(~single)
             data = block.data.tobytes()
-            strings = [data[a:b] for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)]
-            key = found.least[begin].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[block.first + row]), pa.array(start), pa.array(strings, pa.binary())], ["key", "doc", "start", "text"])
+            texts = [data[a:b] for a, b in zip(begin[whole].tolist(), (begin + count + length - 1)[whole].tolist(), strict=True)]
+            key = found.least[begin[whole]].view(np.int64)
+            yield _rows(key, key, ids[block.first + row[whole]], start[whole], count[whole], np.zeros(len(whole), bool), pa.array(texts, pa.binary()))
+            begin, count = begin[single], count[single]
+            at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            row = np.searchsorted(block.starts, at, "right") - 1
+            yield _settled(found.full[at], found.least[at], ids[block.first + row], at - block.starts[row])
+
+
+def _settled(full: np.ndarray, gram: np.ndarray, doc: np.ndarray, start: np.ndarray, whole: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows of these strings after a comparison among them. Those in ``whole`` have met all their equals."""
+    order, again = _settle(gram, full, doc, start)
+    if whole is not None:
+        keep = again | ~whole[order]
+        order, again = order[keep], again[keep]
+    return _string_rows(full[order].view(np.int64), gram[order].view(np.int64), doc[order], start[order], again)
 
 
 def _meet_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Single strings that start earlier as well, among the runs of each bucket."""
+    """Strings that start earlier as well, and the first of those that may have more equals elsewhere."""
     none = np.zeros(0, np.int64)
-    full, least, docs, starts = [none.view(np.uint64)], [none.view(np.uint64)], [none], [none]
+    held = [(none.view(np.uint64), none.view(np.uint64), none, none, none > 0)]
     for batch in batches:
-        doc, start = batch.column("doc").to_numpy(), batch.column("start").to_numpy()
-        for block in text_blocks(batch, limit=BLOCK_BYTES):
+        known = batch.filter(batch.column("again"))
+        if len(known):
+            yield known
+        single = batch.filter(pc.and_(pc.invert(batch.column("again")), pc.is_null(batch.column("text"))))
+        full, gram, doc, start = (single.column(c).to_numpy() for c in ("key", "gram", "doc", "start"))
+        held.append((full.view(np.uint64), gram.view(np.uint64), doc, start, np.zeros(len(single), bool)))
+        runs = batch.filter(pc.is_valid(batch.column("text")))
+        doc, start = runs.column("doc").to_numpy(), runs.column("start").to_numpy()
+        for block in text_blocks(runs, limit=BLOCK_BYTES):
             found = string_buckets(block.data, length)
             at = np.flatnonzero(_starts(block, len(found.full), length))
             row = np.searchsorted(block.starts, at, "right") - 1
-            full.append(found.full[at])
-            least.append(found.least[at])
-            docs.append(doc[block.first + row])
-            starts.append(start[block.first + row] + at - block.starts[row])
-    full, least, doc, start = (np.concatenate(x) for x in (full, least, docs, starts))
-    order, again = _settle(full, least, doc, start)
-    rows = order[again]
-    yield _packed(doc[rows], start[rows], np.ones(len(rows), np.int64), np.ones(len(rows), bool))
+            held.append((found.full[at], found.least[at], doc[block.first + row], start[block.first + row] + at - block.starts[row], np.ones(len(at), bool)))
+    yield _settled(*(np.concatenate(x) for x in zip(*held, strict=True)))
+
+
+def _pack_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The strings that start earlier as well, by document."""
+    for batch in _meet_strings(batches, length):
+        found = batch.filter(batch.column("again"))
+        doc, start, count = (found.column(c).to_numpy() for c in ("doc", "start", "count"))
+        yield _packed(doc, start, count, np.ones(len(doc), bool))
 
 
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -249,6 +310,24 @@ def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         )
 
 
+def crowded_grams(docs: DataFrame, length: int) -> np.ndarray:
+    """Grams under which a sample of the documents has many different runs."""
+    none = np.zeros(0, np.uint64)
+    runs = docs.sample(SAMPLE, seed=1).mapInArrow(lambda b: _find_runs(b, length, none), _RUN)
+    found = runs.groupBy("key").count().where(F.col("count") >= CROWD).orderBy(F.desc("count"), "key").limit(MAX_CROWDED)
+    return np.array([r["key"] for r in found.collect()], np.int64).view(np.uint64)
+
+
+def deal_runs(docs: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """The runs of (id, text) with the ``key`` under which they meet."""
+    return docs.mapInArrow(lambda b: _find_runs(b, length, crowded), _RUN)
+
+
+def deal_strings(runs: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """What is to be compared string by string of (id, text, spans), with the ``key`` under which it meets."""
+    return runs.mapInArrow(lambda b: _cut_runs(b, length, crowded), _STRING)
+
+
 def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 100) -> DataFrame:
     """``df`` without every byte that a string standing earlier in the corpus covers.
 
@@ -264,11 +343,14 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 10
     kept = [c for c in df.columns if c not in (text, *results)]
     docs = df.select(F.struct(*[f"`{c}`" for c in kept]).alias("row"), F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     named = docs.where("id is not null").select("id", "text")
-    runs = named.mapInArrow(lambda b: _find_runs(b, length), _RUN).repartition("key")
+    crowded = crowded_grams(named, length)
+    runs = deal_runs(named, length, crowded).repartition("key")
     runs = stored(runs.mapInArrow(_meet_runs, "doc long, sure boolean, spans binary"), "runs")
     unsure = runs.where("not sure").groupBy(F.col("doc").alias("id")).agg(F.collect_list("spans").alias("spans"))
-    strings = named.join(unsure, "id").mapInArrow(lambda b: _cut_runs(b, length), "key long, doc long, start long, text binary")
-    strings = strings.repartition("key").mapInArrow(lambda b: _meet_strings(b, length), "doc long, sure boolean, spans binary")
+    strings = deal_strings(named.join(unsure, "id"), length, crowded)
+    share = F.when(F.col("text").isNull(), F.pmod("doc", F.lit(SHARES)))
+    strings = strings.repartition("key", share).mapInArrow(lambda b: _meet_strings(b, length), _STRING)
+    strings = strings.repartition("key").mapInArrow(lambda b: _pack_strings(b, length), "doc long, sure boolean, spans binary")
     spans = runs.where("sure").unionByName(strings).groupBy(F.col("doc").alias("id")).agg(F.collect_list("spans").alias("spans"))
     joined = docs.join(spans, "id", "left").select("row", "text", "spans")
     types = [joined.schema["row"], *(StructField(c, LongType()) for c in results[:3]), StructField("kept_sha256", StringType()), StructField("text", StringType())]
