@@ -4,7 +4,8 @@ A classifier trained on labelled documents gives every document a probability
 for each domain. Each document then gets a rate, the number of times it should
 be used. The rates are fitted by projected gradient descent: least squares
 between the expected tokens of each domain and its target, with no rate below
-zero. Each step needs one sum per domain over the corpus; the rates themselves
+zero. Documents that almost surely belong to the anchor domain stay at rate 1, and
+the others make up the difference. Each step needs one sum per domain over the corpus; the rates themselves
 are recomputed from the short list of steps and never gathered.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from martkit.llm.storage import stored
 
 VOCABULARY = 1 << 14
+SURE = 0.9  # probability of the anchor domain from which a document keeps its place
 
 
 def _tokens(text: Column) -> Column:
@@ -59,7 +61,12 @@ def with_membership(df: DataFrame, text: str, model: PipelineModel, domains: lis
     return scored.withColumn("_share", share).drop("_found")
 
 
-def _rate(steps: list[list[float]]) -> Column:
+def _stays(anchor: int) -> Column:
+    """Whether a document almost surely belongs to the domain ``anchor``."""
+    return F.get("_share", F.lit(anchor)) >= SURE
+
+
+def _rate(steps: list[list[float]], anchor: int) -> Column:
     """A document's rate after these gradient steps, starting from 1."""
     if not steps:
         return F.lit(1.0)
@@ -68,7 +75,8 @@ def _rate(steps: list[list[float]]) -> Column:
         return F.aggregate(F.zip_with("_share", move, lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)
 
     moves = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
-    return F.aggregate(moves, F.lit(1.0), lambda rate, move: F.greatest(F.lit(0.0), rate + pull(move)))
+    moved = F.aggregate(moves, F.lit(1.0), lambda rate, move: F.greatest(F.lit(0.0), rate + pull(move)))
+    return F.when(_stays(anchor), 1.0).otherwise(moved)
 
 
 def fit_steps(members: DataFrame, targets: list[float], anchor: int, rounds: int = 40, tolerance: float = 1e-3) -> list[list[float]]:
@@ -76,8 +84,8 @@ def fit_steps(members: DataFrame, targets: list[float], anchor: int, rounds: int
 
     ``members`` has (_tokens_n, _share). The total is set so that the domain
     ``anchor`` keeps the tokens it has. In the metric that counts a document
-    by its tokens, and with each domain's error taken relative to its size,
-    the step length 1 is safe for any data. The steps end when they move no
+    by its tokens, and with each domain's error taken relative to its size
+    in the documents whose rates move, the step length 1 is safe for any data. The steps end when they move no
     domain by more than ``tolerance`` of all tokens.
     """
     def totals(rate: Column) -> list[float]:
@@ -85,25 +93,26 @@ def fit_steps(members: DataFrame, targets: list[float], anchor: int, rounds: int
         return [x or 0.0 for x in members.withColumn("_rate", rate).agg(*sums).first()]
 
     size = totals(F.lit(1.0))
+    free = totals(F.when(_stays(anchor), 0.0).otherwise(1.0))
     whole = sum(size)
     wanted = [t * size[anchor] / targets[anchor] for t in targets]
     steps: list[list[float]] = []
     now = size
     moved = whole
     while len(steps) < rounds and moved > tolerance * whole:
-        steps.append([(b - a) / s if s else 0.0 for a, b, s in zip(now, wanted, size, strict=True)])
-        before, now = now, totals(_rate(steps))
+        steps.append([(b - a) / s if s else 0.0 for a, b, s in zip(now, wanted, free, strict=True)])
+        before, now = now, totals(_rate(steps, anchor))
         moved = max(abs(a - b) for a, b in zip(before, now, strict=True))
     return steps
 
 
-def mix_to_targets(df: DataFrame, key: str, text: str, labels: DataFrame, targets: dict[str, float], anchor: str, deadband: float = 0.3) -> DataFrame:
+def mix_to_targets(df: DataFrame, key: str, text: str, labels: DataFrame, targets: dict[str, float], anchor: str) -> DataFrame:
     """``df`` with ``domains`` (probability per domain), ``rate`` and ``copies``.
 
     ``targets`` gives each domain's share of the mixed corpus's tokens, and
     ``anchor`` names the domain whose documents keep their place. ``copies``
     is the rate rounded up or down by a hash of the document, so that it
-    meets the rate on average; rates within ``deadband`` of 1 give one copy.
+    meets the rate on average.
     A NULL text counts as empty. An empty table stays empty, and without
     labels of at least two domains every rate is 1.
     """
@@ -116,6 +125,6 @@ def mix_to_targets(df: DataFrame, key: str, text: str, labels: DataFrame, target
     members = stored(with_membership(kept, text, model, domains), "membership")
     steps = fit_steps(members, list(targets.values()), domains.index(anchor))
     chance = F.pmod(F.xxhash64(F.col(key), F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.when(F.abs(F.col("rate") - 1) <= deadband, 1).otherwise(F.floor(F.col("rate") + chance)).cast("int")
+    copies = F.floor(F.col("rate") + chance).cast("int")
     shares = F.map_from_arrays(F.array(*[F.lit(d) for d in domains]), F.col("_share"))
-    return members.withColumn("rate", _rate(steps)).select(*[f"`{c}`" for c in kept.columns], shares.alias("domains"), "rate", copies.alias("copies"))
+    return members.withColumn("rate", _rate(steps, domains.index(anchor))).select(*[f"`{c}`" for c in kept.columns], shares.alias("domains"), "rate", copies.alias("copies"))
