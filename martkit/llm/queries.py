@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from martkit.llm import (
     repeated_text,
     sharding,
     surrogates,
+    token_files,
 )
+from martkit.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +98,16 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 100 bytes or more that stand earlier in the corpus."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_text.remove_repeats(docs, "doc_id", length=100).drop("text")
+
+
+def token_positions(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the stored id files, and their checksum.
+
+    ``tokenizer`` is a tokenizer's JSON file that drops white space; by default
+    ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    path = scratch_path(spark, "token-ids")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, vocabulary, end_id=1, separators=" \n")
+    return token_files.token_positions(token_files.read_tokens(spark, path)).withColumnRenamed("key", "doc_id")
