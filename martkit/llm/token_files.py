@@ -1,8 +1,8 @@
 """Write texts as raw token ids, with an index for access by document key.
 
-A shard file is a run of unsigned 32-bit little-endian numbers. First come the
-ids of each document in key order, each followed by the end id. Then comes the
-index: a minimal perfect hash over the keys gives each its own slot, which holds
+A shard file is a run of unsigned little-endian numbers, of 16 bits if the
+vocabulary allows and else of 32. First come the ids of each document in key
+order, each followed by the end id. Then comes the index: a minimal perfect hash over the keys gives each its own slot, which holds
 a fingerprint of the key and where its ids begin and end. Finding a document
 thus takes a few steps whatever the size of the shard::
 
@@ -20,6 +20,8 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +75,8 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _footer(keys: np.ndarray, ends: np.ndarray) -> bytes:
-    """The index over documents given by key and the end of their ids. Its last number but one tells its own length."""
+def _footer(keys: np.ndarray, ends: np.ndarray, width: int) -> bytes:
+    """The index over documents given by key and the end of their ids. It closes with its own length and the ids' width."""
     index = KeyIndex.build(keys)
     slots = index.find(keys)
     prints, places = np.zeros(len(keys), np.uint32), np.zeros((len(keys), 2), np.int64)
@@ -84,15 +86,19 @@ def _footer(keys: np.ndarray, ends: np.ndarray) -> bytes:
     parts = [head.tobytes(), keys.astype(np.int64).tobytes(), places.tobytes(), prints.tobytes(), np.packbits(index.bits).tobytes()]
     body = b"".join(parts)
     body += bytes(-len(body) % 4)
-    return body + np.array([len(body) + 8], np.int64).tobytes()
+    return body + np.array([len(body) + 16, width], np.int64).tobytes()
 
 
 class Shard:
     """A shard file's bytes, with access by key."""
 
     def __init__(self, data: np.ndarray):
-        size = int(data[-12:-4].view(np.int64)[0])
-        foot = data[-4 - size : -12].tobytes()
+        # The end id follows the index as well. Its bytes are known once the width is, which is 2 or 4.
+        for self.width in (2, 4):
+            size, width = np.frombuffer(data[-16 - self.width : -self.width].tobytes(), np.int64)
+            if width == self.width:
+                break
+        foot = data[-self.width - size : -self.width - 16].tobytes()
         n, levels = np.frombuffer(foot, np.int64, 2)
         sizes = np.frombuffer(foot, np.int64, levels, 16)
         at = 16 + 8 * levels
@@ -101,7 +107,7 @@ class Shard:
         self.prints = np.frombuffer(foot, np.uint32, n, at + 24 * n)
         bits = np.unpackbits(np.frombuffer(foot, np.uint8, offset=at + 28 * n), count=int(sizes.sum())).astype(bool)
         self.index = KeyIndex(sizes, bits)
-        self.payload = data[: len(data) - 4 - size]
+        self.payload = data[: len(data) - self.width - size]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Where each key's ids begin and end in the payload; (0, 0) for a key that the shard lacks.
@@ -115,34 +121,56 @@ class Shard:
     def ids(self, key: int) -> np.ndarray:
         """A document's ids with the end id; empty if the shard lacks the key."""
         begin, end = self.find(np.array([key]))[0]
-        return np.frombuffer(self.payload[4 * begin : 4 * end].tobytes(), "<u4")
+        return self.ids_between(begin, end)
+
+    def ids_between(self, begin: int, end: int) -> np.ndarray:
+        return np.frombuffer(self.payload[self.width * begin : self.width * end].tobytes(), f"<u{self.width}")
 
 
 class _Encoder:
     """Texts to the bytes of their ids."""
 
-    def __init__(self, tokenizer: str, separators: str):
+    def __init__(self, tokenizer: str, separators: str, width: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
-        self.first, self.others = separators[:1], str.maketrans(dict.fromkeys(separators[1:], separators[:1]))
+        self.tokenizer, self.separators, self.width, self.known = Tokenizer.from_str(tokenizer), separators, width, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(ids), f"<u{self.width}").tobytes()
+        ends = [0, *accumulate(self.width * len(i) for i in ids)]
+        return [data[a:b] for a, b in pairwise(ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.first:
+        if not self.separators:
             return self._encode(texts)
-        pieces = [t.translate(self.others).split(self.first) for t in texts]
-        new = list({w for words in pieces for w in words if w not in self.known})
+        first, *others = self.separators
+        for other in others:
+            texts = [t.replace(other, first) for t in texts]
+        pieces = [t.split(first) for t in texts]
+        words = set(chain.from_iterable(pieces))
+        new = list(words.difference(self.known))
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = list({w for words in pieces for w in words})
+            new = list(words)
         self.known.update(zip(new, self._encode(new), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str, separators: str, width: int) -> _Encoder:
+    """The encoder with its known words, kept for the next task of the same Python worker."""
+    return _Encoder(tokenizer, separators, width)
+
+
+def id_width(tokenizer: str) -> int:
+    """Bytes per id that the vocabulary needs."""
+    from tokenizers import Tokenizer
+
+    return 2 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else 4
+
+
 def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
     """Consecutive texts of a bounded total length, or a single longer one."""
     held, size = [], 0
@@ -166,7 +194,8 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
     rows that share a key, the one with the least text is stored. An empty table
     gives files without documents.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    width = id_width(tokenizer)
+    end = np.array([end_id], f"<u{width}").tobytes()
     if max(end) > 127:
         raise ValueError("each byte of the end id must be below 128")
     docs = df.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text")).where("key is not null")
@@ -174,7 +203,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)  # one vocabulary, some MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, ends, last = _Encoder(shared.value, separators), [], [], None
+        encoder, keys, ends, last = _encoder(shared.value, separators, width), [], [], None
         for batch in batches:
             own = batch.column("key").to_numpy()
             fresh = np.append(own[:1] != last, own[1:] != own[:-1])
@@ -182,10 +211,10 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
             keys.append(own[fresh])
             for texts in _chunks(batch.column("text").filter(pa.array(fresh)).to_pylist()):
                 ids = encoder.encode(texts)
-                ends += [len(i) // 4 + 1 for i in ids]
+                ends += [len(i) // width + 1 for i in ids]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
         if ends:
-            yield pa.RecordBatch.from_arrays([pa.array([_footer(np.concatenate(keys), np.cumsum(ends))], pa.binary())], ["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([_footer(np.concatenate(keys), np.cumsum(ends), width)], pa.binary())], ["ids"])
 
     ordered = docs.repartitionByRange(math.ceil((size + 1) / SHARD_BYTES), "key").sortWithinPartitions("key", "text")
     ordered.mapInArrow(encode, "ids binary").select(F.col("ids").cast("string")).write.option("lineSep", end.decode()).text(folder)
@@ -195,7 +224,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """(key, shard, start, ids) of every stored document.
 
     ``start`` is the number of ids before the document in its shard, and ``ids``
-    holds the bytes of its ids with the end id.
+    holds its ids with the end id as 32-bit little-endian numbers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +238,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 step = max(1, len(places) * BATCH_BYTES // len(data))
                 for i in range(0, len(places), step):
                     part = places[i : i + step]
-                    ids = [shard.payload[4 * a : 4 * b].tobytes() for a, b in part.tolist()]
+                    ids = [shard.ids_between(a, b).astype("<u4").tobytes() for a, b in part.tolist()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(shard.keys[i : i + step]), pa.array([path] * len(part)), pa.array(part[:, 0]), pa.array(ids, pa.binary())], ["key", "shard", "start", "ids"]
                     )
