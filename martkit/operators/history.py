@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.time import parse_day_or_time, utc_instant
+from martkit.operators.long_series import in_blocks, running
+from martkit.operators.periods import FOREVER, winning_periods
 from martkit.operators.skew import expand_counts
 from martkit.session import checkpointed
 
@@ -55,6 +57,11 @@ def _latest(rows: DataFrame, pick: Sequence[str]) -> DataFrame:
     return rows.groupBy("user_id").agg(best).select("user_id", "_best.id", *[f"_best.{c}" for c in pick], "_best.effective_date")
 
 
+def latest_versions(history: DataFrame) -> DataFrame:
+    """Each user's stored version with the latest effective_date (ties: greatest id), whatever its flag."""
+    return _latest(history, ["created_at", "updated_at", "user_status", "deleted_at"])
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """Per user with a ``Y`` row: that row with the latest effective_date (ties: greatest id)."""
     current = history.where(F.col("current_flag") == F.lit("Y"))
@@ -82,6 +89,28 @@ def as_of(history: DataFrame, instant: dt.datetime | str) -> DataFrame:
     return latest.select("user_id", "id", "user_status", "updated_at", "deleted_at")
 
 
+def with_version_then(rows: DataFrame, history: DataFrame, at: str, columns: dict[str, str]) -> DataFrame:
+    """``rows``, each with the version of its user that was valid at the time in column ``at``.
+
+    ``columns`` maps the version's columns to new names; they are NULL if no
+    version was valid. The version is the one that :func:`as_of` gives for that
+    instant. The history is first turned into periods that don't overlap. Each
+    row then takes the last period that began before it, in one pass over rows
+    and periods sorted by user and time, so that a user with most rows is spread
+    over many tasks.
+    """
+    began, ended = F.unix_micros("effective_date"), F.coalesce(F.unix_micros("expired_date"), F.lit(FOREVER))
+    version = F.struct(*[F.col(c).alias(name) for c, name in columns.items()])
+    spans = history.select(F.col("user_id").alias("series"), version.alias("value"), began.alias("s"), ended.alias("e"), F.col("id").alias("tie")).where("e > s")
+    periods = winning_periods(in_blocks(spans, ["series"], "s"))
+    valid = periods.select(F.col("series").alias("user_id"), F.col("s").alias("_t"), F.struct("s", "e", "value").alias("_version"), F.lit(None).cast(rows.schema.simpleString()).alias("_row"))
+    asked = rows.select("user_id", F.unix_micros(at).alias("_t"), F.lit(None).cast(valid.schema["_version"].dataType).alias("_version"), F.struct(*rows.columns).alias("_row"))
+    merged = running(in_blocks(asked.unionByName(valid), ["user_id"], "_t"), ["user_id"], "_t", "_then", F.col("_version"), inclusive=True)
+    then = F.when(F.col("_then.e") > F.col("_t"), F.col("_then.value"))
+    found = merged.where("_row is not null").select("_row", then.alias("_value"))
+    return found.select("_row.*", *[F.col(f"_value.{name}").alias(name) for name in columns.values()])
+
+
 def status_counts(current: DataFrame) -> DataFrame:
     """Users per status of their current version (status as stored; NULL is a group)."""
     return current.groupBy("user_status").agg(F.count(F.lit(1)).alias("users"))

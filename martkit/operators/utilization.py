@@ -7,14 +7,16 @@ state. Per group and per hour column the state is
   (NULL when none of them has seconds), and
 * ``<col>_rows``: the number of rows with that status,
 
-plus the same pair for ``available`` (all eleven statuses together). The state
-is a plain sum, so it is computed with Spark's partial (map-side) aggregation,
+plus the same pair for ``available`` (all eleven statuses together) and
+``all_rows``, the number of all rows. The state is a plain sum, so it is computed with Spark's partial (map-side) aggregation,
 which keeps a vehicle that owns a large share of the log from landing whole in
 one task, and it rolls up exactly (day -> lifetime, vehicle -> location).
 
 Hours are ``secs / 3600`` as double, 0 when no row matches, NULL when matching
-rows exist but none has seconds. Shares are ``hours / available * 100``, NULL
-when available is 0 or NULL; grouped shares add their members' shares in order.
+rows exist but none has seconds. In the fleet report and the reports by location,
+all other rows add 0 to each column, so there hours are NULL only when every row
+matches and none has seconds. Shares are ``hours / available * 100``, NULL when
+available is 0 or NULL; grouped shares add their members' shares in order.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ _STATE_NAMES = [*HOUR_COLUMNS, "available"]
 
 def state_columns() -> list[str]:
     """Names of the decomposable state columns, in a fixed order."""
-    return [f"{n}_{part}" for n in _STATE_NAMES for part in ("secs", "rows")]
+    return [*(f"{n}_{part}" for n in _STATE_NAMES for part in ("secs", "rows")), "all_rows"]
 
 
 def with_row_seconds(history: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def status_state_aggs(status: str | Column = "status", secs: str | Column = "row
         cond = matches[name]
         aggs.append(F.sum(F.when(cond, secs_c)).alias(f"{name}_secs"))
         aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"{name}_rows"))
-    return aggs
+    return [*aggs, F.count(F.lit(1)).alias("all_rows")]
 
 
 def rollup_state_aggs() -> list[Column]:
@@ -109,10 +111,11 @@ def status_state(history: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return history.groupBy(*keys).agg(*status_state_aggs())
 
 
-def _hours(name: str) -> Column:
+def _hours(name: str, others_add_zero: bool) -> Column:
     rows = F.col(f"{name}_rows")
-    secs = F.col(f"{name}_secs")
-    return F.when(rows == 0, F.lit(0.0)).otherwise(secs.cast("double") / F.lit(3600.0))
+    hours = F.col(f"{name}_secs").cast("double") / F.lit(3600.0)
+    zero = rows < F.col("all_rows") if others_add_zero else rows == 0
+    return F.coalesce(hours, F.when(zero, F.lit(0.0)))
 
 
 def share(hours: Column, available: Column) -> Column:
@@ -133,10 +136,10 @@ def share_columns(hours: dict[str, Column], available: Column) -> dict[str, Colu
     return out
 
 
-def finish(state: DataFrame, keys: Sequence[str], hour_columns: bool = True) -> DataFrame:
+def finish(state: DataFrame, keys: Sequence[str], hour_columns: bool = True, others_add_zero: bool = False) -> DataFrame:
     """State columns -> ``keys``, available hours, hour columns and the four shares."""
-    hours = {c: _hours(c) for c in HOUR_COLUMNS}
-    available = _hours("available")
+    hours = {c: _hours(c, others_add_zero) for c in HOUR_COLUMNS}
+    available = _hours("available", others_add_zero)
     with_hours = state.select(
         *keys,
         available.alias(AVAILABLE),
@@ -192,7 +195,7 @@ def location_daily_utilization(history: DataFrame, vehicles: DataFrame, location
         F.count("vehicle_id").alias("vehicles"), *rollup_state_aggs()
     )
     keys = ["location_id", "location_name", "created_date", "vehicles"]
-    return finish(state, keys, hour_columns=False)
+    return finish(state, keys, hour_columns=False, others_add_zero=True)
 
 
 def fleet_report_rows(history: DataFrame) -> DataFrame:
@@ -219,7 +222,7 @@ def fleet_report_rows(history: DataFrame) -> DataFrame:
         "created_date",
         *[F.sum(c).over(lifetime).alias(c) for c in state_columns()],
     ).where(F.col("created_date").isNotNull())
-    return finish(totals, ["vehicle_id", "created_date"])
+    return finish(totals, ["vehicle_id", "created_date"], others_add_zero=True)
 
 
 REPORT_COLUMNS = [
@@ -465,3 +468,36 @@ def late_records(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         (F.max("_late") / F.lit(3600.0)).alias("max_late_hours"),
     )
+
+
+def daily_vehicle_sketches(history: DataFrame) -> DataFrame:
+    """(day, sketch): per UTC recorded day, a summary of which vehicles have rows, of a few KB whatever their number."""
+    days = history.where(F.col("created_at").isNotNull()).select(utc_date("created_at").alias("day"), "vehicle_id")
+    return days.groupBy("day").agg(F.hll_sketch_agg("vehicle_id", F.lit(14)).alias("sketch"))
+
+
+def active_vehicles_in_periods(sketches: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """(days, last_day, active_vehicles) for every period of the given lengths, estimated from daily sketches alone.
+
+    Sketches may be merged more than once without counting anything twice. So a
+    period is the merger of two shorter ones of a power of two days that overlap,
+    and those are built by doubling. All windows here run over the calendar, one
+    row per day.
+    """
+    def merged(a: Column, b: Column) -> Column:
+        return F.coalesce(F.hll_union(a, b), a, b)
+
+    calendar = sketches.agg(F.min("day").alias("a"), F.max("day").alias("b"))
+    calendar = calendar.where("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
+    by_day = Window.orderBy("day")
+    table, size = calendar.join(sketches, "day", "left").withColumnRenamed("sketch", "_1"), 1
+    while 2 * size <= max(lengths):
+        table = table.withColumn(f"_{2 * size}", merged(F.col(f"_{size}"), F.lag(f"_{size}", size).over(by_day)))
+        size *= 2
+    periods = []
+    for days in lengths:
+        part = 1 << (days.bit_length() - 1)
+        sketch = merged(F.col(f"_{part}"), F.lag(f"_{part}", days - part).over(by_day))
+        count = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+        periods.append(F.struct(F.lit(days).alias("days"), F.col("day").alias("last_day"), count.alias("active_vehicles")))
+    return table.select(F.array(*periods).alias("periods")).select(F.inline("periods"))

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators import corrections as C
 from martkit.operators import utilization as U
 from martkit.operators.ewma import ewma
 from martkit.operators.growth import month_over_month
@@ -155,7 +156,7 @@ WITH rows AS (
   FROM rows GROUP BY location_id, location_name, created_date
 ), hours AS (
   SELECT location_id, location_name, created_date, vehicles,
-  {S.hours_select()}
+  {S.hours_select(others_add_zero=True)}
   FROM state
 )
 SELECT location_id, location_name, created_date, vehicles, available_utilization_hour,
@@ -185,7 +186,7 @@ WITH rows AS (
   FROM rows GROUP BY vehicle_id
 ), hours AS (
   SELECT vehicle_id,
-  {S.hours_select()}
+  {S.hours_select(others_add_zero=True)}
   FROM state
 ), s AS (
   SELECT vehicle_id, available_utilization_hour, {_HOUR_COLS},
@@ -567,3 +568,66 @@ def fleet_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vehicles.join(latest, "vehicle_id", "left").select(
         "vehicle_id", "vehicle_name", "license_plate_number", "location_name", "_newest.status", "_newest.start_time", "_newest.end_time"
     )
+
+
+def active_vehicles_any_period(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Estimated number of active vehicles in the week, month or quarter up to any day.
+
+    One sketch per day is stored; every period is answered from the stored
+    sketches without rereading the log.
+    """
+    path = scratch_path(spark, "vehicle-sketches")
+    U.daily_vehicle_sketches(load(spark, tables_dir, "vehicle_histories")).write.parquet(path)
+    return U.active_vehicles_in_periods(spark.read.schema("day date, sketch binary").parquet(path), lengths)
+
+
+# ---------------------------------------------------------------------------
+# Daily utilization under corrections.
+
+DAILY_UTILIZATION_CORRECTIONS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT * FROM history_corrections
+  QUALIFY row_number() OVER (PARTITION BY history_id ORDER BY correction_id DESC) = 1
+), rows AS (
+  SELECT CASE WHEN c.history_id IS NULL THEN h.vehicle_id ELSE c.vehicle_id END AS vehicle_id,
+    CASE WHEN c.history_id IS NULL THEN h.status ELSE c.status END AS status,
+    CASE WHEN c.history_id IS NULL THEN h.start_time ELSE c.start_time END AS start_time,
+    CASE WHEN c.history_id IS NULL THEN h.end_time ELSE c.end_time END AS end_time,
+    {S.utc_date('h.created_at')} AS created_date
+  FROM vehicle_histories h LEFT JOIN c ON c.history_id = h.history_id
+  WHERE h.created_at IS NOT NULL AND (c.action IS NULL OR c.action <> 'withdraw')
+), state AS (
+  SELECT vehicle_id, created_date,
+  {S.state_select(S.SECS)}
+  FROM rows WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id, created_date
+), hours AS (
+  SELECT vehicle_id, created_date,
+  {S.hours_select(others_add_zero=True)}
+  FROM state
+)
+SELECT vehicle_id, created_date, available_utilization_hour,
+  {S.shares_select()}
+FROM hours
+"""
+
+
+def take_corrections(spark: SparkSession, history: DataFrame, corrections: DataFrame, store: str) -> DataFrame:
+    """Take corrections into the daily figures stored below ``store`` and return them.
+
+    The first run stores the figures of the log as recorded. Each run adds only
+    the differences that new corrections make, in one commit; a rerun adds none.
+    """
+    daily, differences = f"{store}/daily", f"{store}/differences"
+    if not files.committed_versions(spark, daily):
+        files.publish_version(spark, C.daily_sums(C.log_rows(history)), daily)
+    taken = files.read_all_versions(spark, differences, C.DIFFERENCE_SCHEMA)
+    files.publish_version(spark, C.differences(history, corrections, taken), differences)
+    taken = files.read_all_versions(spark, differences, C.DIFFERENCE_SCHEMA)
+    figures = C.corrected_utilization(files.read_latest_version(spark, daily, C.DAILY_SCHEMA), taken)
+    return figures.select(*C.KEYS, U.AVAILABLE, "utilization", "drive_car_utilization", "ops_utilization", "lost_utilization")
+
+
+def daily_utilization_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily utilization with the depot staff's corrections, without recomputing every day."""
+    history, corrections = load(spark, tables_dir, "vehicle_histories"), load(spark, tables_dir, "history_corrections")
+    return take_corrections(spark, history, corrections, scratch_path(spark, "corrected-utilization"))

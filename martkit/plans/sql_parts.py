@@ -31,16 +31,20 @@ def state_select(secs: str = "secs", status: str = "status") -> str:
         parts.append(f"count(*) FILTER (WHERE {status} = '{s}') AS {c}_rows")
     parts.append(f"sum(CASE WHEN {status} IN ({_IN_LIST}) THEN {secs} END) AS available_secs")
     parts.append(f"count(*) FILTER (WHERE {status} IN ({_IN_LIST})) AS available_rows")
+    parts.append("count(*) AS all_rows")
     return ",\n  ".join(parts)
 
 
-def hours_expr(name: str) -> str:
+def hours_expr(name: str, others_add_zero: bool = False) -> str:
+    if others_add_zero:
+        nothing = f"{name}_rows = all_rows AND {name}_secs IS NULL"
+        return f"CASE WHEN {nothing} THEN NULL ELSE CAST(coalesce({name}_secs, 0) AS DOUBLE) / 3600.0 END"
     return f"CASE WHEN {name}_rows = 0 THEN 0.0 ELSE CAST({name}_secs AS DOUBLE) / 3600.0 END"
 
 
-def hours_select() -> str:
-    cols = [f"{hours_expr('available')} AS available_utilization_hour"]
-    cols += [f"{hours_expr(c)} AS {c}" for c in HOUR_COLUMNS]
+def hours_select(others_add_zero: bool = False) -> str:
+    cols = [f"{hours_expr('available', others_add_zero)} AS available_utilization_hour"]
+    cols += [f"{hours_expr(c, others_add_zero)} AS {c}" for c in HOUR_COLUMNS]
     return ",\n  ".join(cols)
 
 

@@ -26,7 +26,7 @@ from martkit.operators import history as H
 from martkit.operators.quality import Rule, failed_rules, rule_counts, split_by_rules
 from martkit.plans import sql_parts as S
 from martkit.session import scratch_path
-from martkit.sources import files
+from martkit.sources import files, jdbc
 from martkit.sources.tables import SCHEMAS, load
 
 DEFAULT_BATCH_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -507,3 +507,71 @@ def user_retention(spark: SparkSession, tables_dir: str, last_month: str = DEFAU
     gold = scratch_path(spark, "gold-retention")
     files.overwrite_parquet(retention(load(spark, tables_dir, "user_history"), last_month), gold)
     return spark.read.parquet(gold)
+
+
+# ---------------------------------------------------------------------------
+# The database table of live users.
+
+USERS_TABLE_SYNC_SQL = f"""
+WITH s AS (
+  SELECT *, {_FEED_TIME} AS vt FROM user_history
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY effective_date DESC, id DESC) = 1
+), f AS (
+  SELECT *, {_FEED_TIME} AS vt FROM user_feed WHERE {_FEED_TIME} IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY user_id
+    ORDER BY vt DESC, landed_at DESC, user_status DESC NULLS LAST, deleted_at DESC NULLS LAST,
+             created_at DESC NULLS LAST, updated_at DESC NULLS LAST) = 1
+), state AS (
+  SELECT f.user_id, f.created_at, f.updated_at, f.user_status, f.deleted_at
+  FROM f LEFT JOIN s ON s.user_id = f.user_id WHERE s.user_id IS NULL OR s.vt IS NULL OR f.vt > s.vt
+  UNION ALL
+  SELECT s.user_id, s.created_at, s.updated_at, s.user_status, s.deleted_at
+  FROM s LEFT JOIN f ON f.user_id = s.user_id WHERE f.user_id IS NULL OR NOT (s.vt IS NULL OR f.vt > s.vt)
+)
+SELECT user_id, created_at, updated_at, user_status FROM state WHERE deleted_at IS NULL
+"""
+
+
+def sync_live_users(history: DataFrame, feed: DataFrame, conn: jdbc.JdbcConnection, table: str = "live_users") -> DataFrame:
+    """Bring the database table of live users in step with the feed and read it back.
+
+    The first run starts from the stored history. All inserts, updates and
+    deletes of a feed take effect together or not at all, and taking in the same
+    feed again changes nothing.
+    """
+
+    def states(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "user_id", "created_at", "updated_at", "user_status", parse_day_or_time("updated_at").alias("version_time"), F.col("deleted_at").isNotNull().alias("removed")
+        )
+
+    newest = H.newest_changes(feed.withColumn("_batch_time", F.lit(0)))
+    first = states(H.latest_versions(history))
+    jdbc.sync_table(states(newest), conn, table, "user_id", "version_time", "removed", {"user_id": "VARCHAR(255)"}, first)
+    stored = jdbc.read_table(history.sparkSession, conn, table)
+    return stored.select("user_id", "created_at", "updated_at", "user_status")
+
+
+# ---------------------------------------------------------------------------
+# What each change altered.
+
+FEED_WITH_STATE_THEN_SQL = """
+WITH f AS (SELECT *, row_number() OVER () AS n FROM user_feed), v AS (
+  SELECT f.n, h.id, h.updated_at, h.user_status, h.deleted_at
+  FROM f JOIN user_history h ON h.user_id = f.user_id AND h.effective_date <= f.landed_at
+    AND (h.expired_date IS NULL OR h.expired_date > f.landed_at)
+  QUALIFY row_number() OVER (PARTITION BY f.n ORDER BY h.effective_date DESC, h.id DESC) = 1
+)
+SELECT f.user_id, f.created_at, f.updated_at, f.user_status, f.deleted_at, f.landed_at, v.id AS version_id,
+  v.updated_at AS stored_updated_at, v.user_status AS stored_user_status, v.deleted_at AS stored_deleted_at
+FROM f LEFT JOIN v ON v.n = f.n
+"""
+
+VERSION_COLUMNS = {"id": "version_id", "updated_at": "stored_updated_at", "user_status": "stored_user_status", "deleted_at": "stored_deleted_at"}
+
+
+def feed_with_state_then(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered change beside the stored version that was valid when it landed, to audit what it altered."""
+    feed, history = load(spark, tables_dir, "user_feed"), load(spark, tables_dir, "user_history")
+    return H.with_version_then(feed, history, "landed_at", VERSION_COLUMNS)

@@ -8,6 +8,7 @@ Only when that setting is absent (a laptop or a test run) does
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -95,12 +96,16 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
-def scan_partitions(df) -> int:
+def scan_partitions(df, partition_bytes: int = 128 << 20) -> int:
     """Partitions for a range-partitioned pass over ``df``.
 
-    At least ``spark.sql.shuffle.partitions``, and at least as many as the
-    input already has, so partitions stay near the input split size as the
-    data grows.
+    At least ``spark.sql.shuffle.partitions``, and enough for partitions of about
+    ``partition_bytes`` of stored input. Only the plan's size estimates are read,
+    so nothing runs. Inputs of unknown size don't count.
     """
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    session = df.sparkSession
+    unknown = session._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes().toString()) for i in range(leaves.size())]
+    stored = sum(size for size in sizes if size < unknown)
+    return max(int(session.conf.get("spark.sql.shuffle.partitions")), math.ceil(stored / partition_bytes))

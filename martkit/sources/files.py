@@ -172,6 +172,14 @@ def read_latest_version(spark: SparkSession, root: str, schema: str | None = Non
     return reader.parquet(f"{root.rstrip('/')}/version={versions[-1]}")
 
 
+def read_all_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all committed versions below ``root``, for tables whose versions add to each other."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/version={v}" for v in versions])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

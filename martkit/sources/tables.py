@@ -25,6 +25,14 @@ SCHEMAS = {
         "id string, user_id string, created_at string, updated_at string, user_status string, "
         "deleted_at string, current_flag string, effective_date timestamp, expired_date timestamp"
     ),
+    "history_corrections": (
+        "correction_id bigint, history_id bigint, action string, vehicle_id bigint, status string, "
+        "start_time timestamp, end_time timestamp, corrected_at timestamp"
+    ),
+    "user_changes": (
+        "change_seq bigint, user_id string, operation string, changed_columns array<string>, "
+        "user_status string, location_id bigint, changed_at timestamp, landed_at timestamp"
+    ),
     "employees": "employee_id bigint, name string, job_title string, department string, salary bigint",
 }
 
