@@ -5,8 +5,9 @@ n-gram. A word seen in training is scored by its log frequency per language.
 An unseen word is scored by its character n-grams of the greatest length at
 which any is known, tried from long to short.
 
-Counts come from every labelled text. They are kept in hashed tables of a
-fixed number of cells, so the model has the same bounded size for any corpus.
+The model is learned from about ``TRAINING_TEXTS`` texts of each language, taken
+by a hash of the row, so its size doesn't grow with the corpus. Words and n-grams
+are kept by 64-bit hashes. Words seen once in training are left to their n-grams.
 """
 
 from __future__ import annotations
@@ -23,18 +24,25 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from martkit.llm.text_hashing import mix
 
 NGRAMS = (5, 4, 3, 2, 1)
-WORD_BITS = 20
-NGRAM_BITS = 16
-BLOCK_CHARS = 1 << 20
+TRAINING_TEXTS = 5_000
+BLOCK_CHARS = 1 << 18
 UNKNOWN = "und"
 
 
 class Model(NamedTuple):
-    """Log frequency per table cell and language; unseen cells are marked in ``known``."""
+    """Per level, words first and then n-grams from long to short: sorted hashes, and their log frequency in each language."""
 
     languages: list[str]
+    keys: list[np.ndarray]
     scores: list[np.ndarray]
-    known: list[np.ndarray]
+
+    def find(self, level: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's row in the level's scores, and whether it was seen in training."""
+        keys = self.keys[level]
+        if not len(keys):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        return at, keys[at] == hashes
 
 
 def _letters(points: np.ndarray) -> np.ndarray:
@@ -63,17 +71,17 @@ def _word_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _ngrams(points: np.ndarray, begin: np.ndarray, end: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Table cell of each n-gram of the given words, and the word's index. Words are padded with a space."""
+    """Hash of each n-gram of the given words, and the word's index. Words are padded with a space."""
     size = end - begin + 2
     count = np.maximum(size - n + 1, 0)
     word = np.repeat(np.arange(len(begin)), count)
     offset = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
-    cell = np.zeros(len(word), np.uint64)
+    hashes = np.zeros(len(word), np.uint64)
     for k in range(n):
         at = begin[word] - 1 + offset + k
         letter = np.where((at >= begin[word]) & (at < end[word]), points[np.clip(at, 0, len(points) - 1)], 32)
-        cell = mix(cell + letter.astype(np.uint64) + np.uint64(1))
-    return (cell >> np.uint64(64 - NGRAM_BITS)).astype(np.int64), word
+        hashes = mix(hashes + letter.astype(np.uint64) + np.uint64(1))
+    return hashes, word
 
 
 def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
@@ -88,70 +96,80 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
         yield first, block
 
 
+def _totals(chunks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of all chunks with their summed counts."""
+    hashes, group = np.unique(np.concatenate([c[0] for c in chunks]), return_inverse=True)
+    return hashes, np.bincount(group, np.concatenate([c[1] for c in chunks]), len(hashes)).astype(np.int64)
+
+
+def _training_rows(df: DataFrame, text: str, language: str) -> DataFrame:
+    """(lang, text) of about ``TRAINING_TEXTS`` rows of each language, or all if there are fewer."""
+    labelled = df.where(F.col(language).isNotNull())
+    shares = {r[0]: min(1.0, TRAINING_TEXTS / r[1]) for r in labelled.groupBy(language).count().collect()}  # one row per language
+    if not shares:
+        return labelled.select(F.col(language).alias("lang"), F.col(text).alias("text"))
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col(language))
+    place = F.pmod(F.xxhash64(*[f"`{c}`" for c in df.columns]), F.lit(1 << 30)) / float(1 << 30)
+    return labelled.where(place < share).select(F.col(language).alias("lang"), F.col(text).alias("text"))
+
+
 def train(df: DataFrame, text: str = "text", language: str = "lang") -> Model:
-    """Count words and n-grams per language over all rows that have a language."""
-    rows = df.where(F.col(language).isNotNull()).select(F.col(language).alias("lang"), F.col(text).alias("text"))
+    """Count words and n-grams per language over the training rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[tuple[str, int], np.ndarray] = {}
+        totals: dict[tuple[str, int], list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
             for first, block in _blocks(batch.column("text").to_pylist()):
                 points, begin, end, hashes, row = _word_pieces(block)
                 for lang in set(langs[first : first + len(block)]):
                     own = np.flatnonzero(langs[first + row] == lang)
-                    if not len(own):
-                        continue
-                    _, at, times = np.unique(hashes[own], return_index=True, return_counts=True)
+                    words, at, times = np.unique(hashes[own], return_index=True, return_counts=True)
                     found = own[at]
-                    cells = (hashes[found] >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-                    table = totals.setdefault((lang, 0), np.zeros(1 << WORD_BITS, np.int64))
-                    np.add.at(table, cells, times)
+                    totals.setdefault((lang, 0), []).append((words, times))
                     for k, n in enumerate(NGRAMS, 1):
-                        cells, word = _ngrams(points, begin[found], end[found], n)
-                        table = totals.setdefault((lang, k), np.zeros(1 << NGRAM_BITS, np.int64))
-                        np.add.at(table, cells, times[word])
-        for (lang, k), table in totals.items():
-            cells = np.flatnonzero(table)
+                        grams, word = _ngrams(points, begin[found], end[found], n)
+                        totals.setdefault((lang, k), []).append(_totals([(grams, times[word])]))
+        for (lang, k), chunks in totals.items():
+            hashes, times = _totals(chunks)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(cells), pa.string()), pa.array(np.full(len(cells), k, np.int32)), pa.array(cells), pa.array(table[cells])],
-                ["lang", "grams", "cell", "n"],
+                [pa.array([lang] * len(hashes), pa.string()), pa.array(np.full(len(hashes), k, np.int32)), pa.array(hashes.view(np.int64)), pa.array(times)],
+                ["lang", "level", "hash", "n"],
             )
 
-    counted = rows.mapInArrow(count, "lang string, grams int, cell long, n long").groupBy("lang", "grams", "cell").agg(F.sum("n").alias("n"))
-    found = counted.toArrow()  # at most one row per language and table cell
-    langs, grams = np.array(found["lang"].to_pylist(), object), found["grams"].to_numpy()
-    cells, times = found["cell"].to_numpy(), found["n"].to_numpy()
-    languages = sorted(set(langs))
-    scores, known = [], []
+    counted = _training_rows(df, text, language).mapInArrow(count, "lang string, level int, hash long, n long").groupBy("lang", "level", "hash").agg(F.sum("n").alias("n"))
+    found = counted.where("level > 0 or n > 1").toArrow()  # bounded by the number of training texts
+    languages, lang = np.unique(np.array(found["lang"].to_pylist(), str), return_inverse=True)
+    level, hashes, times = found["level"].to_numpy(), found["hash"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    keys, scores = [], []
     for k in range(1 + len(NGRAMS)):
-        table = np.zeros((1 << (NGRAM_BITS if k else WORD_BITS), len(languages)), np.float32)
-        for j, lang in enumerate(languages):
-            own = (grams == k) & (langs == lang)
-            table[cells[own], j] = times[own]
-        known.append(table.any(1))
-        scores.append(np.log((table + 0.1) / (table.sum(0) + 0.1 * len(table))).astype(np.float32))
-    return Model(languages, scores, known)
+        own = np.flatnonzero(level == k)
+        known, at = np.unique(hashes[own], return_inverse=True)
+        table = np.zeros((len(known), len(languages)))
+        table[at, lang[own]] = times[own]
+        keys.append(known)
+        scores.append(np.log((table + 0.1) / (table.sum(0) + 0.1 * max(1, len(table)))).astype(np.float32))
+    return Model(languages.tolist(), keys, scores)
 
 
 def _score_words(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Log score of each text in each language, and its number of words."""
     points, begin, end, hashes, row = _word_pieces(texts)
-    _, at, word = np.unique(hashes, return_index=True, return_inverse=True)
+    words, at, word = np.unique(hashes, return_index=True, return_inverse=True)
     begin, end = begin[at], end[at]
-    cells = (hashes[at] >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    each = model.scores[0][cells].astype(np.float64)
-    unseen = np.flatnonzero(~model.known[0][cells])
-    each[unseen] = 0
+    each = np.zeros((len(words), len(model.languages)))
+    place, known = model.find(0, words)
+    each[known] = model.scores[0][place[known]]
+    unseen = np.flatnonzero(~known)
     for k, n in enumerate(NGRAMS, 1):
         if not len(unseen):
             break
-        cells, owner = _ngrams(points, begin[unseen], end[unseen], n)
-        hit = model.known[k][cells]
-        cells, owner = cells[hit], owner[hit]
+        grams, owner = _ngrams(points, begin[unseen], end[unseen], n)
+        place, hit = model.find(k, grams)
+        place, owner = place[hit], owner[hit]
         times = np.bincount(owner, minlength=len(unseen))
         for j in range(len(model.languages)):
-            total = np.bincount(owner, model.scores[k][cells, j], len(unseen))
+            total = np.bincount(owner, model.scores[k][place, j], len(unseen))
             each[unseen, j] += total / np.maximum(times, 1)
         unseen = unseen[times == 0]
     totals = np.stack([np.bincount(row, each[word, j], len(texts)) for j in range(len(model.languages))], 1)
@@ -166,7 +184,7 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     those names are replaced.
     """
     kept = df.select(*[f"`{c}`" for c in df.columns if c.lower() not in ("lang_pred", "score")])
-    shared = df.sparkSession.sparkContext.broadcast(tuple(model))  # hashed tables of a fixed size
+    shared = df.sparkSession.sparkContext.broadcast(tuple(model))  # bounded by the number of training texts
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)

@@ -20,7 +20,6 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -32,8 +31,8 @@ from martkit.llm.storage import stored
 from martkit.llm.text_hashing import mix
 
 SHARD_BYTES = 24 << 20  # of text
-BATCH_BYTES = 4 << 20
-KNOWN_WORDS = 1 << 19  # kept in a task's memory
+BATCH_BYTES = 2 << 20
+KNOWN_WORDS = 1 << 18  # kept in a task's memory
 
 
 class KeyIndex:
@@ -158,12 +157,6 @@ class _Encoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
 
-@lru_cache(1)
-def _encoder(tokenizer: str, separators: str, width: int) -> _Encoder:
-    """The encoder with its known words, kept for the next task of the same Python worker."""
-    return _Encoder(tokenizer, separators, width)
-
-
 def id_width(tokenizer: str) -> int:
     """Bytes per id that the vocabulary needs."""
     from tokenizers import Tokenizer
@@ -203,7 +196,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)  # one vocabulary, some MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, ends, last = _encoder(shared.value, separators, width), [], [], None
+        encoder, keys, ends, last = _Encoder(shared.value, separators, width), [], [], None
         for batch in batches:
             own = batch.column("key").to_numpy()
             fresh = np.append(own[:1] != last, own[1:] != own[:-1])
