@@ -15,12 +15,19 @@ from martkit.llm.queries import DOMAIN_TARGETS, domain_labels
 from martkit.llm.storage import stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in some language; texts without a letter go."""
+#: Languages the training text is for.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents written in one of ``LANGUAGES``; others go, and so do texts without a letter.
+
+    Without any labelled text nothing can be told apart, so nothing goes.
+    """
     model = language_id.train(docs)
-    found = language_id.identify(docs, model)
-    # Without any labelled text nothing can be told apart, so nothing goes.
-    return (found.where(F.col("lang_pred") != language_id.UNKNOWN) if model.languages else found).select(*docs.columns)
+    if not model.languages:
+        return docs
+    return language_id.identify(docs, model).where(F.col("lang_pred").isin(*LANGUAGES)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +55,7 @@ def assign_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_wanted_languages),
     ("near duplicates", keep_one_of_each_group),
     ("benchmark leaks", remove_benchmark_leaks),
     ("domain mix", mix_domains),

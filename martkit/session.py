@@ -106,6 +106,6 @@ def scan_partitions(df, partition_bytes: int = 128 << 20) -> int:
     session = df.sparkSession
     unknown = session._jsparkSession.sessionState().conf().defaultSizeInBytes()
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(leaves.apply(i).stats().sizeInBytes().toString()) for i in range(leaves.size())]
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
     stored = sum(size for size in sizes if size < unknown)
     return max(int(session.conf.get("spark.sql.shuffle.partitions")), math.ceil(stored / partition_bytes))
