@@ -105,7 +105,7 @@ def with_version_then(rows: DataFrame, history: DataFrame, at: str, columns: dic
     periods = winning_periods(in_blocks(spans, ["series"], "s"))
     valid = periods.select(F.col("series").alias("user_id"), F.col("s").alias("_t"), F.struct("s", "e", "value").alias("_version"), F.lit(None).cast(rows.schema.simpleString()).alias("_row"))
     asked = rows.select("user_id", F.unix_micros(at).alias("_t"), F.lit(None).cast(valid.schema["_version"].dataType).alias("_version"), F.struct(*rows.columns).alias("_row"))
-    merged = running(in_blocks(asked.unionByName(valid), ["user_id"], "_t"), ["user_id"], "_t", "_then", F.col("_version"), inclusive=True)
+    merged = running(in_blocks(asked.unionByName(valid), ["user_id"], "_t"), ["user_id"], "_t", {"_then": F.col("_version")}, inclusive=True)
     then = F.when(F.col("_then.e") > F.col("_t"), F.col("_then.value"))
     found = merged.where("_row is not null").select("_row", then.alias("_value"))
     return found.select("_row.*", *[F.col(f"_value.{name}").alias(name) for name in columns.values()])
@@ -481,3 +481,38 @@ def feed_lateness(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         (F.max("_late") / F.lit(3600.0)).alias("max_late_hours"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The history from the source's numbered change log.
+
+LOG_COLUMNS = ["user_status", "location_id"]
+
+
+def history_from_log(changes: DataFrame) -> DataFrame:
+    """Every user's versions from numbered changes, one per insert or update, in order of ``change_seq``.
+
+    An insert sets both columns, an update those it names, and a delete clears
+    them; a version holds what was last set. It expires with the user's next
+    change. The last setting and the next change are looked up across blocks of
+    the log, so the shared guest account is spread over many tasks. Repeated rows
+    count once, and other operations are ignored.
+    """
+    operation, seq = F.col("operation"), F.col("change_seq")
+    log = changes.where(operation.isin("insert", "update", "delete")).dropDuplicates(["change_seq"])
+    log = in_blocks(log.select("change_seq", "user_id", "operation", "changed_columns", *LOG_COLUMNS, "changed_at"), ["user_id"], "change_seq")
+
+    def setting(column: str) -> Column:
+        value = F.when(operation != "delete", F.col(column)).alias("value")
+        return F.when((operation != "update") | F.array_contains("changed_columns", column), F.struct(seq, value))
+
+    log = running(log, ["user_id"], "change_seq", {f"_{c}": setting(c) for c in LOG_COLUMNS}, inclusive=True)
+    log = running(log, ["user_id"], "change_seq", {"_next": F.struct(seq, "changed_at")}, ahead=True)
+    return log.where(operation != "delete").select(
+        "change_seq",
+        "user_id",
+        *[F.col(f"_{c}.value").alias(c) for c in LOG_COLUMNS],
+        F.when(F.col("_next").isNull(), "Y").otherwise("N").alias("current_flag"),
+        F.col("changed_at").alias("effective_date"),
+        F.col("_next.changed_at").alias("expired_date"),
+    )

@@ -22,7 +22,7 @@ def covering_rows(history: DataFrame) -> DataFrame:
     A row that covers time without limit ends at ``FOREVER``.
     """
     rows = history.select("vehicle_id", "history_id", "status", F.unix_timestamp("start_time").alias("s"), F.unix_timestamp("end_time").alias("_end"))
-    rows = running(in_blocks(rows, ["vehicle_id"], "s"), ["vehicle_id"], "s", "_next", F.col("s"), ahead=True)
+    rows = running(in_blocks(rows, ["vehicle_id"], "s"), ["vehicle_id"], "s", {"_next": F.col("s")}, ahead=True)
     rows = rows.withColumn("e", F.coalesce("_end", "_next", F.lit(FOREVER)))
     return rows.where("e > s").select("vehicle_id", "history_id", "status", "s", "e", BLOCK)
 
@@ -46,14 +46,14 @@ def status_timeline(history: DataFrame) -> DataFrame:
 def _rental_starts(history: DataFrame) -> DataFrame:
     """Per vehicle and second in which rentals start: how long they last, and the latest end of those before."""
     rentals = covering_rows(history).where("status = 'ONRENT'").groupBy("vehicle_id", BLOCK, "s").agg(F.max("e").alias("e"))
-    return running(rentals, ["vehicle_id"], "s", "before", F.col("e"))
+    return running(rentals, ["vehicle_id"], "s", {"before": F.col("e")})
 
 
 def rented_periods(history: DataFrame) -> DataFrame:
     """(vehicle_id, s, e): the longest periods in which a vehicle is on rent, in seconds; overlapping rows count once."""
     starts = _rental_starts(history)
     begins = F.when(F.col("before").isNull() | (F.col("s") > F.col("before")), F.col("s"))
-    periods = running(starts, ["vehicle_id"], "s", "begin", begins, inclusive=True)
+    periods = running(starts, ["vehicle_id"], "s", {"begin": begins}, inclusive=True)
     return periods.groupBy("vehicle_id", "begin").agg(F.max("e").alias("e")).withColumnRenamed("begin", "s")
 
 

@@ -575,3 +575,38 @@ def feed_with_state_then(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivered change beside the stored version that was valid when it landed, to audit what it altered."""
     feed, history = load(spark, tables_dir, "user_feed"), load(spark, tables_dir, "user_history")
     return H.with_version_then(feed, history, "landed_at", VERSION_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# The history from the source's change log.
+
+USER_HISTORY_FROM_LOG_SQL = """
+WITH c AS (
+  SELECT * FROM user_changes WHERE operation IN ('insert', 'update', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY change_seq) = 1
+), settings AS (
+  SELECT *,
+    CASE WHEN operation <> 'update' OR list_contains(changed_columns, 'user_status')
+      THEN {'v': CASE WHEN operation <> 'delete' THEN user_status END} END AS s,
+    CASE WHEN operation <> 'update' OR list_contains(changed_columns, 'location_id')
+      THEN {'v': CASE WHEN operation <> 'delete' THEN location_id END} END AS l
+  FROM c
+), versions AS (
+  SELECT change_seq, user_id, operation, changed_at,
+    last_value(s IGNORE NULLS) OVER w AS s, last_value(l IGNORE NULLS) OVER w AS l,
+    lead(change_seq) OVER w AS following, lead(changed_at) OVER w AS expired_date
+  FROM settings WINDOW w AS (PARTITION BY user_id ORDER BY change_seq)
+)
+SELECT change_seq, user_id, s.v AS user_status, l.v AS location_id,
+  CASE WHEN following IS NULL THEN 'Y' ELSE 'N' END AS current_flag, changed_at AS effective_date, expired_date
+FROM versions WHERE operation <> 'delete'
+"""
+
+LOG_HISTORY_SCHEMA = "change_seq bigint, user_id string, user_status string, location_id bigint, current_flag string, effective_date timestamp, expired_date timestamp"
+
+
+def user_history_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every user's full history, built from the source's change log, in the silver layer and read it back."""
+    root = scratch_path(spark, "silver-user-log")
+    files.publish_version(spark, H.history_from_log(load(spark, tables_dir, "user_changes")), root)
+    return files.read_latest_version(spark, root, LOG_HISTORY_SCHEMA)
