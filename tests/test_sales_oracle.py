@@ -16,6 +16,7 @@ CASES = [
     ("smooth_previous_id", sales.smooth_previous_id, sales.SMOOTH_PREVIOUS_ID_SQL),
     ("smooth_next_in_day", sales.smooth_next_in_day, sales.SMOOTH_NEXT_IN_DAY_SQL),
     ("revenue_rollup", sales.revenue_rollup, sales.REVENUE_ROLLUP_SQL),
+    ("sales_rolling_median", sales.sales_rolling_median, sales.SALES_ROLLING_MEDIAN_SQL),
     ("ewma", sales.ewma, sales.EWMA_SQL),
 ]
 

@@ -12,6 +12,8 @@ CASES = [
     ("current_users", users.current_users, users.CURRENT_USERS_SQL),
     ("scd2_double_current", users.scd2_double_current, users.SCD2_DOUBLE_CURRENT_SQL),
     ("users_as_of", users.users_as_of, users.USERS_AS_OF_SQL),
+    ("feed_with_state_then", users.feed_with_state_then, users.FEED_WITH_STATE_THEN_SQL),
+    ("user_history_from_log", users.user_history_from_log, users.USER_HISTORY_FROM_LOG_SQL),
     ("new_records", users.new_records, users.NEW_RECORDS_SQL),
     ("changed_records", users.changed_records, users.CHANGED_RECORDS_SQL),
     ("quality_check", users.quality_check, users.QUALITY_CHECK_SQL),

@@ -65,6 +65,18 @@ def test_fleet_report_rows_and_text(frames):
     assert str(six["idle_in_yard"]) == "0.0003"
 
 
+def test_open_rentals_add_nothing_beside_other_rows(spark, frames):
+    _, v, l = frames
+    rows = [(1, 1, "ONRENT", ts(1, 1), None, ts(1, 1)), (2, 1, "YARD", ts(1, 1), ts(1, 1, 2), ts(1, 1)), (3, 2, "ONRENT", ts(1, 1), None, ts(1, 1)), (4, 2, "SOLD", ts(1, 1), None, ts(1, 1))]
+    h = spark.createDataFrame(rows, SCHEMAS["vehicle_histories"])
+    report = {r["vehicle_id"]: r for r in U.fleet_report(h, v, l).collect()}
+    assert (report[1]["on_rent"], report[1]["utilization"], report[1]["lost_utilization"]) == (0, "0.0", "100.0")
+    assert (report[2]["available_utilization_hour"], report[2]["on_rent"], report[2]["utilization"]) == (0.0, 0, None)
+    places = {r["location_id"]: r for r in U.location_daily_utilization(h, v, l).collect()}
+    assert (places[10]["utilization"], places[10]["lost_utilization"]) == (0.0, 100.0)
+    assert places[20]["available_utilization_hour"] == 0.0 and places[20]["utilization"] is None
+
+
 def test_daily_shares_from_that_days_rows(frames):
     h, _, _ = frames
     rows = {(r["vehicle_id"], r["created_date"]): r for r in U.daily_utilization(h).collect()}
