@@ -110,4 +110,4 @@ def token_positions(spark: SparkSession, folder: str, tokenizer: str | None = No
         vocabulary = file.read()
     path = scratch_path(spark, "token-ids")
     token_files.write_tokens(_table(spark, folder, "documents"), path, vocabulary, end_id=1, separators=" \n")
-    return token_files.token_positions(token_files.read_tokens(spark, path)).withColumnRenamed("key", "doc_id")
+    return token_files.token_positions(spark, path).withColumnRenamed("key", "doc_id")

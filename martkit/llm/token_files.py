@@ -19,11 +19,12 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from martkit.llm.storage import stored
 from martkit.llm.text_hashing import mix
 
 SHARD_BYTES = 24 << 20  # of text
-BATCH_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 KNOWN_WORDS = 1 << 18  # kept in a task's memory
 
 
@@ -164,17 +165,14 @@ def id_width(tokenizer: str) -> int:
     return 2 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else 4
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
-    """Consecutive texts of a bounded total length, or a single longer one."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size >= BATCH_BYTES // 4:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def _chunks(column: pa.Array) -> Iterator[list[str]]:
+    """Consecutive texts of a bounded total length, or a single longer one; NULL counts as empty."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    row, done = 0, 0
+    while row < len(column):
+        end = max(row + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+        yield [text or "" for text in column[row:end].to_pylist()]
+        row, done = end, ends[end - 1]
 
 
 def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", separators: str = "") -> None:
@@ -202,7 +200,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
             fresh = np.append(own[:1] != last, own[1:] != own[:-1])
             last = own[-1] if len(own) else last
             keys.append(own[fresh])
-            for texts in _chunks(batch.column("text").filter(pa.array(fresh)).to_pylist()):
+            for texts in _chunks(batch.column("text").filter(pa.array(fresh))):
                 ids = encoder.encode(texts)
                 ends += [len(i) // width + 1 for i in ids]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
@@ -213,45 +211,41 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
     ordered.mapInArrow(encode, "ids binary").select(F.col("ids").cast("string")).write.option("lineSep", end.decode()).text(folder)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """(key, shard, start, ids) of every stored document.
+def _read(spark: SparkSession, folder: str, found: Callable[[np.ndarray], tuple], columns: str) -> DataFrame:
+    """(key, shard, start) of every stored document with what ``found`` makes of its ids.
 
-    ``start`` is the number of ids before the document in its shard, and ``ids``
-    holds its ids with the end id as 32-bit little-endian numbers.
+    Files are read whole and one at a time, which Spark's data source for binary
+    files can't promise: it hands several files to a task at once.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-                data = np.frombuffer(content.as_buffer(), np.uint8)
-                if not len(data):
-                    continue
-                shard = Shard(data)
+    def read(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
+        for path, content in files:
+            if content:
+                shard = Shard(np.frombuffer(content, np.uint8))
                 places = shard.find(shard.keys)
-                step = max(1, len(places) * BATCH_BYTES // len(data))
-                for i in range(0, len(places), step):
-                    part = places[i : i + step]
-                    ids = [shard.ids_between(a, b).astype("<u4").tobytes() for a, b in part.tolist()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard.keys[i : i + step]), pa.array([path] * len(part)), pa.array(part[:, 0]), pa.array(ids, pa.binary())], ["key", "shard", "start", "ids"]
-                    )
+                for key, (begin, end) in zip(shard.keys.tolist(), places.tolist(), strict=True):
+                    yield (key, path, begin, *found(shard.ids_between(begin, end).astype("<u4")))
 
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    return files.mapInArrow(read, "key long, shard string, start long, ids binary")
+    files = spark.sparkContext.binaryFiles(folder, minPartitions=1 << 20)  # as many partitions as there are files
+    return spark.createDataFrame(files.mapPartitions(read), f"key long, shard string, start long, {columns}", verifySchema=False)
 
 
-def token_positions(documents: DataFrame) -> DataFrame:
-    """(key, start, n_tokens, ids_crc32) of documents from :func:`read_tokens`.
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """(key, shard, start, ids) of every stored document.
 
-    Here ``start`` counts the ids of all documents before, over all shards.
+    ``start`` is the number of ids before the document in its shard, and ``ids``
+    holds its ids with the end id as 32-bit little-endian numbers.
     """
+    return _read(spark, folder, lambda ids: (bytearray(ids.tobytes()),), "ids binary")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(i.as_buffer()) for i in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([len(i.as_buffer()) // 4 for i in batch.column("ids")], pa.int64()), pa.array(sums, pa.int64())], ["key", "shard", "start", "n_tokens", "ids_crc32"])
 
-    measured = stored(documents.mapInArrow(measure, "key long, shard string, start long, n_tokens long, ids_crc32 long"), "positions")
+def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """(key, start, n_tokens, ids_crc32) of every stored document.
+
+    ``start`` counts the ids of all documents before, over all shards.
+    """
+    measured = _read(spark, folder, lambda ids: (len(ids), zlib.crc32(ids)), "n_tokens long, ids_crc32 long")
+    measured = stored(measured, "positions")
     shards = measured.groupBy("shard").agg(F.min("key").alias("first"), F.sum("n_tokens").alias("n"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))  # one row per file

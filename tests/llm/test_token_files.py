@@ -35,7 +35,7 @@ def test_round_trip(spark, tmp_path, vocabulary, monkeypatch, separators):
     documents = read_tokens(spark, f"{tmp_path}/ids")
     assert {r.key: np.frombuffer(r.ids, "<u4").tolist() for r in documents.collect()} == wanted
     start = 0
-    for r in token_positions(documents).orderBy("key").collect():
+    for r in token_positions(spark, f"{tmp_path}/ids").orderBy("key").collect():
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(wanted[r.key]), zlib.crc32(np.array(wanted[r.key], "<u4").tobytes()))
         start += r.n_tokens
 
@@ -54,7 +54,7 @@ def test_index_gives_each_key_its_own_slot(n):
 
 def test_empty_table(spark, tmp_path, vocabulary):
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/ids", vocabulary, 1)
-    assert token_positions(read_tokens(spark, f"{tmp_path}/ids")).count() == 0
+    assert token_positions(spark, f"{tmp_path}/ids").count() == 0
 
 
 def test_end_id_must_fit_the_separator(spark, tmp_path, vocabulary):
