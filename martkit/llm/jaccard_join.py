@@ -8,6 +8,10 @@ pieces finds every similar pair. The number of pieces depends on the set size,
 so sketches are compared within bands of sizes; a set takes part in its own band
 and in the next.
 
+Similar sets agree on several pieces, so each set can do without a few. It leaves
+out those that most other sets share, which mostly come from a common passage. As
+all sets rank pieces alike, two similar ones still keep a piece in common.
+
 Sets that agree on a piece form groups. A group is verified exactly in blocks of
 bounded size: each set travels to a few tasks once instead of once per pair, and
 only the resulting components leave the task.
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_components, local_roots, sorted_groups
@@ -71,14 +75,21 @@ def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return size, node
 
 
-def sketch_pieces(hashes: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of the sketch pieces of each set, and the set's row."""
+def sketch_pieces(hashes: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join keys of the sketch pieces of each set, the set's row, and which of them the set can do without.
+
+    A set agrees with any similar one on a number of pieces, and can do without
+    one fewer. Pieces with one shingle or none say little, so they go first, and
+    among pieces of one kind those that most sets share. The last result holds
+    how many pieces of this kind may still go, times 8, plus 2 times the kind,
+    plus 1 for pieces of the next size band.
+    """
     edges = _size_bands(similarity)
     size = np.diff(bounds)
     row = np.repeat(np.arange(len(size)), size)
     own = np.searchsorted(edges, size, "right") - 1
-    keys, rows = [], []
-    for band in (own, own + 1):
+    keys, rows, spares = [], [], []
+    for side, band in enumerate((own, own + 1)):
         largest = edges[band + 1] - 1
         # Shingles in which two sets of this similarity, none above this size, can differ.
         differ = np.floor(2 * largest * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
@@ -92,20 +103,22 @@ def sketch_pieces(hashes: np.ndarray, bounds: np.ndarray, similarity: float) ->
         starts = np.flatnonzero(first)
         # The bits set in a piece, as one number: the parity of each bit decides whether its value is in the sum.
         bits, at, place = _fold(mix(hashes[here]), starts), at[starts], place[starts]
-        thick = np.diff(np.append(starts, len(here))) > 1
-        # Pieces with one bit or none say little and bring together texts that share one common phrase. A set can do
-        # without them if it has fewer than the pieces in which it must agree with any similar set.
+        several = np.diff(np.append(starts, len(here))) > 1
+        empty = pieces - np.bincount(place, minlength=len(size))
+        thin = empty + np.bincount(place[~several], minlength=len(size))
         most = np.minimum((size + largest) * (1 - similarity) / (1 + similarity), size * (1 - similarity) / similarity)
-        agreed = pieces - np.floor(most + 1e-9).astype(np.int64)
-        needy = used & (pieces - np.bincount(place[thick], minlength=len(size)) >= agreed)
-        sent = thick | needy[place]
+        spare = pieces - np.floor(most + 1e-9).astype(np.int64) - 1
+        left = np.where(several, np.where(thin <= spare, spare - thin, 0)[place], np.where(empty <= spare, spare - empty, 0)[place])
+        sent = several | (thin > spare)[place]
         keys.append(mix(bits ^ mix(at + (band[place].astype(np.uint64) << np.uint64(40))))[sent])
         rows.append(place[sent])
-        for r in np.flatnonzero(needy):
-            empty = np.setdiff1d(np.arange(pieces[r]), at[place == r].astype(np.int64)).astype(np.uint64)
-            keys.append(mix(mix(empty + (np.uint64(band[r]) << np.uint64(40)))))
-            rows.append(np.full(len(empty), r))
-    return np.concatenate(keys), np.concatenate(rows)
+        spares.append((8 * left + 2 * several + side)[sent])
+        for r in np.flatnonzero(used & (empty > spare)):
+            free = np.setdiff1d(np.arange(pieces[r]), at[place == r].astype(np.int64)).astype(np.uint64)
+            keys.append(mix(mix(free + (np.uint64(band[r]) << np.uint64(40)))))
+            rows.append(np.full(len(free), r))
+            spares.append(np.full(len(free), 8 * spare[r] + 4 + side))
+    return np.concatenate(keys), np.concatenate(rows), np.concatenate(spares)
 
 
 def _memberships(df: DataFrame) -> DataFrame:
@@ -121,31 +134,56 @@ def _memberships(df: DataFrame) -> DataFrame:
     return df.mapInArrow(measure, "id long, size long, node long")
 
 
+def _sorted_table(batches: Iterator[pa.RecordBatch], *columns: str) -> list[np.ndarray]:
+    """The partition's integer columns, sorted by the first two, without rows that repeat those."""
+    held = [[batch.column(c).to_numpy() for c in columns] for batch in batches]
+    table = [np.concatenate(parts) for parts in zip(*held, strict=True)] if held else [np.zeros(0, np.int64) for _ in columns]
+    order = np.lexsort((table[1], table[0]))
+    table = [column[order] for column in table]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (table[0][1:] != table[0][:-1]) | (table[1][1:] != table[1][:-1])
+    return [column[fresh] for column in table]
+
+
+def _group_starts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys begins, and the number of each row's run."""
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    return np.flatnonzero(first), np.cumsum(first) - 1
+
+
 def _candidate_links(df: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): sets that agree on a sketch piece, linked to the smallest of those that do."""
+    """(a, b): sets that agree on a sketch piece that both keep, linked to the smallest of those that do."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch):
                 hashes, bounds = shingle_sets(block)
                 _, node = _nodes(hashes, bounds)
-                keys, row = sketch_pieces(hashes, bounds, similarity)
+                keys, row, spare = sketch_pieces(hashes, bounds, similarity)
                 _, first = np.unique(node, return_index=True)  # equal sets speak once
                 once = np.isin(row, first)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[once].view(np.int64)), pa.array(node[row[once]].view(np.int64))], ["piece", "node"])
+                columns = [keys[once].view(np.int64), node[row[once]].view(np.int64), spare[once].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["piece", "node", "spare"])
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece, node, spare = _sorted_table(batches, "piece", "node", "spare")
+        starts, group = _group_starts(piece)
+        sets = np.diff(np.append(starts, len(piece)))[group]
+        many = sets > 1
+        yield pa.RecordBatch.from_arrays([pa.array(c[many]) for c in (piece, node, spare, sets)], ["piece", "node", "spare", "sets"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, pa.schema([("piece", pa.int64()), ("node", pa.int64())]))
-        piece, node = rows["piece"].to_numpy(), rows["node"].to_numpy()
-        order = np.lexsort((node, piece))
-        piece, node = piece[order], node[order]
-        first = np.ones(len(piece), bool)
-        first[1:] = piece[1:] != piece[:-1]
-        low = node[np.flatnonzero(first)][np.cumsum(first) - 1]
+        piece, node = _sorted_table(batches, "piece", "node")
+        starts, group = _group_starts(piece)
+        low = node[starts][group]
         links = np.unique(np.stack([low, node], 1)[low != node], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return df.mapInArrow(pieces, "piece long, node long").repartition("piece").mapInArrow(link, "a long, b long")
+    met = df.mapInArrow(pieces, "piece long, node long, spare int").repartition("piece").mapInArrow(shared, "piece long, node long, spare int, sets long")
+    most_shared = Window.partitionBy("node", F.col("spare") % 8).orderBy(F.desc("sets"), "piece")
+    kept = met.withColumn("place", F.row_number().over(most_shared)).where("place > floor(spare / 8)")
+    return kept.select("piece", "node").repartition("piece").mapInArrow(link, "a long, b long")
 
 
 def _similar_in_tile(sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
