@@ -20,6 +20,7 @@ import math
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -33,7 +34,7 @@ from martkit.llm.text_hashing import mix
 
 SHARD_BYTES = 24 << 20  # of text
 CHUNK_BYTES = 1 << 19
-KNOWN_WORDS = 1 << 18  # kept in a task's memory
+KNOWN_WORDS = 1 << 19  # kept in a task's memory
 
 
 class KeyIndex:
@@ -134,7 +135,9 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.separators, self.width, self.known = Tokenizer.from_str(tokenizer), separators, width, {}
+        self.tokenizer, self.separators, self.width = Tokenizer.from_str(tokenizer), separators, width
+        self.known: dict[str, bytes] = {}
+        self.frequent: set[str] = set()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -150,14 +153,22 @@ class _Encoder:
             texts = [t.replace(other, first) for t in texts]
         pieces = [t.split(first) for t in texts]
         words = set(chain.from_iterable(pieces))
-        new = list(words.difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(words)
+        new = words.difference(self.known)
+        self.frequent |= words - new
+        if len(self.known) + len(new) > KNOWN_WORDS:  # keep the words that came again since the last time
+            self.known = {w: self.known[w] for w in self.frequent}
+            self.frequent = set()
+        new = list(new)
         self.known.update(zip(new, self._encode(new), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str, separators: str, width: int) -> _Encoder:
+    """The encoder with its known words, kept for the next task of the same Python worker."""
+    return _Encoder(tokenizer, separators, width)
+
+
 def id_width(tokenizer: str) -> int:
     """Bytes per id that the vocabulary needs."""
     from tokenizers import Tokenizer
@@ -194,7 +205,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)  # one vocabulary, some MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, ends, last = _Encoder(shared.value, separators, width), [], [], None
+        encoder, keys, ends, last = _encoder(shared.value, separators, width), [], [], None
         for batch in batches:
             own = batch.column("key").to_numpy()
             fresh = np.append(own[:1] != last, own[1:] != own[:-1])
