@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_components, local_roots, sorted_groups
-from martkit.llm.storage import stored
+from martkit.llm.storage import light, stored
 from martkit.llm.text_hashing import Block, byte_classes, hash_runs, hash_words, mix, text_blocks
 
 SHINGLE = 5
@@ -237,7 +237,7 @@ def _verified_links(df: DataFrame, members: DataFrame, groups: DataFrame, simila
                 low = local_roots(len(node), a, b)
                 yield pa.RecordBatch.from_arrays([pa.array(node[low]), pa.array(node)], ["a", "b"])
 
-    texts = df.join(jobs.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, shingles binary")
+    texts = df.join(light(stored(jobs.select("id").distinct(), "compared")), "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, shingles binary")
     return texts.join(jobs, "id").select("job", "node", "shingles").repartition("job").sortWithinPartitions("job").mapInArrow(verify, "a long, b long")
 
 
