@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import contamination, jaccard_join, language_id, mixing, sharding
 from martkit.llm.queries import DOMAIN_TARGETS, domain_labels
-from martkit.llm.storage import stored
+from martkit.llm.storage import light, stored
 
 
 #: Languages the training text is for.
@@ -33,7 +33,7 @@ def keep_wanted_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
     groups = jaccard_join.near_duplicates(docs, "doc_id")
-    copies = groups.where("component_id <> doc_id").select("doc_id")
+    copies = light(stored(groups.where("component_id <> doc_id").select("doc_id"), "copies"))
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
