@@ -194,20 +194,22 @@ def newest_changes(batch: DataFrame) -> DataFrame:
 
 
 def applying_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per user and batch, the newest change, kept when it is newer than every earlier one.
+    """Per user and batch, the newest change, kept when it is newer than the user's latest version by then.
 
-    "Earlier" is the stored version with the latest effective_date and the
-    newest changes of the user's earlier batches (a running maximum per user).
+    The latest version is the one with the latest effective_date. That is the
+    stored one until a batch applies at that date or later, and then the change
+    that applied last. As applied changes only get newer, the latter is a running
+    maximum over the user's batches from that date on.
     """
     winners = newest_changes(batches)
     stored_latest = history.groupBy("user_id").agg(
         F.max(F.struct("effective_date", "id", "updated_at")).alias("_latest")
-    ).select("user_id", parse_day_or_time(F.col("_latest.updated_at")).alias("_stored_time"))
-    per_user = Window.partitionBy("user_id").orderBy(_BT)
-    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = winners.join(stored_latest, "user_id", "left").withColumn(
-        "_prior", F.greatest(F.col("_stored_time"), F.max(_VT).over(earlier))
-    )
+    ).select("user_id", F.col("_latest.effective_date").alias("_stored_date"), parse_day_or_time(F.col("_latest.updated_at")).alias("_stored_time"))
+    ranked = winners.join(stored_latest, "user_id", "left")
+    after = F.coalesce(F.col(_BT) >= F.col("_stored_date"), F.lit(True))
+    earlier = Window.partitionBy("user_id", "_after").orderBy(_BT).rowsBetween(Window.unboundedPreceding, -1)
+    last_applied = F.when(F.col("_after"), F.max(_VT).over(earlier))
+    ranked = ranked.withColumn("_after", after).withColumn("_prior", F.greatest("_stored_time", last_applied))
     return ranked.where(F.col("_prior").isNull() | (F.col(_VT) > F.col("_prior")))
 
 

@@ -183,6 +183,24 @@ def test_daily_replay_matches_day_by_day_loop(spark, days_per_step):
     assert _as_counter(out) == expected
 
 
+@pytest.mark.parametrize("days_per_step", [None, 1, 3])
+def test_stored_versions_dated_after_the_batch(spark, days_per_step):
+    # Made-up users whose latest stored version takes effect in the middle of the replay.
+    stored = [
+        (f"id{i}", user, "2023-01-01", updated, "active", None, "Y", dt.datetime(2024, 3, day, 12, tzinfo=UTC), None)
+        for i, (user, updated, day) in enumerate([("a", "2024-02-01", 5), ("a", "2024-01-01", 1), ("b", "unreadable", 4), ("c", "2024-03-09", 6)])
+    ]
+    feed = [
+        (user, "2023-01-01", updated, status, None, dt.datetime(2024, 3, day, 3, tzinfo=UTC))
+        for user in "abcd"
+        for day, updated, status in [(1, "2024-02-20", "s1"), (2, "2024-02-10", "s2"), (4, "2024-02-15", "s3"), (6, "2024-02-05", "s4"), (7, "2024-02-06", "s5"), (9, "2024-02-04", "s6")]
+    ]
+    history, changes = spark.createDataFrame(stored, SCHEMAS["user_history"]), spark.createDataFrame(feed, SCHEMAS["user_feed"])
+    expected = _python_replay([r.asDict() for r in history.collect()], [r.asDict() for r in changes.collect()])
+    out = replay_daily(spark, history, changes, scratch_path(spark, "replay-dated"), days_per_step=days_per_step)
+    assert _as_counter(out) == expected
+
+
 def test_daily_replay_resumes_after_last_finished_step(spark):
     history = load(spark, tables("sf0.001"), "user_history")
     feed = load(spark, tables("sf0.001"), "user_feed")
