@@ -147,9 +147,9 @@ FROM user_history h LEFT JOIN w ON w.user_id = h.user_id
 
 
 def merge_update(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """The update merge alone: stored rows of changed users take the change's flag and expiry."""
+    """The update merge alone: stored rows of changed users take the flag and expiry of the newest change."""
     feed, history = _feed(spark, tables_dir), _history(spark, tables_dir)
-    return H.merge_update(history, H.changed_records(feed, history), utc_instant(batch_time))
+    return H.merge_update(history, H.rows_with_other_versions(feed, history), utc_instant(batch_time))
 
 
 _OTHER_VERSIONS_SQL = """SELECT f.* FROM user_feed f

@@ -25,7 +25,7 @@ from martkit.functions.time import month_label, parse_day, parse_day_or_time, ut
 from martkit.operators import history as H
 from martkit.operators.quality import Rule, failed_rules, rule_counts, split_by_rules
 from martkit.plans import sql_parts as S
-from martkit.session import scratch_path
+from martkit.session import scan_partitions, scratch_path
 from martkit.sources import files, jdbc
 from martkit.sources.tables import SCHEMAS, load
 
@@ -181,14 +181,12 @@ BRONZE_LAND_SQL = f"SELECT *, {S.utc_date('landed_at')} AS batch_date FROM user_
 def land_bronze(feed: DataFrame, root: str) -> None:
     """Store raw rows unchanged, partitioned by UTC landing day; landed days are replaced.
 
-    Rows are range-partitioned on (landing day, landed_at) into
-    ``spark.sql.shuffle.partitions`` writers before the write, so each task
-    writes a contiguous run of day folders instead of a file in every day, and
+    Rows are range-partitioned on (landing day, landed_at) before the write, into
+    as many writers as the feed's size asks for, so each task writes a contiguous run of day folders instead of a file in every day, and
     a day holding a large share of the feed is still split across tasks.
     """
     tagged = feed.select(*FEED_COLUMNS, utc_date("landed_at").alias("batch_date"))
-    writers = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tagged.repartitionByRange(writers, "batch_date", "landed_at")
+    spread = tagged.repartitionByRange(scan_partitions(feed), "batch_date", "landed_at")
     files.replace_partitions(spread, root, ["batch_date"])
 
 

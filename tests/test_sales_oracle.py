@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from martkit.plans import sales, sales_steps
@@ -32,3 +34,18 @@ def test_ordered_ledger_comes_sorted_by_date_and_id(spark):
     rows = [(r["sale_date"], r["sale_id"]) for r in sales_steps.order_rows(spark, tables("odd")).collect()]
     stored = [(r["sale_date"], r["sale_id"]) for r in load(spark, tables("odd"), "sale_records").collect()]
     assert rows == sorted(stored) != stored
+
+
+def test_forecast_beats_last_year_and_ignores_later_sales(spark, tmp_path):
+    found = sales.sales_forecast(spark, tables("sf0.01")).toPandas()
+    assert len(found) == 366 * found.channel.nunique(dropna=False) and (found.expected_sales >= 0).all()
+    before = load(spark, tables("sf0.01"), "sale_records").dropDuplicates(["sale_id"]).where("year(sale_date) = 2023").toPandas()
+    plain = before.groupby([before.channel.str.strip().str.lower().fillna("-"), before.sale_date.map(lambda d: d + dt.timedelta(days=364))]).size()
+    repeated = [plain.get((c, d), 0) for c, d in zip(found.channel.fillna("-"), found.day, strict=True)]
+    assert ((found.expected_sales - found.sales) ** 2).sum() <= 0.75 * ((repeated - found.sales) ** 2).sum()
+
+    load(spark, tables("sf0.01"), "sale_records").where("year(sale_date) < 2024").write.parquet(f"{tmp_path}/sale_records.parquet")
+    again = sales.sales_forecast(spark, str(tmp_path)).toPandas()
+    keys = ["channel", "day"]
+    both = found.sort_values(keys).expected_sales.to_numpy() - again.sort_values(keys).expected_sales.to_numpy()
+    assert abs(both).max() < 1e-9 and again.sales.sum() == 0
