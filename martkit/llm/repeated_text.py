@@ -38,7 +38,7 @@ from martkit.llm.text_hashing import Block, hash_ranges, mix, text_blocks
 GRAM = 16
 BLOCK_BYTES = 1 << 20
 SHARES = 61  # of the documents, among which equal strings meet first
-SAMPLE = 0.01  # of the documents, to find crowded grams
+SAMPLE = 0.05  # of the documents, to find crowded grams
 CROWD = 20  # different runs of a gram in the sample
 MAX_CROWDED = 10_000  # a gram beyond these has under 1 / 10,000 of all runs
 SINGLE, LOOPS, CROWDED, REPEATED = 0, 1, 2, 3  # what a run's row says
