@@ -25,7 +25,7 @@ from martkit.functions.time import month_label, parse_day, parse_day_or_time, ut
 from martkit.operators import history as H
 from martkit.operators.quality import Rule, failed_rules, rule_counts, split_by_rules
 from martkit.plans import sql_parts as S
-from martkit.session import scan_partitions, scratch_path
+from martkit.session import checkpointed, scan_partitions, scratch_path
 from martkit.sources import files, jdbc
 from martkit.sources.tables import SCHEMAS, load
 
@@ -336,8 +336,9 @@ def replay_daily(
     if done:
         steps = [done[-1], *(d for d in steps if d > done[-1])]
     lower = last_day
+    # The snapshot is carried from step to step, so that each one reads only the changes of the step before.
+    current = history.select(*H.HISTORY_COLUMNS) if lower is None else snapshot_after_day(spark, history, root, lower)
     for step_end in steps:
-        current = history.select(*H.HISTORY_COLUMNS) if lower is None else snapshot_after_day(spark, history, root, lower)
         batch = tagged.where(F.col("_day") <= F.lit(step_end))
         if lower is not None:
             batch = batch.where(F.col("_day") > F.lit(lower))
@@ -346,11 +347,11 @@ def replay_daily(
         # Sorted by day, so Parquet statistics skip what a snapshot of an earlier day does not need.
         writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tagged_changes = changes.withColumn(BATCH_DAY, day).repartitionByRange(writers, BATCH_DAY)
-        tagged_changes.sortWithinPartitions(BATCH_DAY).write.mode("overwrite").parquet(
-            f"{root.rstrip('/')}/step={step_end.isoformat()}"
-        )
+        path = f"{root.rstrip('/')}/step={step_end.isoformat()}"
+        tagged_changes.sortWithinPartitions(BATCH_DAY).write.mode("overwrite").parquet(path)
+        current = checkpointed(H.apply_changes(current, spark.read.schema(tagged_changes.schema).parquet(path)))
         lower = step_end
-    return snapshot_after_day(spark, history, root)
+    return current
 
 
 def scd2_apply_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

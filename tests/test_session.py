@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from martkit.session import shared_dir
+from martkit.session import scan_partitions, shared_dir
 
 
 class _Conf:
@@ -58,3 +59,15 @@ def test_a_cluster_needs_a_shared_folder():
         session.sparkContext.master = master
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             shared_dir(session)
+
+
+def test_partitions_follow_the_stored_size_without_a_job(spark, tmp_path):
+    spark.range(100_000).write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t").groupBy((F.col("id") % 7).alias("k")).count()
+    spark.sparkContext.setJobGroup("planning", "count partitions")
+    assert scan_partitions(table) == 8
+    assert scan_partitions(table, partition_bytes=1000) > 50
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setJobGroup("", "")
+    # Rows made on the way have no known size.
+    assert scan_partitions(spark.createDataFrame([(1,)], "a int")) == 8
