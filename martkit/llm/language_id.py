@@ -84,11 +84,12 @@ def _ngrams(points: np.ndarray, begin: np.ndarray, end: np.ndarray, n: int) -> t
     return hashes, word
 
 
-def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+def _blocks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a column in blocks of bounded length, each with its first row; NULL counts as empty."""
     first, block, size = 0, [], 0
-    for i, text in enumerate(texts):
-        block.append(text or "")
-        size += len(text or "")
+    for i in range(len(column)):
+        block.append(column[i].as_py() or "")
+        size += len(block[-1])
         if size >= BLOCK_CHARS:
             yield first, block
             first, block, size = i + 1, [], 0
@@ -120,7 +121,7 @@ def train(df: DataFrame, text: str = "text", language: str = "lang") -> Model:
         totals: dict[tuple[str, int], list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
-            for first, block in _blocks(batch.column("text").to_pylist()):
+            for first, block in _blocks(batch.column("text")):
                 points, begin, end, hashes, row = _word_pieces(block)
                 for lang in set(langs[first : first + len(block)]):
                     own = np.flatnonzero(langs[first + row] == lang)
@@ -190,7 +191,7 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
         model = Model(*shared.value)
         for batch in batches:
             names, best = [], []
-            for _, block in _blocks(batch.column(text).to_pylist()):
+            for _, block in _blocks(batch.column(text)):
                 if model.languages:
                     totals, words = _score_words(model, block)
                     top = totals.argmax(1)
