@@ -34,7 +34,7 @@ from martkit.llm.text_hashing import mix
 
 SHARD_BYTES = 24 << 20  # of text
 CHUNK_BYTES = 1 << 19
-KNOWN_WORDS = 1 << 19  # kept in a task's memory
+KNOWN_WORDS = 3 << 18  # kept in a task's memory
 
 
 class KeyIndex:
