@@ -93,6 +93,12 @@ def test_timeline_equals_a_model_by_seconds(log):
     assert not any((v, s) in ends and ends[v, s] == c for v, s, c in [(v, int((a - naive).total_seconds()), c) for v, a, _, c in periods])
 
 
+def test_the_log_is_swept_once(log):
+    """Periods at the edges of blocks and all others are read from one stored result."""
+    plan = timeline.status_timeline(log[1])._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan
+
+
 def _rented(covering):
     return {t for s, _, e, status in covering if status == "ONRENT" for t in range(s, min(e, 90_000))}
 
