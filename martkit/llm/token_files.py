@@ -35,6 +35,8 @@ from martkit.llm.text_hashing import mix
 SHARD_BYTES = 24 << 20  # of text
 CHUNK_BYTES = 1 << 19
 KNOWN_WORDS = 3 << 18  # kept in a task's memory
+MARK = "\x01"  # stands between words that are encoded together
+JOINED_WORDS = 128
 
 
 class KeyIndex:
@@ -138,6 +140,8 @@ class _Encoder:
         self.tokenizer, self.separators, self.width = Tokenizer.from_str(tokenizer), separators, width
         self.known: dict[str, bytes] = {}
         self.frequent: set[str] = set()
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -145,6 +149,23 @@ class _Encoder:
         ends = [0, *accumulate(self.width * len(i) for i in ids)]
         return [data[a:b] for a, b in pairwise(ends)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """As :meth:`_encode`, but many words make up one text, which spares most of the work around each."""
+        if self.mark is None:
+            return self._encode(words)
+        between, found = self.separators[0] + MARK + self.separators[0], []
+        groups = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        encoded = self.tokenizer.encode_batch_fast([between.join(g) for g in groups], add_special_tokens=False)
+        for group, one in zip(groups, encoded, strict=True):
+            ids = np.array(one.ids, f"<u{self.width}")
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) != len(group) - 1:  # some word holds the mark itself
+                found += self._encode(group)
+                continue
+            data, cuts = ids.tobytes(), (self.width * marks).tolist()
+            found += [data[a:b] for a, b in zip([0, *(c + self.width for c in cuts)], [*cuts, len(data)], strict=True)]
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.separators:
             return self._encode(texts)
@@ -159,7 +180,7 @@ class _Encoder:
             self.known = {w: self.known[w] for w in self.frequent}
             self.frequent = set()
         new = list(new)
-        self.known.update(zip(new, self._encode(new), strict=True))
+        self.known.update(zip(new, self._encode_words(new), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
 

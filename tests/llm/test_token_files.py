@@ -60,3 +60,20 @@ def test_empty_table(spark, tmp_path, vocabulary):
 def test_end_id_must_fit_the_separator(spark, tmp_path, vocabulary):
     with pytest.raises(ValueError, match="below 128"):
         write_tokens(spark.createDataFrame([(1, "a")], "doc_id long, text string"), f"{tmp_path}/ids", vocabulary, 50256)
+
+
+def test_new_words_are_encoded_together(vocabulary):
+    encoder = token_files._Encoder(vocabulary, " \n", 2)
+    words = ["", "\x01", "́x", "don't", *(f"word{i}" for i in range(1_000))]
+    wanted = encoder._encode(words)
+    sizes = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counted()
+    assert encoder.encode([" ".join(words)]) == [b"".join(wanted)]
+    assert encoder._encode_words(words) == wanted
+    assert sum(sizes) < len(words)
