@@ -14,9 +14,10 @@ where different runs of a bucket agree on a stretch before or after its gram, so
 that they may share some string, are their positions compared one by one.
 
 A passage that many documents share in differing surroundings brings as many
-different runs under one gram. The strings of such crowded grams are dealt by
-their own bucket instead, and equal ones meet in two steps: within shares of the
-documents first, then the earliest of each share.
+different runs under one gram. The runs of such crowded grams meet in two steps:
+within shares of the documents first, then the earliest strings of each share,
+dealt by their own bucket. What counts as crowded follows the number of all runs,
+so this work grows with the corpus and not faster.
 """
 
 from __future__ import annotations
@@ -28,19 +29,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from martkit.llm.storage import stored
+from martkit.llm.storage import light, stored
 from martkit.llm.text_hashing import Block, hash_ranges, mix, text_blocks
 
 GRAM = 16
 BLOCK_BYTES = 1 << 20
 SHARES = 61  # of the documents, among which equal strings meet first
 SAMPLE = 0.05  # of the documents, to find crowded grams
-CROWD = 20  # different runs of a gram in the sample
-MAX_CROWDED = 10_000  # a gram beyond these has under 1 / 10,000 of all runs
+CROWDED_PART = 20_000  # a gram is crowded with one in so many of all runs,
+CROWD = 10, 2_500  # but never with fewer runs in the sample than the first, and always with the second
+MAX_CROWDED = 50_000  # a gram beyond these has under 1 / 50,000 of all runs
 SINGLE, LOOPS, CROWDED, REPEATED = 0, 1, 2, 3  # what a run's row says
 
 
@@ -151,9 +153,9 @@ def _common(values: np.ndarray) -> np.ndarray:
 _RUN = "key long, name long, sides long, doc long, start long, count long, says int"
 
 
-def _spread(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Keys that deal settled rows out evenly."""
-    return mix((doc + start).view(np.uint64))
+def _spread(doc: np.ndarray) -> np.ndarray:
+    """Keys that deal settled rows out by document, so that each document's are packed together."""
+    return mix(doc.view(np.uint64))
 
 
 def _find_runs(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -168,7 +170,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarr
             says = np.where(runs["loops"], LOOPS, SINGLE).astype(np.int32)
             says[np.isin(runs["gram"], crowded)] = CROWDED
             says[again] = REPEATED
-            key = np.where(says >= CROWDED, _spread(runs["doc"], runs["start"]), runs["gram"])
+            key = np.where(says >= CROWDED, _spread(runs["doc"]), runs["gram"])
             sides = (runs["before"] >> np.uint64(32) << np.uint64(32)) | (runs["after"] >> np.uint64(32))
             sides[again] = runs["name"][again] = 0
             columns = [key.view(np.int64), runs["name"].view(np.int64), sides.view(np.int64), runs["doc"], runs["start"], runs["count"], says]
@@ -222,7 +224,7 @@ def _string_rows(key: np.ndarray, gram: np.ndarray, doc: np.ndarray, start: np.n
     first = np.flatnonzero(heads)
     count = np.diff(np.append(first, len(key)))
     key, gram, doc, start, again = (x[first] for x in (key, gram, doc, start, again))
-    return _rows(np.where(again, _spread(doc, start).view(np.int64), key), np.where(again, 0, gram), doc, start, count, again, pa.nulls(len(key), pa.binary()))
+    return _rows(np.where(again, _spread(doc).view(np.int64), key), np.where(again, 0, gram), doc, start, count, again, pa.nulls(len(key), pa.binary()))
 
 
 def _rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -230,7 +232,7 @@ def _rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Runs that may share some strings with others: their text under their bucket, or every string of a crowded one."""
+    """The text of runs that may share some strings with others, under their bucket; crowded ones by shares of the documents."""
     for batch in batches:
         ids, spans = batch.column("id").to_numpy(), batch.column("spans").to_pylist()
         for block in text_blocks(batch, limit=BLOCK_BYTES):
@@ -240,29 +242,23 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarra
             wanted = [_spans(s) for s in spans[block.first : block.last]]
             row = np.repeat(np.arange(len(wanted)), [len(s) for s in wanted])
             start, count = np.concatenate(wanted).T
-            begin = start + block.starts[row]
-            single = np.isin(found.least[begin], crowded)
-            whole = np.flatnonzero(~single)
+            begin, doc = start + block.starts[row], ids[block.first + row]
             data = block.data.tobytes()
-            texts = [data[a:b] for a, b in zip(begin[whole].tolist(), (begin + count + length - 1)[whole].tolist(), strict=True)]
-            key = found.least[begin[whole]].view(np.int64)
-            yield _rows(key, key, ids[block.first + row[whole]], start[whole], count[whole], np.zeros(len(whole), bool), pa.array(texts, pa.binary()))
-            begin, count = begin[single], count[single]
-            at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-            row = np.searchsorted(block.starts, at, "right") - 1
-            yield _settled(found.full[at], found.least[at], ids[block.first + row], at - block.starts[row])
+            texts = [data[a:b] for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)]
+            gram = found.least[begin]
+            key = np.where(np.isin(gram, crowded), mix(gram + (doc % SHARES + 1).astype(np.uint64)), gram)
+            yield _rows(key.view(np.int64), gram.view(np.int64), doc, start, count, np.zeros(len(doc), bool), pa.array(texts, pa.binary()))
 
 
-def _settled(full: np.ndarray, gram: np.ndarray, doc: np.ndarray, start: np.ndarray, whole: np.ndarray | None = None) -> pa.RecordBatch:
+def _settled(full: np.ndarray, gram: np.ndarray, doc: np.ndarray, start: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
     """Rows of these strings after a comparison among them. Those in ``whole`` have met all their equals."""
     order, again = _settle(gram, full, doc, start)
-    if whole is not None:
-        keep = again | ~whole[order]
-        order, again = order[keep], again[keep]
+    keep = again | ~whole[order]
+    order, again = order[keep], again[keep]
     return _string_rows(full[order].view(np.int64), gram[order].view(np.int64), doc[order], start[order], again)
 
 
-def _meet_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _meet_strings(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Strings that start earlier as well, and the first of those that may have more equals elsewhere."""
     none = np.zeros(0, np.int64)
     held = [(none.view(np.uint64), none.view(np.uint64), none, none, none > 0)]
@@ -279,13 +275,13 @@ def _meet_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             found = string_buckets(block.data, length)
             at = np.flatnonzero(_starts(block, len(found.full), length))
             row = np.searchsorted(block.starts, at, "right") - 1
-            held.append((found.full[at], found.least[at], doc[block.first + row], start[block.first + row] + at - block.starts[row], np.ones(len(at), bool)))
+            held.append((found.full[at], found.least[at], doc[block.first + row], start[block.first + row] + at - block.starts[row], ~np.isin(found.least[at], crowded)))
     yield _settled(*(np.concatenate(x) for x in zip(*held, strict=True)))
 
 
-def _pack_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _pack_strings(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The strings that start earlier as well, by document."""
-    for batch in _meet_strings(batches, length):
+    for batch in _meet_strings(batches, length, crowded):
         found = batch.filter(batch.column("again"))
         doc, start, count = (found.column(c).to_numpy() for c in ("doc", "start", "count"))
         yield _packed(doc, start, count, np.ones(len(doc), bool))
@@ -312,10 +308,13 @@ def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 def crowded_grams(docs: DataFrame, length: int) -> np.ndarray:
     """Grams under which a sample of the documents has many different runs."""
-    none = np.zeros(0, np.uint64)
-    runs = docs.sample(SAMPLE, seed=1).mapInArrow(lambda b: _find_runs(b, length, none), _RUN)
-    found = runs.groupBy("key").count().where(F.col("count") >= CROWD).orderBy(F.desc("count"), "key").limit(MAX_CROWDED)
-    return np.array([r["key"] for r in found.collect()], np.int64).view(np.uint64)
+    none, sampled = np.zeros(0, np.uint64), Observation()
+    runs = docs.sample(SAMPLE, seed=1).mapInArrow(lambda b: _find_runs(b, length, none), _RUN).observe(sampled, F.count("*").alias("runs"))
+    found = runs.where(F.col("says") < CROWDED).groupBy("key").count().where(F.col("count") >= CROWD[0]).orderBy(F.desc("count"), "key").limit(MAX_CROWDED).collect()
+    if not found:
+        return none
+    least = min(sampled.get["runs"] / CROWDED_PART, CROWD[1])
+    return np.array([r["key"] for r in found if r["count"] >= least], np.int64).view(np.uint64)
 
 
 def deal_runs(docs: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
@@ -347,10 +346,11 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 10
     runs = deal_runs(named, length, crowded).repartition("key")
     runs = stored(runs.mapInArrow(_meet_runs, "doc long, sure boolean, spans binary"), "runs")
     unsure = runs.where("not sure").groupBy(F.col("doc").alias("id")).agg(F.collect_list("spans").alias("spans"))
-    strings = deal_strings(named.join(unsure, "id"), length, crowded)
-    share = F.when(F.col("text").isNull(), F.pmod("doc", F.lit(SHARES)))
-    strings = strings.repartition("key", share).mapInArrow(lambda b: _meet_strings(b, length), _STRING)
-    strings = strings.repartition("key").mapInArrow(lambda b: _pack_strings(b, length), "doc long, sure boolean, spans binary")
+    asked = named.join(light(unsure.select("id")), "id", "left_semi")  # so that only these texts move
+    strings = deal_strings(asked.join(unsure, "id"), length, crowded)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a run's text stands for many strings, so few bytes are much work
+    strings = strings.repartition(tasks, "key").mapInArrow(lambda b: _meet_strings(b, length, crowded), _STRING)
+    strings = strings.repartition("key").mapInArrow(lambda b: _pack_strings(b, length, crowded), "doc long, sure boolean, spans binary")
     spans = runs.where("sure").unionByName(strings).groupBy(F.col("doc").alias("id")).agg(F.collect_list("spans").alias("spans"))
     joined = docs.join(spans, "id", "left").select("row", "text", "spans")
     types = [joined.schema["row"], *(StructField(c, LongType()) for c in results[:3]), StructField("kept_sha256", StringType()), StructField("text", StringType())]

@@ -124,6 +124,19 @@ def test_a_passage_in_every_document_does_not_meet_under_one_key(spark):
     assert _removed(spark, texts) == _without_repeats(texts)
 
 
+def test_a_shared_passage_takes_as_many_rows_per_document_in_a_larger_corpus(spark):
+    def compared(n):
+        # Made-up texts that share one passage in differing surroundings.
+        texts = [f"{_sentence(i + 10_000, 12)} {BASE[:200]} {_sentence(i + 20_000, 12)}" for i in range(n)]
+        df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+        crowded = repeated_text.crowded_grams(df, 100)
+        runs = repeated_text.deal_runs(df, 100, crowded).repartition("key").mapInArrow(repeated_text._meet_runs, "doc long, sure boolean, spans binary")
+        unsure = runs.where("not sure").groupBy(F.col("doc").alias("id")).agg(F.collect_list("spans").alias("spans"))
+        return repeated_text.deal_strings(df.join(unsure, "id"), 100, crowded).count()
+
+    assert compared(1500) < 12 * compared(150)
+
+
 def test_shards_are_even_and_slots_gapless(docs, empty):
     rows = sharding.assign_shards(docs.unionByName(docs), "doc_id", 5).collect()
     slots = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(5)}
