@@ -218,6 +218,22 @@ def test_page_text(spark):
     assert found == {0: "T & t\none two bold", 1: _sentence(1, 20), 2: _sentence(2, 20), 3: _sentence(3, 20), 4: "", 5: ""}
 
 
+def test_notices_inside_articles_are_found_by_host(spark):
+    # Made-up pages. On one host all articles hold a notice, and each links to the first one's title; one paragraph is quoted once.
+    notice, title, quoted = "Please sign up to our weekly letter and never miss a story again", _sentence(50, 10), _sentence(51, 15)
+    story = lambda i: f"<p>{_sentence(i, 20)}</p>"
+    extra = {1: f"<p>{quoted}</p>", 2: f"<p>{quoted}</p>"}
+    letters = [f"<article><h1>{title if i == 0 else f'Story {i}'}</h1>{story(i)}<p>{notice}</p>{extra.get(i, '')}</article><aside>{title}</aside>" for i in range(6)]
+    # Another host prints one article four times, with other adverts and one more line each.
+    reprints = [f"<div class='ad'>{i}</div><article><h1>Again</h1>{story(20)}{story(21)}<p>Print {i}</p></article>" for i in range(4)]
+    pages = [(i, "http://%s.org/%d" % ("a" if i < 6 else "b", i), html) for i, html in enumerate(letters + reprints)]
+    found = {r["page_id"]: r["text"].split("\n") for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(6):
+        assert found[i] == [title if i == 0 else f"Story {i}", _sentence(i, 20), *([quoted] if i in extra else [])]
+    for i in range(4):
+        assert found[6 + i] == ["Again", _sentence(20, 20), _sentence(21, 20), f"Print {i}"]
+
+
 def test_sections_named_like_noise_stay_in_an_article():
     # A made-up page.
     page = (
