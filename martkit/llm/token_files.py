@@ -33,7 +33,7 @@ from martkit.llm.storage import stored
 from martkit.llm.text_hashing import mix
 
 SHARD_BYTES = 24 << 20  # of text
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 22  # of text, split at once; more finds more words that recur
 KNOWN_WORDS = 3 << 18  # kept in a task's memory
 MARK = "\x01"  # stands between words that are encoded together
 JOINED_WORDS = 128
@@ -170,18 +170,22 @@ class _Encoder:
         if not self.separators:
             return self._encode(texts)
         first, *others = self.separators
+        column = pa.array(texts, pa.string())
         for other in others:
-            texts = [t.replace(other, first) for t in texts]
-        pieces = [t.split(first) for t in texts]
-        words = set(chain.from_iterable(pieces))
-        new = words.difference(self.known)
-        self.frequent |= words - new
+            column = pc.replace_substring(column, other, first)
+        pieces = pc.split_pattern(column, first)
+        flat = pieces.flatten().dictionary_encode()
+        words = flat.dictionary.to_numpy(zero_copy_only=False).tolist()  # each word once
+        ids = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
+        self.frequent.update(word for word, found in zip(words, ids, strict=True) if found is not None)
         if len(self.known) + len(new) > KNOWN_WORDS:  # keep the words that came again since the last time
             self.known = {w: self.known[w] for w in self.frequent}
             self.frequent = set()
-        new = list(new)
-        self.known.update(zip(new, self._encode_words(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
+        for i, found in zip(new, self._encode_words([words[i] for i in new]), strict=True):
+            ids[i] = self.known[words[i]] = found
+        encoded = pa.array(ids, pa.binary()).take(flat.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, encoded), b"").to_pylist()
 
 
 @lru_cache(1)

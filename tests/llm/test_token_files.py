@@ -77,3 +77,24 @@ def test_new_words_are_encoded_together(vocabulary):
     assert encoder.encode([" ".join(words)]) == [b"".join(wanted)]
     assert encoder._encode_words(words) == wanted
     assert sum(sizes) < len(words)
+
+
+def test_a_recurring_word_is_looked_up_once(vocabulary, monkeypatch):
+    encoder, lookups = token_files._Encoder(vocabulary, " \n", 2), []
+
+    class Counted(dict):
+        def get(self, word):
+            lookups.append(word)
+            return super().get(word)
+
+        def __getitem__(self, word):
+            lookups.append(word)
+            return super().__getitem__(word)
+
+    encoder.known = Counted()
+    texts = ["one two\none  three " * 500, "", "two"]
+    assert encoder.encode(texts) == encoder._encode(texts)
+    assert len(lookups) <= 4
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 5)  # most words have to be forgotten
+    for texts in (["two four five"], ["two six seven", "one two"], ["five one"]):
+        assert encoder.encode(texts) == encoder._encode(texts)
