op7_nearest_embeddings: count collisions by comparing places on the lines

Symptom: the search for nearest embeddings spent nearly all its CPU time in Python, 947 of 1,059 CPU seconds per GB of input.
Evidence: each query went through about ten radii per block, gathered every index position inside 64 windows one by one, fully sorted some 2,000 distances and built a table of its own for ten rows.
Fix: each vector's place on a line is kept as a small integer, so a window is two array comparisons; a query starts at the radius where the last one ended, usually two radii instead of ten; only the nearest distances are sorted, and a block returns one table. Blocks, radii, thresholds and results are the same.
Effect: at 0.6 GB of input CPU 312 -> 146 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9405 -> 2534 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 575 -> 142 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 324 -> 163 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -28,45 +28,66 @@ class LineIndex:
     """Sorted projections of a block of vectors."""
 
     def __init__(self, vectors: np.ndarray, lines: int, seed: int = 17):
+        n = len(vectors)
         self.vectors = vectors
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1], lines))
         shadows = vectors @ self.axes
-        self.order = np.argsort(shadows, 0, kind="stable")
-        ranked = np.take_along_axis(shadows, self.order, 0)
+        order = np.argsort(shadows, 0, kind="stable")
+        ranked = np.take_along_axis(shadows, order, 0)
         self.low, self.span = ranked[0], max(float((ranked[-1] - ranked[0]).max()), 1e-12) * 1.001
         # Line j covers [2j, 2j + 1], so that one search serves all lines.
         self.shift = 2.0 * np.arange(lines)
         self.ranked = ((ranked - self.low) / self.span + self.shift).T.ravel()
-        self.order = self.order.T.ravel()
+        self.begin = n * np.arange(lines)
+        # Each vector's place on each line; small integers compare fastest.
+        self.places = np.empty((lines, n), np.min_scalar_type(n))
+        np.put_along_axis(self.places, order.T, np.arange(n)[None], 1)
+        self.radii = [self.span / 64]
+        self.last_step = 0
 
     def _edge(self, at: np.ndarray, side: str) -> np.ndarray:
-        return np.searchsorted(self.ranked, np.clip((at - self.low) / self.span, -0.5, 1.4) + self.shift, side)
+        edge = np.searchsorted(self.ranked, np.clip((at - self.low) / self.span, -0.5, 1.4) + self.shift, side)
+        return (edge - self.begin).astype(self.places.dtype)[:, None]
+
+    def _collisions(self, center: np.ndarray, radius: float) -> np.ndarray:
+        """On how many lines each vector lies in the window around ``center``."""
+        left, right = self._edge(center - HALF_WIDTH * radius, "left"), self._edge(center + HALF_WIDTH * radius, "right")
+        return ((self.places >= left) & (self.places < right)).sum(0, dtype=np.uint16)
 
     def nearest(self, query: np.ndarray, k: int, threshold: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of all vectors verified when the search for ``k`` neighbours ended."""
-        n, center = len(self.vectors), query @ self.axes
-        hits, distance = np.zeros(n, np.int64), np.full(n, np.inf)
-        open_rows = np.ones(n, bool)
+        """Rows and distances of all vectors verified at the first radius that holds ``k`` of them.
+
+        Once a radius holds enough, every larger one does. So the search may begin
+        at any radius, and it begins where the last one ended: queries of one block
+        mostly end at similar radii.
+        """
+        center, distance = query @ self.axes, np.full(len(self.vectors), np.inf)
+        others = np.ones(len(self.vectors), bool)
         if skip >= 0:
-            open_rows[skip] = False
-        wanted = min(k, int(open_rows.sum()))
-        left = right = self._edge(center, "left")
-        radius = self.span / 64
-        while wanted:
-            new_left = np.minimum(self._edge(center - HALF_WIDTH * radius, "left"), left)
-            new_right = np.maximum(self._edge(center + HALF_WIDTH * radius, "right"), right)
-            begin, size = np.concatenate([new_left, right]), np.concatenate([left - new_left, new_right - right])
-            inside = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-            hits += np.bincount(self.order[inside], minlength=n)
-            left, right = new_left, new_right
-            found = np.flatnonzero(open_rows & (hits >= threshold))
-            if len(found):
-                distance[found] = np.sqrt(((self.vectors[found] - query) ** 2).sum(1))
-                open_rows[found] = False
-            if (distance <= radius).sum() >= wanted or not open_rows.any():
-                break
-            radius *= GROWTH
-        rows = np.flatnonzero(np.isfinite(distance))
+            others[skip] = False
+        available = int(others.sum())
+
+        def verified(step: int) -> tuple[np.ndarray, bool]:
+            while step >= len(self.radii):
+                self.radii.append(self.radii[-1] * GROWTH)
+            rows = np.flatnonzero(others & (self._collisions(center, self.radii[step]) >= threshold))
+            new = rows[np.isinf(distance[rows])]
+            apart = self.vectors[new]
+            apart -= query
+            apart *= apart
+            distance[new] = np.sqrt(apart.sum(1))
+            return rows, len(rows) == available or (distance[rows] <= self.radii[step]).sum() >= min(k, available)
+
+        step = self.last_step
+        rows, enough = verified(step)
+        if enough:
+            while step and (fewer := verified(step - 1))[1]:
+                rows, step = fewer[0], step - 1
+        while not enough:
+            step += 1
+            rows, enough = verified(step)
+        self.last_step = step
+        rows = rows[np.isfinite(distance[rows])]
         return rows, distance[rows]
 
 
@@ -94,16 +115,21 @@ def search(
     asked = queries.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"))
 
     def search_block(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = {"query_id": [], "vec_id": [], "score": []}
         if len(data) and len(asked):
             ids = data["id"].to_numpy()
             index = LineIndex(np.stack(data["vector"].to_numpy()).astype(float), lines)
             at = {int(i): row for row, i in enumerate(ids)}
             for query_id, query in zip(asked["id"], asked["vector"], strict=True):
                 rows, distance = index.nearest(np.asarray(query, float), k, math.ceil(threshold * lines), at.get(int(query_id), -1))
+                if len(rows) > k:  # only the k nearest and their ties need sorting
+                    near = distance <= np.partition(distance, k - 1)[k - 1]
+                    rows, distance = rows[near], distance[near]
                 best = np.lexsort((ids[rows], distance))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[best]], "score": distance[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found["query_id"].append(np.full(len(best), query_id))
+                found["vec_id"].append(ids[rows[best]])
+                found["score"].append(distance[best])
+        return pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in found.items()})
 
     keys = ["block", "query_block"]
     best = data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search_block, "query_id long, vec_id long, score double")

@@ -196,6 +196,24 @@ def test_neighbours_reach_high_recall_and_break_ties(spark):
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist() == list(range(300, 310))
 
 
+def test_neighbour_search_ends_alike_wherever_it_begins(monkeypatch):
+    rng = np.random.default_rng(7)
+    data = rng.standard_normal((400, 16))
+    data[50:90] = data[0]  # repeated vectors
+    queries = [*data[:60], *rng.standard_normal((40, 16)), data[3] * 100, data[0] + 0.001]
+    index, counted = neighbours.LineIndex(data, 64), []
+    one_by_one = [neighbours.LineIndex(data, 64).nearest(q, 10, 45, i if i < 60 else -1) for i, q in enumerate(queries)]
+    count = neighbours.LineIndex._collisions
+    monkeypatch.setattr(neighbours.LineIndex, "_collisions", lambda *a: counted.append(1) or count(*a))
+    for i, (q, (rows, distance)) in enumerate(zip(queries, one_by_one, strict=True)):
+        found = index.nearest(q, 10, 45, i if i < 60 else -1)
+        assert found[0].tolist() == rows.tolist() and found[1].tolist() == distance.tolist()
+        assert i not in rows or i >= 60
+        assert distance.tolist() == np.sqrt(((data[rows] - q) ** 2).sum(1)).tolist()
+    assert len(counted) < 5 * len(queries)
+    assert [len(x) for x in neighbours.LineIndex(data[:1], 64).nearest(data[0], 10, 45, 0)] == [0, 0]
+
+
 def test_license_names_and_notices(spark, empty):
     texts = ["Licensed under CC BY-NC 4.0.", "the mit   License; MIT-license", "cc. apache", None, "", "x " * 50 + licenses.NOTICES[1][1].replace("free of", "totally free of")]
     rows = {r["id"]: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id").collect()}
