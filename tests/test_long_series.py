@@ -142,3 +142,28 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
             seen.append({r.history_id: r.ended_at for r in jobs.read_rental_alerts(spark, f"{tmp_path}/{name}/facts").collect()})
         assert seen[-1] == {2: None, 4: _at(30).replace(tzinfo=None)}
         assert name == "b" or 1 in seen[1]
+
+
+def test_alerts_of_a_busy_log_equal_a_loop(spark, tmp_path):
+    # Made-up log: vehicle 0 starts something every ten minutes; others have gaps around the limit of 24 hours.
+    pick = random.Random(8)
+    log = [(i, 0, "YARD", _at(i / 6), None, T0) for i in range(600)]
+    for i in range(600, 1000):
+        start = pick.choice([0, 1, 23, 24, 25, 48, 49, 50, 73, 97, 98, -30, pick.randrange(100)])
+        status, hours = pick.choice(["ONRENT", "ONRENT", "YARD", None]), pick.choice([None, None, 3, 24, 25, 60])
+        log.append((i, pick.randrange(120), status, _at(start), None if hours is None else _at(start + hours), T0))
+    log += [(1000, 1, "ONRENT", None, None, T0), *log[590:640]]
+    waves = [log[::2], log[1::2]]
+    for wave in waves:
+        spark.createDataFrame(wave, SCHEMAS["vehicle_histories"]).write.mode("append").parquet(f"{tmp_path}/log")
+        jobs.stream_rental_facts(spark, f"{tmp_path}/log", f"{tmp_path}/facts", f"{tmp_path}/progress")
+    known = [r for r in log if r[3]]
+    clock, day, wanted = max(r[3] for r in known), dt.timedelta(hours=24), {}
+    for i, vehicle, status, start, end, _ in known:
+        ended = end or min((r[3] for r in known if r[1] == vehicle and r[3] > start), default=None)
+        if status == "ONRENT" and (ended is None or ended > start + day) and start + day <= clock:
+            wanted[i] = ended and ended.replace(tzinfo=None)
+    found = jobs.read_rental_alerts(spark, f"{tmp_path}/facts").collect()
+    assert len(found) == len(wanted) > 50 and {r.history_id: r.ended_at for r in found} == wanted
+    # Of the busy vehicle's 600 starts over five days, each run keeps two a day.
+    assert spark.read.parquet(f"{tmp_path}/facts").where("vehicle_id = 0 and history_id is null").count() <= 2 * 2 * 6
